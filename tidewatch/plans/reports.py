@@ -18,8 +18,8 @@ from tidewatch.operators.clean import encode_nested, fill_zero, lowercase_column
 from tidewatch.operators.latest import latest_by_key
 from tidewatch.operators.profile import breaches, kernel_density, value_counts
 from tidewatch.operators.series import positions
-from tidewatch.plans.common import DEFAULT_YEAR, scratch_path, table_path, year_range
-from tidewatch.plans.sites import site_directory
+from tidewatch.plans.common import DEFAULT_YEAR, scratch_path, sql_kde, sql_site_reports, table_path, year_range
+from tidewatch.plans.sites import SITE_DIRECTORY_BY_SITE_SQL, site_directory
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed, report_rows
 
@@ -228,3 +228,80 @@ def narrow_site_reports_job(spark: SparkSession, source_dir: str, path: str | No
     path = path or table_path(spark, "site_reports_narrow")
     store.write_table(narrow_site_reports(all_reports(spark, source_dir)), path)
     return store.read_table(spark, path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+REFERENCE_SQL_QUERIES = (
+    "ingest_site_reports", "merge_site_reports", "site_register", "attach_site", "lice_breaches", "lice_alarm",
+    "site_value_counts", "site_density", "site_timeline", "lice_trace", "treatment_texts", "narrow_site_reports",
+)
+
+INGEST_SITE_REPORTS_SQL = sql_site_reports("localityWeek.year BETWEEN 2021 AND 2021")
+MERGE_SITE_REPORTS_SQL = sql_site_reports()
+_ALL_REPORTS_SQL = sql_site_reports()
+
+SITE_REGISTER_SQL = """
+SELECT localityWeek.localityNo AS localityno,
+       arg_max(aquaCultureRegister, (localityWeek.year, localityWeek.week, fetched_at, response_id)).lon AS lon,
+       arg_max(aquaCultureRegister, (localityWeek.year, localityWeek.week, fetched_at, response_id)).lat AS lat
+FROM farm_reports WHERE aquaCultureRegister IS NOT NULL GROUP BY 1
+"""
+
+ATTACH_SITE_SQL = f"""
+SELECT r.localityno, r.timestamp, r.avgadultfemalelice, upper(d.name) AS name_label,
+       round_even(d.lat, 5) AS lat, round_even(d.lon, 5) AS lon
+FROM ({_ALL_REPORTS_SQL}) r LEFT JOIN ({SITE_DIRECTORY_BY_SITE_SQL}) d ON r.localityno = d.localityno
+"""
+
+_LONG_SQL = f"""
+SELECT localityno, timestamp, measure, value FROM ({_ALL_REPORTS_SQL})
+UNPIVOT (value FOR measure IN (avgadultfemalelice, avgstationarylice, avgmobilelice, seatemperature))
+"""
+_LICE_LONG_SQL = f"SELECT * FROM ({_LONG_SQL}) WHERE measure <> 'seatemperature'"
+
+LICE_BREACHES_SQL = f"SELECT * FROM ({_LICE_LONG_SQL}) WHERE value >= 3.0 AND NOT isnan(value)"
+
+LICE_ALARM_SQL = f"""
+SELECT localityno, coalesce(bool_or(value > 3.0 AND NOT isnan(value)), false) AS alarm,
+       count(*) FILTER (WHERE value >= 3.0 AND NOT isnan(value)) AS breaches
+FROM ({_LICE_LONG_SQL}) GROUP BY localityno
+"""
+
+SITE_VALUE_COUNTS_SQL = f"""
+SELECT localityno, measure, value, count(*) AS count FROM ({_LONG_SQL})
+WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+"""
+
+SITE_DENSITY_SQL = sql_kde(_LONG_SQL, "localityno, measure")
+
+SITE_TIMELINE_SQL = f"""
+SELECT localityno, timestamp,
+       CAST(dense_rank() OVER (PARTITION BY localityno ORDER BY timestamp) - 1 AS INTEGER) AS position,
+       measure, value
+FROM ({_LONG_SQL})
+"""
+
+LICE_TRACE_SQL = f"""
+SELECT localityno, timestamp, measure, position, value, coalesce(value >= 3.0 AND NOT isnan(value), false) AS above
+FROM ({SITE_TIMELINE_SQL}) WHERE measure <> 'seatemperature'
+"""
+
+TREATMENT_TEXTS_SQL = f"""
+SELECT localityno, timestamp,
+       CASE WHEN bathtreatments = 'null' THEN '0' ELSE bathtreatments END AS bathtreatments,
+       CASE WHEN infeedtreatments = 'null' THEN '0' ELSE infeedtreatments END AS infeedtreatments,
+       CASE WHEN cleanerfish = 'null' THEN '0' ELSE cleanerfish END AS cleanerfish,
+       CASE WHEN mechanicalremoval = 'null' THEN '0' ELSE mechanicalremoval END AS mechanicalremoval,
+       (bathtreatments NOT IN ('null', '[]') OR infeedtreatments NOT IN ('null', '[]')
+        OR cleanerfish NOT IN ('null', '[]') OR mechanicalremoval NOT IN ('null', '[]')) AS has_treatment
+FROM ({_ALL_REPORTS_SQL})
+"""
+
+NARROW_SITE_REPORTS_SQL = f"""
+SELECT CAST(localityno AS INTEGER) AS localityno, timestamp,
+       CAST(avgadultfemalelice AS FLOAT) AS avgadultfemalelice, CAST(avgstationarylice AS FLOAT) AS avgstationarylice,
+       CAST(avgmobilelice AS FLOAT) AS avgmobilelice, CAST(seatemperature AS FLOAT) AS seatemperature,
+       hasreportedlice, isfallow
+FROM ({_ALL_REPORTS_SQL})
+"""

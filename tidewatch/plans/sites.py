@@ -18,7 +18,16 @@ from tidewatch.operators.clean import fill_zero, lowercase_columns
 from tidewatch.operators.latest import latest_by_key
 from tidewatch.operators.profile import kernel_density, value_counts
 from tidewatch.operators.series import positions
-from tidewatch.plans.common import DEFAULT_YEAR, scratch_path, table_path, year_range
+from tidewatch.plans.common import (
+    DEFAULT_YEAR,
+    SQL_CURRENT_SITE_WEEKS,
+    scratch_path,
+    sql_kde,
+    sql_site_weeks,
+    sql_week_start,
+    table_path,
+    year_range,
+)
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed, site_week_entries
 
@@ -232,3 +241,83 @@ def explore_density(site_weeks: DataFrame, points: int = 200) -> DataFrame:
 
 def explore_density_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore_density(all_site_weeks(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+INGEST_SITE_WEEKS_SQL = sql_site_weeks("year BETWEEN 2021 AND 2021")
+
+MERGE_SITE_WEEKS_SQL = sql_site_weeks()
+
+LATEST_SITE_WEEKS_SQL = f"""
+WITH e AS (SELECT response_id, fetched_at, year, week, unnest(localities) AS l FROM farm_week_responses),
+agg AS (SELECT l.localityWeekId AS id, count(DISTINCT response_id) AS versions, count(DISTINCT l) > 1 AS revised
+        FROM e GROUP BY 1),
+cur AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY l.localityWeekId
+        ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT l.localityWeekId AS localityweekid, l.localityNo AS localityno, l.name AS name, l.lat AS lat, l.lon AS lon,
+       l.hasPd AS haspd, l.avgAdultFemaleLice AS avgadultfemalelice, year, week,
+       l.year AS entry_year, l.week AS entry_week, timezone('UTC', fetched_at) AS fetched_at, versions, revised
+FROM cur JOIN agg ON cur.l.localityWeekId IS NOT DISTINCT FROM agg.id
+"""
+
+WEEK_START_DATES_SQL = f"""
+SELECT year, week, {sql_week_start('year', 'week')} AS timestamp,
+       CASE WHEN week BETWEEN 1 AND week(make_date(year, 12, 28))
+            THEN CAST(make_date(year, 1, 4) - CAST(isodow(make_date(year, 1, 4)) - 1 AS INTEGER)
+                      + CAST(7 * (week - 1) AS INTEGER) AS DATE) END AS iso_timestamp
+FROM (SELECT DISTINCT year, week FROM farm_week_responses)
+"""
+
+
+def _directory_sql(key: str) -> str:
+    order = f"({sql_week_start('year', 'week')}, localityWeekId)"
+    return f"""
+WITH c AS ({SQL_CURRENT_SITE_WEEKS})
+SELECT CAST({key} AS VARCHAR) AS key_value,
+       arg_min(localityNo, {order}) FILTER (WHERE localityNo IS NOT NULL) AS localityno,
+       arg_min(name, {order}) FILTER (WHERE name IS NOT NULL) AS name,
+       arg_min(lat, {order}) FILTER (WHERE lat IS NOT NULL) AS lat,
+       arg_min(lon, {order}) FILTER (WHERE lon IS NOT NULL) AS lon
+FROM c WHERE {key} IS NOT NULL GROUP BY {key}
+"""
+
+
+SITE_DIRECTORY_SQL = _directory_sql("name")
+SITE_DIRECTORY_BY_SITE_SQL = _directory_sql("localityNo")
+
+PD_PREVALENCE_SQL = f"""
+SELECT timestamp, CAST(row_number() OVER (ORDER BY timestamp) - 1 AS INTEGER) AS position,
+       count(*) FILTER (WHERE haspd) AS flagged, count(localityweekid) AS sites,
+       CAST(count(*) FILTER (WHERE haspd) AS DOUBLE) / nullif(count(localityweekid), 0) AS share
+FROM ({sql_site_weeks()}) GROUP BY timestamp
+"""
+
+_ROLLUP_SQL = f"""
+SELECT timestamp, count(*) FILTER (WHERE haspd) AS haspd, count(*) FILTER (WHERE hasila) AS hasila,
+       count(*) FILTER (WHERE isfallow) AS isfallow, count(*) FILTER (WHERE hasreportedlice) AS hasreportedlice,
+       avg(avgadultfemalelice) AS avgadultfemalelice
+FROM ({sql_site_weeks()}) GROUP BY timestamp
+"""
+
+EXPLORE_TIMELINE_SQL = f"""
+SELECT timestamp, CAST(row_number() OVER (ORDER BY timestamp) - 1 AS INTEGER) AS position,
+       haspd, hasila, isfallow, hasreportedlice, avgadultfemalelice
+FROM ({_ROLLUP_SQL})
+"""
+
+_ROLLUP_LONG_SQL = f"""
+SELECT timestamp, measure, value FROM (
+  SELECT timestamp, CAST(haspd AS DOUBLE) AS haspd, CAST(hasila AS DOUBLE) AS hasila,
+         CAST(isfallow AS DOUBLE) AS isfallow, CAST(hasreportedlice AS DOUBLE) AS hasreportedlice,
+         avgadultfemalelice FROM ({_ROLLUP_SQL}))
+UNPIVOT (value FOR measure IN (haspd, hasila, isfallow, hasreportedlice, avgadultfemalelice))
+"""
+
+EXPLORE_VALUE_COUNTS_SQL = f"""
+SELECT measure, CASE WHEN measure = 'avgadultfemalelice' THEN round_even(value, 6) ELSE value END AS value,
+       count(*) AS count
+FROM ({_ROLLUP_LONG_SQL}) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+EXPLORE_DENSITY_SQL = sql_kde(_ROLLUP_LONG_SQL, "measure")
