@@ -22,10 +22,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day).isoformat()
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist")):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 

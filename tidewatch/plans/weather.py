@@ -21,7 +21,19 @@ from tidewatch.operators.clean import DENIED_ELEMENT_TOKENS, element_allowed
 from tidewatch.operators.profile import kernel_density, null_profile, value_counts
 from tidewatch.operators.series import positions
 from tidewatch.operators.weekly import mean_duplicates, sample_weekly, sunday_grid, weekly_mean
-from tidewatch.plans.common import ALL_YEARS, DEFAULT_YEAR, table_path, year_range
+from tidewatch.plans.common import (
+    ALL_YEARS,
+    DEFAULT_YEAR,
+    SQL_DENIED_ELEMENT,
+    sql_kde,
+    sql_measure_label,
+    sql_parse_time,
+    sql_readings,
+    sql_series_name,
+    sql_weekly_weather,
+    table_path,
+    year_range,
+)
 from tidewatch.sources import store
 from tidewatch.sources.landed import observation_rows, read_landed
 
@@ -317,3 +329,111 @@ def widen_series(weekly: DataFrame, series: Sequence[str], start: str, end: str)
 def weekly_weather_selected_job(spark: SparkSession, source_dir: str,
                                 series: Sequence[str] = SELECTED_SERIES) -> DataFrame:
     return widen_series(analysis_weekly_weather(spark, source_dir), list(series), "2019-01-01", "2023-12-31")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+REFERENCE_SQL_QUERIES = (
+    "ingest_stations", "offered_elements", "station_series", "series_names", "measure_labels",
+    "series_sunday_grid", "parse_reference_times", "readings_quarantine", "ingest_readings",
+    "mean_duplicate_readings", "weekly_mean_weather", "weekly_weather", "weekly_series_null_profile",
+    "weather_timeline", "weather_value_counts", "weather_density", "weekly_weather_selected",
+)
+
+INGEST_STATIONS_SQL = """
+SELECT id AS station_id, name, geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat
+FROM weather_stations
+"""
+
+OFFERED_ELEMENTS_SQL = f"SELECT DISTINCT elementId FROM series_catalog WHERE NOT {SQL_DENIED_ELEMENT}"
+
+STATION_SERIES_SQL = """
+SELECT split_part(sourceId, ':', 1) AS station_id, TRY_CAST(split_part(sourceId, ':', 2) AS INTEGER) AS sensor,
+       elementId AS element, list_sort(list_distinct(list(timeResolution))) AS resolutions
+FROM series_catalog GROUP BY ALL
+"""
+
+SERIES_NAMES_SQL = f"""
+SELECT sourceId, elementId, series, count(*) OVER (PARTITION BY series) > 1 AS collides
+FROM (SELECT DISTINCT sourceId, elementId, {sql_series_name('elementId', 'sourceId')} AS series FROM series_catalog)
+"""
+
+MEASURE_LABELS_SQL = f"""
+SELECT series, {sql_measure_label('series')} AS label
+FROM (SELECT DISTINCT {sql_series_name('elementId', 'sourceId')} AS series FROM series_catalog)
+"""
+
+SERIES_SUNDAY_GRID_SQL = """
+SELECT s.sourceId, s.elementId, CAST(d.day AS DATE) AS timestamp
+FROM (SELECT DISTINCT sourceId, elementId FROM series_catalog) s,
+     (SELECT unnest(generate_series(DATE '2021-01-01', DATE '2021-12-31', INTERVAL 1 DAY)) AS day) d
+WHERE dayofweek(d.day) = 0
+"""
+
+PARSE_REFERENCE_TIMES_SQL = f"""
+SELECT response_id, sourceId, referenceTime, {sql_parse_time('referenceTime')} AS time,
+       CAST({sql_parse_time('referenceTime')} AS DATE) AS day
+FROM weather_readings
+"""
+
+READINGS_QUARANTINE_SQL = f"""
+SELECT response_id, sourceId, referenceTime,
+       CASE WHEN coalesce(len(observations), 0) = 0 THEN 'no observations'
+            WHEN {sql_parse_time('referenceTime')} IS NULL THEN 'bad time'
+            WHEN split_part(sourceId, ':', 1) NOT IN (SELECT id FROM weather_stations WHERE id IS NOT NULL)
+              THEN 'unknown station' END AS reason
+FROM weather_readings
+WHERE coalesce(len(observations), 0) = 0 OR {sql_parse_time('referenceTime')} IS NULL
+   OR split_part(sourceId, ':', 1) NOT IN (SELECT id FROM weather_stations WHERE id IS NOT NULL)
+"""
+
+INGEST_READINGS_SQL = sql_readings(2021, 2021)
+
+MEAN_DUPLICATE_READINGS_SQL = f"""
+SELECT sourceId, elementId, referenceTime, avg(value) AS value, count(*) AS readings
+FROM ({sql_readings(2019, 2023, deny=False)}) GROUP BY ALL
+"""
+
+WEEKLY_MEAN_WEATHER_SQL = f"""
+SELECT sourceId, elementId,
+       CAST(CAST(referenceTime AS DATE) + CAST((7 - dayofweek(CAST(referenceTime AS DATE))) % 7 AS INTEGER) AS DATE)
+         AS timestamp,
+       avg(value) AS value, count(*) AS readings
+FROM ({MEAN_DUPLICATE_READINGS_SQL}) GROUP BY ALL
+"""
+
+WEEKLY_WEATHER_SQL = sql_weekly_weather(2021, 2021)
+_ANALYSIS_WEEKLY_SQL = sql_weekly_weather(2019, 2023)
+
+WEEKLY_SERIES_NULL_PROFILE_SQL = f"""
+WITH w AS ({sql_weekly_weather(2019, 2023).replace('QUALIFY count(value) OVER (PARTITION BY sourceId, elementId) > 0', '')})
+SELECT sourceId, elementId, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS null_share,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS distinct,
+       avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) <= 0.5 AS kept
+FROM w GROUP BY ALL
+"""
+
+WEATHER_TIMELINE_SQL = f"""
+SELECT sourceId, elementId, series, {sql_measure_label('series')} AS label, timestamp,
+       CAST(row_number() OVER (PARTITION BY sourceId, elementId ORDER BY timestamp) - 1 AS INTEGER) AS position, value
+FROM ({_ANALYSIS_WEEKLY_SQL})
+"""
+
+WEATHER_VALUE_COUNTS_SQL = f"""
+SELECT series, round_even(value, 6) AS value, count(*) AS count
+FROM ({_ANALYSIS_WEEKLY_SQL}) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+WEATHER_DENSITY_SQL = sql_kde(_ANALYSIS_WEEKLY_SQL, "series")
+
+WEEKLY_WEATHER_SELECTED_SQL = f"""
+WITH w AS ({_ANALYSIS_WEEKLY_SQL}),
+g AS (SELECT CAST(day AS DATE) AS timestamp
+      FROM (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS day)
+      WHERE dayofweek(day) = 0)
+SELECT g.timestamp,
+       max(value) FILTER (WHERE series = 'air_temperature_sn7000007') AS air_temperature_sn7000007,
+       max(value) FILTER (WHERE series = 'wind_speed_sn7000007') AS wind_speed_sn7000007,
+       max(value) FILTER (WHERE series = 'relative_humidity_sn7000007') AS relative_humidity_sn7000007
+FROM g LEFT JOIN w ON g.timestamp = w.timestamp GROUP BY g.timestamp
+"""
