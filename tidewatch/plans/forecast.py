@@ -30,7 +30,8 @@ from tidewatch.operators.profile import null_profile
 from tidewatch.operators.series import backfill, holdout_split, lag_features, recent_rows
 from tidewatch.plans import geo
 from tidewatch.plans import reports as report_plans
-from tidewatch.plans.common import ALL_YEARS, table_path
+from tidewatch.plans.common import ALL_YEARS, sql_site_reports, sql_weekly_weather, table_path
+from tidewatch.plans.geo import nearest_stations_sql
 from tidewatch.plans.weather import analysis_weekly_weather, station_table
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed
@@ -264,3 +265,79 @@ def arimax_coefficients_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def arima_forecast_plain_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backtests every site from its lice series alone."""
     return forecasts(fit_all_sites(backtest_frame(report_plans.all_reports(spark, source_dir))))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+REFERENCE_SQL_QUERIES = ("forecast_features", "regressor_null_profile", "forecast_recent_view",
+                         "random_walk_backtest", "trend_backtest")
+
+_TARGETS_SQL = f"SELECT localityno, timestamp, avgadultfemalelice AS target FROM ({sql_site_reports()})"
+_SPLIT_SQL = f"""
+SELECT *, CASE WHEN row_number() OVER (PARTITION BY localityno ORDER BY timestamp DESC) <= {HORIZON}
+               THEN 'test' ELSE 'train' END AS split
+FROM ({_TARGETS_SQL})
+"""
+
+_RAW_GRID_SQL = f"""
+WITH n1 AS (SELECT * FROM ({nearest_stations_sql(1)}) WHERE rank = 1),
+w AS ({sql_weekly_weather(ALL_YEARS[0], ALL_YEARS[1])}),
+days AS (SELECT CAST(day AS DATE) AS timestamp FROM
+         (SELECT unnest(generate_series(DATE '{GRID_START}', DATE '{GRID_END}', INTERVAL 1 DAY)) AS day)
+         WHERE dayofweek(day) = 0),
+g AS (SELECT n1.localityno, n1.station_id || ':0' AS sourceId, days.timestamp FROM n1, days)
+SELECT g.localityno, g.timestamp,
+       {', '.join(f"max(w.value) FILTER (WHERE w.elementId = '{e}') AS {name}" for name, e in REGRESSORS.items())}
+FROM g LEFT JOIN w ON w.sourceId = g.sourceId AND w.timestamp = g.timestamp GROUP BY ALL
+"""
+
+_REG = list(REGRESSORS)
+_FEATURES = feature_columns(_REG)
+
+FORECAST_FEATURES_SQL = f"""
+WITH raw AS ({_RAW_GRID_SQL}),
+imp AS (SELECT localityno, timestamp,
+          {', '.join(f"CASE WHEN avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) OVER s < {MAX_NULL_SHARE} THEN coalesce({c}, avg({c}) OVER s) ELSE {c} END AS {c}" for c in _REG)}
+        FROM raw WINDOW s AS (PARTITION BY localityno)),
+lagged AS (SELECT localityno, timestamp, {', '.join(_REG)},
+          {', '.join(f"lag({c}, {i}) OVER o AS {c}_lag{i}" for c in _REG for i in range(1, LAGS + 1))}
+        FROM imp WINDOW o AS (PARTITION BY localityno ORDER BY timestamp)),
+bf AS (SELECT localityno, timestamp,
+          {', '.join(f"coalesce({c}, first({c} IGNORE NULLS) OVER f) AS {c}" for c in _FEATURES)}
+        FROM lagged WINDOW f AS (PARTITION BY localityno ORDER BY timestamp ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT t.localityno, t.timestamp, t.target, t.split, {', '.join('bf.' + c for c in _FEATURES)}
+FROM ({_SPLIT_SQL}) t LEFT JOIN bf ON bf.localityno = t.localityno AND bf.timestamp = t.timestamp - 1
+"""
+
+REGRESSOR_NULL_PROFILE_SQL = f"""
+SELECT localityno, regressor, null_share, "distinct",
+       CASE WHEN null_share < {MAX_NULL_SHARE} THEN 'impute' WHEN null_share >= 1 THEN 'drop' ELSE 'keep' END AS action
+FROM (SELECT localityno, regressor, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS null_share,
+             count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS "distinct"
+      FROM (SELECT localityno, timestamp, 'air' AS regressor, air AS value FROM ({_RAW_GRID_SQL})
+            UNION ALL SELECT localityno, timestamp, 'precip', precip FROM ({_RAW_GRID_SQL}))
+      GROUP BY ALL)
+"""
+
+FORECAST_RECENT_VIEW_SQL = f"""
+SELECT localityno, timestamp, actual, split,
+       CAST(row_number() OVER (PARTITION BY localityno ORDER BY timestamp) - 1 AS INTEGER) AS position
+FROM (SELECT localityno, timestamp, target AS actual, split FROM ({_SPLIT_SQL})
+      QUALIFY row_number() OVER (PARTITION BY localityno ORDER BY timestamp DESC) <= {HORIZON + 3})
+"""
+
+RANDOM_WALK_BACKTEST_SQL = f"""
+SELECT localityno, timestamp, target AS actual,
+       arg_max(target, timestamp) FILTER (WHERE split = 'train') OVER (PARTITION BY localityno) AS prediction
+FROM ({_SPLIT_SQL}) QUALIFY split = 'test'
+"""
+
+TREND_BACKTEST_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY localityno, split ORDER BY timestamp DESC) AS rn,
+                  count(*) FILTER (WHERE split = 'test') OVER (PARTITION BY localityno) AS n_test
+           FROM ({_SPLIT_SQL})),
+ab AS (SELECT localityno, max(target) FILTER (WHERE split = 'train' AND rn = 1) AS b,
+              max(target) FILTER (WHERE split = 'train' AND rn = 2) AS a FROM s GROUP BY localityno)
+SELECT s.localityno, s.timestamp, s.target AS actual, ab.b + (s.n_test - s.rn + 1) * (ab.b - ab.a) AS prediction
+FROM s JOIN ab USING (localityno) WHERE s.split = 'test'
+"""

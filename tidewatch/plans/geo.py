@@ -10,7 +10,9 @@ from tidewatch.operators.clean import element_allowed
 from tidewatch.operators.nearest import nearest_stations
 from tidewatch.plans import reports as report_plans
 from tidewatch.plans import sites as site_plans
-from tidewatch.plans.weather import analysis_weekly_weather, station_table
+from tidewatch.plans.common import SQL_DENIED_ELEMENT, sql_site_reports, sql_site_weeks, sql_weekly_weather
+from tidewatch.plans.sites import SITE_DIRECTORY_BY_SITE_SQL, SITE_DIRECTORY_SQL
+from tidewatch.plans.weather import INGEST_STATIONS_SQL, analysis_weekly_weather, station_table
 from tidewatch.sources.landed import read_landed
 
 
@@ -84,3 +86,57 @@ def site_weather_panel_job(spark: SparkSession, source_dir: str, k: int = 5) ->
                               site_plans.all_site_weeks(spark, source_dir),
                               nearest_stations_job(spark, source_dir, k),
                               analysis_weekly_weather(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+REFERENCE_SQL_QUERIES = ("nearest_stations", "station_site_map", "site_offered_elements", "site_weather_panel")
+
+_STATIONS_SQL = "SELECT * FROM (" + INGEST_STATIONS_SQL + ") WHERE lon IS NOT NULL AND lat IS NOT NULL"
+
+
+def nearest_stations_sql(k: int = 5) -> str:
+    """DuckDB: brute-force k nearest stations per located site."""
+    return f"""
+WITH s AS (SELECT localityno, lat, lon FROM ({SITE_DIRECTORY_BY_SITE_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL),
+st AS ({_STATIONS_SQL}),
+d AS (SELECT s.localityno, st.station_id,
+             2 * 6371.0 * asin(least(1, sqrt(pow(sin(radians(st.lat - s.lat) / 2), 2)
+               + cos(radians(s.lat)) * cos(radians(st.lat)) * pow(sin(radians(st.lon - s.lon) / 2), 2))))
+               AS distance_km
+      FROM s, st)
+SELECT localityno, CAST(rank AS INTEGER) AS rank, station_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY localityno ORDER BY distance_km, station_id) AS rank FROM d)
+WHERE rank <= {k}
+"""
+
+
+NEAREST_STATIONS_SQL = nearest_stations_sql(5)
+
+STATION_SITE_MAP_SQL = f"""
+SELECT station_id AS name, lon, lat, 'Weather station' AS type, CAST(0 AS BIGINT) AS locality FROM ({_STATIONS_SQL})
+UNION ALL
+SELECT key_value AS name, lon, lat, 'Fish breeding facility' AS type, coalesce(localityno, 0) AS locality
+FROM ({SITE_DIRECTORY_SQL})
+"""
+
+SITE_OFFERED_ELEMENTS_SQL = f"""
+WITH n AS ({NEAREST_STATIONS_SQL}),
+o AS (SELECT DISTINCT split_part(sourceId, ':', 1) AS station_id, elementId FROM series_catalog
+      WHERE NOT {SQL_DENIED_ELEMENT})
+SELECT n.localityno, o.elementId, count(*) AS stations, CAST(min(n.rank) AS INTEGER) AS best_rank
+FROM n JOIN o ON n.station_id = o.station_id GROUP BY ALL
+"""
+
+SITE_WEATHER_PANEL_SQL = f"""
+WITH r AS ({sql_site_reports()}),
+wk AS (SELECT localityno, timestamp, bool_or(haspd) AS haspd FROM ({sql_site_weeks()}) GROUP BY ALL),
+n AS ({NEAREST_STATIONS_SQL}),
+w AS ({sql_weekly_weather(2019, 2023)}),
+e AS (SELECT DISTINCT sourceId, elementId FROM w WHERE sourceId LIKE '%:0')
+SELECT r.localityno, r.timestamp, r.avgadultfemalelice, wk.haspd, n.rank, n.station_id, e.elementId, w.value
+FROM r LEFT JOIN wk ON r.localityno = wk.localityno AND r.timestamp = wk.timestamp
+JOIN n ON n.localityno = r.localityno
+JOIN e ON e.sourceId = n.station_id || ':0'
+LEFT JOIN w ON w.sourceId = e.sourceId AND w.elementId = e.elementId AND w.timestamp = r.timestamp - 1
+"""

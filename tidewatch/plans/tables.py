@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.plans import reports as report_plans
 from tidewatch.plans import sites as site_plans
 from tidewatch.plans import weather as weather_plans
-from tidewatch.plans.common import ALL_YEARS, scratch_path
+from tidewatch.plans.common import ALL_YEARS, scratch_path, sql_site_reports, sql_site_weeks, sql_weekly_weather
 from tidewatch.sources import store
 
 STORED_TABLES = ("site_weeks", "site_reports", "weekly_weather")
@@ -46,3 +46,14 @@ def reload_tables_job(spark: SparkSession, source_dir: str, skip: tuple[str, ...
     if "weekly_weather" not in skip:
         weather_plans.weekly_weather_job(spark, source_dir, lo, hi, path=paths["weekly_weather"])
     return reload_tables(spark, paths)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+REFERENCE_SQL_QUERIES = ("reload_tables",)
+
+RELOAD_TABLES_SQL = f"""
+SELECT 'site_weeks' AS table_name, count(*) AS rows, false AS missing FROM ({sql_site_weeks()})
+UNION ALL SELECT 'site_reports', count(*), false FROM ({sql_site_reports()})
+UNION ALL SELECT 'weekly_weather', count(*), false FROM ({sql_weekly_weather(ALL_YEARS[0], ALL_YEARS[1])})
+"""
