@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import duck_over
 from tidewatch.plans import forecast, geo, reports, sites, tables, weather
+from tidewatch.streaming import jobs as streams
 
 JSON_COLUMNS = ("bathtreatments", "infeedtreatments", "cleanerfish", "mechanicalremoval")
 
@@ -24,7 +25,9 @@ CASES = {
 }
 CASES.update({name: (getattr(mod, f"{name}_job"), getattr(mod, f"{name.upper()}_SQL"))
               for mod in (reports, weather, geo, forecast, tables)
-              for name in getattr(mod, "REFERENCE_SQL_QUERIES", ())})
+              for name in mod.REFERENCE_SQL_QUERIES})
+CASES.update({name: (getattr(streams, name), getattr(streams, f"{name.upper()}_SQL"))
+              for name in streams.REFERENCE_SQL_QUERIES})
 
 
 @pytest.fixture(scope="module")
