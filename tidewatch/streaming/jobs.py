@@ -100,7 +100,7 @@ def stream_site_weeks_ingest(spark: SparkSession, source_dir: str, root: str | N
 
     _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, upsert, trigger, interval)
     return site_plans.public(_table_or_empty(spark, table, site_plans.site_week_table(
-        read_landed(spark, source_dir, "farm_week_responses").limit(0))))
+        _no_rows(spark, "farm_week_responses"))))
 
 
 def stream_site_reports_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -115,7 +115,11 @@ def stream_site_reports_ingest(spark: SparkSession, source_dir: str, root: str |
 
     _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, upsert, trigger, interval)
     return report_plans.public(_table_or_empty(spark, table, report_plans.report_table(
-        read_landed(spark, source_dir, "farm_reports").limit(0))))
+        _no_rows(spark, "farm_reports"))))
+
+
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], LANDED[table])
 
 
 def _table_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
