@@ -235,11 +235,18 @@ def fit_all_sites(features: DataFrame, regressors: Sequence[str] = (), order=ORD
 
     The NumPy model code is shipped to the Python workers with the function
     itself, so executors need only NumPy and pandas, not this package.
+    Fits are CPU-bound while their input is tiny, so adaptive execution would
+    coalesce all sites into a handful of tasks.  The input is checkpointed
+    first (which also means a lost fit task restarts from the stored rows,
+    not from the raw tables), then explicitly repartitioned by site, a
+    shuffle adaptive execution keeps at the requested width; the grouping
+    reuses that partitioning.
     """
     cloudpickle.register_pickle_by_value(arima_module)
     cols = ["localityno", "timestamp", "target", "split", *regressors]
-    return features.select(*cols).groupBy("localityno").applyInPandas(
-        _fit_site(tuple(order), list(regressors)), FIT_SCHEMA)
+    slots = features.sparkSession.sparkContext.defaultParallelism
+    return (features.select(*cols).checkpoint().repartition(slots * 2, "localityno")
+            .groupBy("localityno").applyInPandas(_fit_site(tuple(order), list(regressors)), FIT_SCHEMA))
 
 
 def forecasts(fits: DataFrame) -> DataFrame:

@@ -58,16 +58,16 @@ def read_table(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
 def write_table(df: DataFrame, path: str) -> int | None:
     """Writes ``df`` as the new version of the table at ``path``; returns the version.
 
-    An empty ``df`` writes nothing, so the previous version stays current.
+    An empty ``df`` writes no partition folder, so the previous version
+    stays current (and ``None`` is returned); the result is computed once,
+    by the write itself.
     """
     spark = df.sparkSession
-    if df.isEmpty():
-        return None
     existing = list_versions(spark, path)
     version = max(time.time_ns(), (existing[-1] + 1) if existing else 0)
     (df.withColumn(VERSION_COLUMN, F.lit(version))
        .write.mode("append").partitionBy(VERSION_COLUMN).parquet(path))
-    return version
+    return version if version in list_versions(spark, path) else None
 
 
 def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
