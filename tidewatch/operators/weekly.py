@@ -44,31 +44,49 @@ def sample_weekly(deduped: DataFrame, keys: Sequence[str], start, end, time_col:
     ``deduped`` holds one row per series and time (see :func:`mean_duplicates`).
     Returns ``keys + [timestamp, value]``, one row per series and Sunday;
     with ``drop_empty`` series that are null in every week are left out.
+
+    Per series, the non-empty week buckets ``b_0 < b_1 < ...`` are summarised
+    by their last reading and their first non-null reading.  Every Sunday
+    ``s`` with ``b_i <= s < b_(i+1)`` sees ``b_i``'s last reading, or, when
+    that is null, the first non-null reading of the buckets after ``b_i``.
+    Sundays before ``b_0`` see nothing.  Both quantities are running windows
+    over the bucket rows, and the Sundays are generated from each bucket's
+    span, so the grid needs no second pass over the readings.
     """
     keys = list(keys)
-    week = sunday_sample_week(F.col(time_col))
-    buckets = deduped.groupBy(*keys, week.alias("timestamp")).agg(
+    first_sunday = sunday_on_or_after(F.lit(start).cast("date"))
+    last_sunday = F.date_sub(sunday_on_or_after(F.date_add(F.lit(end).cast("date"), 1)), 7)
+    buckets = deduped.groupBy(*keys, sunday_sample_week(F.col(time_col)).alias("week")).agg(
         F.max_by(F.col(value), F.col(time_col)).alias("last_value"),
         F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(time_col))).alias("first_value"),
-    ).withColumn("kind", F.lit(0))
-    grid = (sunday_grid(buckets, keys, start, end)
-            .withColumns({"last_value": F.lit(None).cast("double"), "first_value": F.lit(None).cast("double"),
-                          "kind": F.lit(1)}))
-    rows = buckets.unionByName(grid)
+    )
     series = Window.partitionBy(*keys)
-    up_to_now = series.orderBy("timestamp", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = series.orderBy(F.col("timestamp").desc(), F.col("kind").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.last(F.when(F.col("kind") == 0, F.struct(F.col("last_value").alias("v"))), ignorenulls=True).over(up_to_now)
-    next_non_null = F.last(F.col("first_value"), ignorenulls=True).over(later)
-    sampled = (rows.withColumns({"_latest": latest, "_next": next_non_null})
-               .where(F.col("kind") == 1)
-               .select(*keys, "timestamp",
-                       F.when(F.col("_latest").isNull(), F.lit(None).cast("double"))
-                        .otherwise(F.coalesce(F.col("_latest.v"), F.col("_next"))).alias(value)))
+    ascending = series.orderBy("week")
+    later = series.orderBy(F.col("week").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    spans = buckets.withColumns({
+        "_prev": F.lag("week").over(ascending),
+        "_next": F.lead("week").over(ascending),
+        "_later": F.last("first_value", ignorenulls=True).over(later),
+    }).withColumn("_sample", F.coalesce(F.col("last_value"), F.col("_later")))
+    # Sundays this bucket answers: from it to the day before the next bucket, clipped to the grid.
+    lo = F.greatest(F.col("week"), first_sunday)
+    hi = F.least(F.coalesce(F.date_sub(F.col("_next"), 7), last_sunday), last_sunday)
+    answered = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS")))
+    # The first bucket also stands for the empty Sundays before it.
+    lead_hi = F.least(F.date_sub(F.col("week"), 7), last_sunday)
+    leading = F.when(F.col("_prev").isNull() & (first_sunday <= lead_hi),
+                     F.sequence(first_sunday, lead_hi, F.expr("INTERVAL 7 DAYS")))
     if drop_empty:
-        sampled = (sampled.withColumn("_seen", F.count(F.col(value)).over(series))
-                   .where(F.col("_seen") > 0).drop("_seen"))
-    return sampled
+        useful = F.max(F.when(F.col("_sample").isNotNull() & (lo <= hi), 1)).over(series)
+        spans = spans.withColumn("_useful", useful).where(F.col("_useful").isNotNull())
+    empty = F.lit(None).cast("double")
+    pairs = F.concat(
+        F.transform(F.coalesce(leading, F.array().cast("array<date>")),
+                    lambda d: F.struct(d.alias("timestamp"), empty.alias(value))),
+        F.transform(F.coalesce(answered, F.array().cast("array<date>")),
+                    lambda d: F.struct(d.alias("timestamp"), F.col("_sample").alias(value))),
+    )
+    return spans.select(*keys, F.inline(pairs))
 
 
 def weekly_mean(deduped: DataFrame, keys: Sequence[str], time_col: str = "referenceTime",

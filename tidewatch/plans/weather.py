@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.calendar import sundays_between, utc_day
 from tidewatch.functions.text import measure_label, sensor_of, series_name, station_of
-from tidewatch.functions.times import parse_iso_instant
+from tidewatch.functions.times import in_period, parse_iso_instant
 from tidewatch.operators.clean import DENIED_ELEMENT_TOKENS, element_allowed
 from tidewatch.operators.profile import kernel_density, null_profile, value_counts
 from tidewatch.operators.series import positions
@@ -35,7 +35,8 @@ from tidewatch.plans.common import (
     year_range,
 )
 from tidewatch.sources import store
-from tidewatch.sources.landed import observation_rows, read_landed
+from tidewatch.sources.landed import read_landed
+from tidewatch.sources.schemas import ENTRY_VALUES
 
 SERIES_KEYS = ["sourceId", "elementId"]
 READING_COLUMNS = ["sourceId", "elementId", "referenceTime", "value"]
@@ -127,7 +128,7 @@ def series_sunday_grid_job(spark: SparkSession, source_dir: str, start: str = "2
 # ---------------------------------------------------------------- entries and readings
 
 def _entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_landed(spark, source_dir, "weather_readings")
+    return read_landed(spark, source_dir, "weather_readings", ENTRY_VALUES)
 
 
 def parse_reference_times(entries: DataFrame) -> DataFrame:
@@ -184,14 +185,14 @@ def readings(entries: DataFrame, stations: Sequence[str] | None = None,
     """
     lo, hi = year_range(from_year, to_year)
     # Coarse, pushable bound on the text (offsets move an instant at most a day);
-    # the exact bound is applied to the parsed instant below.
+    # the exact bound is applied to the parsed instant, parsed once per entry.
     text_lo, text_hi = dt.date(lo - 1, 12, 31).isoformat(), dt.date(hi + 1, 1, 2).isoformat()
-    flat = observation_rows(entries.where((F.col("referenceTime") >= text_lo) & (F.col("referenceTime") < text_hi)))
-    t = parse_iso_instant("referenceTime")
-    start = parse_iso_instant(F.lit(f"{lo:04d}-01-01T00:00:00Z"))
-    stop = parse_iso_instant(F.lit(f"{hi + 1:04d}-01-01T00:00:00Z"))
-    rows = flat.select("sourceId", "elementId", t.alias("referenceTime"), "value")
-    rows = rows.where((F.col("referenceTime") >= start) & (F.col("referenceTime") < stop))
+    start = int(dt.datetime(lo, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    stop = int(dt.datetime(hi + 1, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    timed = (entries.where((F.col("referenceTime") >= text_lo) & (F.col("referenceTime") < text_hi))
+             .select("sourceId", parse_iso_instant("referenceTime").alias("referenceTime"), "observations")
+             .where(in_period("referenceTime", start, stop)))
+    rows = timed.select("sourceId", "referenceTime", F.inline("observations")).select(*READING_COLUMNS)
     if stations is not None:
         rows = rows.where(station_of("sourceId").isin(list(stations)))
     if elements is not None:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewatch.sources.schemas import LANDED
 
 
-def read_landed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Scans landed table ``table`` (``{source_dir}/{table}.parquet``) with its declared schema."""
-    return spark.read.schema(LANDED[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+def read_landed(spark: SparkSession, source_dir: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """Scans landed table ``table`` (``{source_dir}/{table}.parquet``) with its declared schema.
+
+    ``schema`` may name a subset of the declared fields (nested ones too), so
+    the scan reads only those columns.
+    """
+    return spark.read.schema(schema or LANDED[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
 def site_week_entries(pages: DataFrame) -> DataFrame:

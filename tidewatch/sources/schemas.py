@@ -115,6 +115,17 @@ WEATHER_ENTRIES = _struct(
     ("fetched_at", TimestampType()),
 )
 
+# The part of an observation entry the reading jobs use.  Asking Parquet for
+# this narrower schema reads only these leaf columns of the nested list
+# (Spark does not prune fields of a list of structs on its own).
+ENTRY_VALUES = _struct(
+    ("sourceId", StringType()),
+    ("referenceTime", StringType()),
+    ("observations", ArrayType(_struct(("elementId", StringType()), ("value", DoubleType())))),
+    ("response_id", LongType()),
+    ("fetched_at", TimestampType()),
+)
+
 # Landed table name -> declared schema.
 LANDED = {
     "farm_week_responses": WEEK_PAGES,
