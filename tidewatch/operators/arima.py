@@ -108,6 +108,62 @@ def _filter(w: np.ndarray, phi, ma, sigma2, r: int, burn: int, horizon: int = 0)
     return ll, forecasts
 
 
+def _filter_columns(data: np.ndarray, phi, ma, r: int):
+    """Kalman filter of a batch of ARMA models (unit variance) over several data columns.
+
+    ``data`` is (m, n).  The covariance recursion depends only on the
+    parameters, so it is shared by all columns.  Returns the innovations
+    (B, m, n) and their variances (B, n).
+    """
+    bsz = phi.shape[0]
+    m, n = data.shape
+    t, rr = _system(phi, ma, r)
+    tt = np.transpose(t, (0, 2, 1))
+    a = np.zeros((bsz, m, r))
+    p_mat = np.broadcast_to(np.eye(r) * DIFFUSE, (bsz, r, r)).copy()
+    innov = np.empty((bsz, m, n))
+    var = np.empty((bsz, n))
+    for i in range(n):
+        f = np.maximum(p_mat[:, 0, 0], 1e-12)
+        v = data[None, :, i] - a[:, :, 0]
+        innov[:, :, i] = v
+        var[:, i] = f
+        k = p_mat[:, :, 0] / f[:, None]
+        tk = (t @ k[:, :, None])[:, :, 0]
+        a = a @ tt + tk[:, None, :] * v[:, :, None]
+        p_mat = t @ (p_mat - k[:, :, None] * k[:, None, :] * f[:, None, None]) @ tt + rr
+    return innov, var
+
+
+def _profile(arma: np.ndarray, w_y, w_x, p: int, q: int, r: int, burn: int):
+    """Likelihood with the regression coefficients and the variance concentrated out.
+
+    For given ARMA parameters the innovations are linear in the data, so the
+    GLS coefficients follow from one filter pass over ``y`` and every
+    regressor, and the variance from the weighted residuals.  Returns the
+    negative mean log-likelihood (B,), the coefficients (B, k) and variances (B,).
+    """
+    k = w_x.shape[1]
+    data = np.vstack([w_y[None, :], w_x.T])
+    innov, var = _filter_columns(data, arma[:, :p], arma[:, p:p + q], r)
+    innov, var = innov[:, :, burn:], var[:, burn:]
+    weights = 1.0 / var
+    y = innov[:, 0, :]
+    if k:
+        xs = innov[:, 1:, :]
+        xtwx = np.einsum("bkn,bn,bln->bkl", xs, weights, xs) + 1e-10 * np.eye(k)
+        xtwy = np.einsum("bkn,bn,bn->bk", xs, weights, y)
+        beta = np.linalg.solve(xtwx, xtwy[:, :, None])[:, :, 0]
+        resid = y - np.einsum("bkn,bk->bn", xs, beta)
+    else:
+        beta = np.zeros((arma.shape[0], 0))
+        resid = y
+    n_eff = resid.shape[1]
+    sigma2 = np.maximum(np.sum(resid * resid * weights, axis=1) / n_eff, 1e-300)
+    ll = -0.5 * (n_eff * (LOG_2PI + np.log(sigma2) + 1.0) + np.sum(np.log(var), axis=1))
+    return -ll / (n_eff + burn), beta, sigma2
+
+
 def _start_values(w_y: np.ndarray, w_x: np.ndarray, p: int, q: int) -> np.ndarray:
     """OLS for beta, then Hannan-Rissanen for the ARMA part of the residuals."""
     n, k = w_x.shape
@@ -160,51 +216,62 @@ def fit_arimax(y: np.ndarray, x: np.ndarray | None, order=(11, 4, 7), x_future:
     if n - burn <= n_params:
         return ArimaFit("too few train rows")
 
-    def objective(batch: np.ndarray) -> np.ndarray:
-        ll = _loglike_batch(batch, w_y, w_x, k, p, q, r, burn).sum(axis=1)
-        bad = ~np.isfinite(ll) | (batch[:, -1] <= 0)
-        return np.where(bad, np.inf, -ll / n)
+    n_arma = p + q
 
-    theta = _start_values(w_y, w_x, p, q)
-    f0 = objective(theta[None, :])[0]
+    def objective(batch: np.ndarray) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            try:
+                value = _profile(batch, w_y, w_x, p, q, r, burn)[0]
+            except np.linalg.LinAlgError:
+                return np.full(batch.shape[0], np.inf)
+        return np.where(np.isfinite(value), value, np.inf)
+
+    start = _start_values(w_y, w_x, p, q)
+    arma = start[k:k + n_arma].copy()
+    f0 = objective(arma[None, :])[0]
     if not np.isfinite(f0):
-        theta[k:k + p + q] = 0.0
-        f0 = objective(theta[None, :])[0]
+        arma[:] = 0.0
+        f0 = objective(arma[None, :])[0]
         if not np.isfinite(f0):
             return ArimaFit("fit failed")
 
     def gradient(th: np.ndarray, fth: float) -> np.ndarray:
         h = 1e-5 * np.maximum(1.0, np.abs(th))
-        batch = th[None, :] + np.diag(h)
-        vals = objective(batch)
+        vals = objective(th[None, :] + np.diag(h))
         g = (vals - fth) / h
         return np.where(np.isfinite(g), g, 0.0)
 
-    steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
-    hess_inv = np.eye(n_params)
-    g = gradient(theta, f0)
-    for _ in range(maxiter):
-        direction = -hess_inv @ g
-        if g @ direction >= 0:
-            hess_inv = np.eye(n_params)
-            direction = -g
-        cands = theta[None, :] + steps[:, None] * direction[None, :]
-        vals = objective(cands)
-        armijo = vals <= f0 + 1e-4 * steps * (g @ direction)
-        if not np.any(armijo):
-            break
-        j = int(np.argmin(np.where(armijo, vals, np.inf)))
-        new_theta, new_f = cands[j], vals[j]
-        new_g = gradient(new_theta, new_f)
-        s, yv = new_theta - theta, new_g - g
-        theta, f_old, f0, g = new_theta, f0, new_f, new_g
-        sy = s @ yv
-        if sy > 1e-12:
-            rho = 1.0 / sy
-            ident = np.eye(n_params)
-            hess_inv = (ident - rho * np.outer(s, yv)) @ hess_inv @ (ident - rho * np.outer(yv, s)) + rho * np.outer(s, s)
-        if abs(f_old - f0) < 1e-9 * max(1.0, abs(f0)) and np.max(np.abs(g)) < 1e-5:
-            break
+    if n_arma:
+        steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
+        hess_inv = np.eye(n_arma)
+        g = gradient(arma, f0)
+        for _ in range(maxiter):
+            direction = -hess_inv @ g
+            if g @ direction >= 0:
+                hess_inv = np.eye(n_arma)
+                direction = -g
+            cands = arma[None, :] + steps[:, None] * direction[None, :]
+            vals = objective(cands)
+            armijo = vals <= f0 + 1e-4 * steps * (g @ direction)
+            if not np.any(armijo):
+                break
+            j = int(np.argmin(np.where(armijo, vals, np.inf)))
+            new_arma, new_f = cands[j], vals[j]
+            new_g = gradient(new_arma, new_f)
+            s_vec, y_vec = new_arma - arma, new_g - g
+            arma, f_old, f0, g = new_arma, f0, new_f, new_g
+            sy = s_vec @ y_vec
+            if sy > 1e-12:
+                rho = 1.0 / sy
+                ident = np.eye(n_arma)
+                hess_inv = ((ident - rho * np.outer(s_vec, y_vec)) @ hess_inv @ (ident - rho * np.outer(y_vec, s_vec))
+                            + rho * np.outer(s_vec, s_vec))
+            if abs(f_old - f0) < 1e-9 * max(1.0, abs(f0)) and np.max(np.abs(g)) < 1e-5:
+                break
+
+    _, beta_hat, sigma2_hat = _profile(arma[None, :], w_y, w_x, p, q, r, burn)
+    theta = np.concatenate([beta_hat[0], arma, sigma2_hat])
+    f0 = -float(_loglike_batch(theta[None, :], w_y, w_x, k, p, q, r, burn).sum()) / n
 
     # Outer product of per-observation scores for standard errors.
     h = 1e-6 * np.maximum(1.0, np.abs(theta))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-DEFAULT_RINGS = (1, 4, 16, 64)
+DEFAULT_RINGS = (2, 8, 32)
 
 
 def _cells(df: DataFrame, lat: str, lon: str, cell: float, ny: int, nx: int) -> DataFrame:

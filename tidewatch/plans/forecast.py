@@ -245,7 +245,7 @@ def fit_all_sites(features: DataFrame, regressors: Sequence[str] = (), order=ORD
     cloudpickle.register_pickle_by_value(arima_module)
     cols = ["localityno", "timestamp", "target", "split", *regressors]
     slots = features.sparkSession.sparkContext.defaultParallelism
-    return (features.select(*cols).checkpoint().repartition(slots * 2, "localityno")
+    return (features.select(*cols).checkpoint().repartition(slots * 4, "localityno")
             .groupBy("localityno").applyInPandas(_fit_site(tuple(order), list(regressors)), FIT_SCHEMA))
 
 

@@ -42,7 +42,7 @@ from tidewatch.plans.weather import (
 )
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed
-from tidewatch.sources.schemas import LANDED
+from tidewatch.sources.schemas import ENTRY_VALUES, LANDED
 from tidewatch.session import work_root
 
 APPLIED = "applied_batch"
@@ -57,9 +57,13 @@ def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
     return f"{work_root(spark)}/tidewatch/streams/{name}-{tag}"
 
 
-def landed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landed files of ``table`` under ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(LANDED[table]).option("pathGlobFilter", f"{table}*.parquet")
+def landed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None,
+                  schema=None) -> DataFrame:
+    """The landed files of ``table`` under ``source_dir`` as a stream, with the declared schema.
+
+    ``schema`` may name a subset of the declared fields, so only those are read.
+    """
+    reader = spark.readStream.schema(schema or LANDED[table]).option("pathGlobFilter", f"{table}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
@@ -195,7 +199,7 @@ def stream_readings_ingest(spark: SparkSession, source_dir: str, root: str | Non
     """Appends flattened readings (2019-2023, default elements) exactly once; returns the readings table."""
     root = root or stream_root(spark, "readings", source_dir)
     path = f"{root}/readings"
-    flat = _analysis_readings(landed_stream(spark, source_dir, "weather_readings", files_per_batch))
+    flat = _analysis_readings(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES))
     writer = (flat.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append"))
     _run(writer, trigger, interval)
@@ -213,7 +217,7 @@ def stream_readings_quarantine(spark: SparkSession, source_dir: str, root: str |
     """
     root = root or stream_root(spark, "readings_quarantine", source_dir)
     stations = read_landed(spark, source_dir, "weather_stations")
-    checked = quarantine_reasons(landed_stream(spark, source_dir, "weather_readings", files_per_batch), stations)
+    checked = quarantine_reasons(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES), stations)
     bad = checked.where(F.col("reason").isNotNull()).select("response_id", "sourceId", "referenceTime", "reason")
     good = _analysis_readings(checked.where(F.col("reason").isNull()).drop("reason"))
     queries = []
@@ -262,7 +266,7 @@ def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None
             merged = fresh if kept is None else kept.unionByName(fresh)
             store.write_table(merged.withColumn(APPLIED, F.lit(batch_id)), weekly_path)
 
-    _foreach(landed_stream(spark, source_dir, "weather_readings", files_per_batch), root, update, trigger, interval)
+    _foreach(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES), root, update, trigger, interval)
     return store.read_table(spark, weekly_path).select(*WEEKLY_COLUMNS)
 
 
