@@ -175,3 +175,24 @@ def test_closed_form_backtests(spark):
     walk = sorted(rows(random_walk_backtest(df, 2), "timestamp", "prediction"))
     trend = sorted(rows(trend_backtest(df, 2), "timestamp", "prediction"))
     assert [w[1] for w in walk] == [10.0, 10.0] and [t[1] for t in trend] == [12.0, 14.0]
+
+
+def test_conform_types_and_measures(spark):
+    from tidewatch.operators.clean import conform_types, measures, union_batches
+    df = spark.createDataFrame([(1, 2.5, "a", True, [1, 2])], "i int, d double, s string, b boolean, l array<int>")
+    wide = conform_types(df)
+    assert [f.dataType.simpleString() for f in wide.schema.fields] == ["bigint", "double", "string", "boolean", "string"]
+    assert wide.first().l == "[1,2]"
+    narrow = conform_types(df, narrow=True)
+    assert [f.dataType.simpleString() for f in narrow.schema.fields][:2] == ["int", "float"]
+    assert measures(wide.withColumn("timestamp", F.current_date())) == ["i", "d", "b"]
+    both = union_batches(df.select("i"), df.select("i", "s"))
+    assert both.count() == 2 and both.columns == ["i", "s"]
+
+
+def test_sparse_series_are_dropped_above_the_threshold(spark):
+    from tidewatch.plans.weather import drop_sparse_series
+    df = spark.createDataFrame([("s", "e", v) for v in [1.0, None]] + [("s", "f", v) for v in [1.0, None, None, None]],
+                               "sourceId string, elementId string, value double")
+    assert {r.elementId for r in drop_sparse_series(df, 0.5).collect()} == {"e"}
+    assert drop_sparse_series(df, 0).count() == 6

@@ -119,3 +119,54 @@ def element_allowed(element: Column, denied: Sequence[str] = DENIED_ELEMENT_TOKE
 def nan_to_null(c: Column) -> Column:
     """NaN sorts above every number in Spark (so ``NaN >= 3`` is true); make it null first."""
     return F.when(~F.isnan(c), c)
+
+
+def drop_metadata(df: DataFrame, remove: Sequence[str] = OBSERVATION_METADATA) -> DataFrame:
+    """Drops the observation metadata columns (units, code tables, levels, ...) that are present."""
+    return df.drop(*[c for c in remove if c in df.columns])
+
+
+_STORAGE = {
+    T.ByteType: T.LongType(), T.ShortType: T.LongType(), T.IntegerType: T.LongType(), T.LongType: T.LongType(),
+    T.FloatType: T.DoubleType(), T.DoubleType: T.DoubleType(), T.DecimalType: T.DoubleType(),
+}
+_NARROW = {T.LongType: T.IntegerType(), T.DoubleType: T.FloatType()}
+
+
+def conform_types(df: DataFrame, narrow: bool = False) -> DataFrame:
+    """Casts every column to one of the storage types: 64-bit integer, double, text, date or
+    timestamp, boolean; anything else (lists, records, maps) becomes JSON text.
+
+    With ``narrow`` numbers are stored in 32 bits, as the original storage did;
+    a value that does not fit fails the job.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c, dtype = F.col(field.name), field.dataType
+        if isinstance(dtype, tuple(_STORAGE)):
+            target = _STORAGE[type(dtype)]
+            if narrow:
+                target = _NARROW[type(target)]
+            if isinstance(target, T.FloatType):
+                cols.append(_checked_float(c.cast("double")).alias(field.name))
+            else:
+                cols.append(c.cast(target).alias(field.name))
+        elif isinstance(dtype, (T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+            cols.append(c)
+        else:
+            cols.append(F.to_json(c, {"ignoreNullFields": "false"}).alias(field.name))
+    return df.select(*cols)
+
+
+def measures(df: DataFrame, time_col: str = "timestamp") -> list[str]:
+    """The analysable columns of a table: everything except the time key and text."""
+    return [f.name for f in df.schema.fields
+            if f.name != time_col and not isinstance(f.dataType, (T.StringType, T.DateType, T.TimestampType))]
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Appends batches by column name, keeping duplicates and null-filling absent columns."""
+    result = dfs[0]
+    for df in dfs[1:]:
+        result = result.unionByName(df, allowMissingColumns=True)
+    return result

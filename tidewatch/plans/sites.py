@@ -60,17 +60,20 @@ def current_entries(pages: DataFrame) -> DataFrame:
     return latest_by_key(entries, ["localityWeekId"], ["fetched_at", "response_id"])
 
 
-def site_week_table(pages: DataFrame, from_year: int | None = None, to_year: int | None = None) -> DataFrame:
+def site_week_table(pages: DataFrame, from_year: int | None = None, to_year: int | None = None,
+                    sites: Sequence[int] | None = None) -> DataFrame:
     """Site-week rows with provenance: current version, weeks 1-52, zero-filled, Monday ``timestamp``.
 
-    ``from_year=None`` keeps every year.  The year/week filter is on the page
-    envelope, so it reaches the Parquet scan.
+    ``from_year=None`` keeps every year, ``sites=None`` every site.  The
+    year/week filter is on the page envelope, so it reaches the Parquet scan.
     """
     weeks = pages.where(F.col("week").between(1, 52))
     if from_year is not None:
         lo, hi = year_range(from_year, to_year)
         weeks = weeks.where(F.col("year").between(lo, hi))
     current = current_entries(weeks)
+    if sites is not None:
+        current = current.where(F.col("localityNo").isin(list(sites)))
     rows = lowercase_columns(current.select(
         *ENTRY_FIELDS, "year", "week",
         F.col("fetched_at").alias("source_fetched_at"), F.col("response_id").alias("source_response_id")))

@@ -65,12 +65,18 @@ def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offered_elements(catalog: DataFrame, stations: Sequence[str] | None = None,
-                     denied: Sequence[str] = DENIED_ELEMENT_TOKENS) -> DataFrame:
-    """Distinct usable element ids offered by the chosen stations (all when ``stations`` is None)."""
+                     denied: Sequence[str] = DENIED_ELEMENT_TOKENS, prefer_level: bool = False) -> DataFrame:
+    """Distinct usable element ids offered by the chosen stations (all when ``stations`` is None).
+
+    With ``prefer_level`` a series' level type (when it has one) is listed
+    instead of its element id, as some catalogue consumers expect.
+    """
     rows = catalog
     if stations is not None:
         rows = rows.where(station_of("sourceId").isin(list(stations)))
-    return rows.where(element_allowed(F.col("elementId"), denied)).select("elementId").distinct()
+    rows = rows.where(element_allowed(F.col("elementId"), denied))
+    element = F.coalesce(F.col("level.levelType"), F.col("elementId")) if prefer_level else F.col("elementId")
+    return rows.select(element.alias("elementId")).distinct()
 
 
 def offered_elements_job(spark: SparkSession, source_dir: str, stations: Sequence[str] | None = None) -> DataFrame:
@@ -280,6 +286,14 @@ def weekly_series_null_profile_job(spark: SparkSession, source_dir: str, thresho
     return weekly_series_null_profile(analysis_weekly_weather(spark, source_dir, drop_empty=False), threshold)
 
 
+def drop_sparse_series(weekly_all: DataFrame, threshold: float | None) -> DataFrame:
+    """Keeps the weekly series whose null share is at most ``threshold`` (0 or None keeps all)."""
+    if not threshold:
+        return weekly_all
+    share = F.avg(F.col("value").isNull().cast("double")).over(Window.partitionBy(*SERIES_KEYS))
+    return weekly_all.withColumn("_share", share).where(F.col("_share") <= F.lit(float(threshold))).drop("_share")
+
+
 def weather_timeline(weekly: DataFrame) -> DataFrame:
     """Each weekly series in time order with its position and readable label."""
     return (positions(weekly, SERIES_KEYS, "timestamp").withColumn("label", measure_label("series"))
