@@ -18,7 +18,15 @@ from tidewatch.operators.clean import encode_nested, fill_zero, lowercase_column
 from tidewatch.operators.latest import latest_by_key
 from tidewatch.operators.profile import breaches, kernel_density, value_counts
 from tidewatch.operators.series import positions
-from tidewatch.plans.common import DEFAULT_YEAR, scratch_path, sql_kde, sql_site_reports, table_path, year_range
+from tidewatch.plans.common import (
+    DEFAULT_YEAR,
+    scratch_path,
+    sql_kde,
+    sql_site_reports,
+    sql_week_start,
+    table_path,
+    year_range,
+)
 from tidewatch.plans.sites import SITE_DIRECTORY_BY_SITE_SQL, site_directory
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed, report_rows
@@ -230,11 +238,48 @@ def narrow_site_reports_job(spark: SparkSession, source_dir: str, path: str | No
     return store.read_table(spark, path)
 
 
+def current_report_rows(responses: DataFrame) -> DataFrame:
+    """The current landed report per (site, year, week), weeks 1-52, with nested treatments kept."""
+    rows = report_rows(responses).where(F.col("week").between(1, 52))
+    return latest_by_key(rows, ["localityNo", "year", "week"], ["fetched_at", "response_id"])
+
+
+def site_treatment_weeks(responses: DataFrame) -> DataFrame:
+    """Treatments of every current report, one row per treatment record.
+
+    ``kind`` is bath, in-feed, cleaner fish or mechanical; ``item`` the
+    substance, species or method; ``amount`` the bath hours, in-feed days or
+    cleaner-fish count (null for mechanical removal).  Reports without
+    treatments give no rows; repeated records stay repeated.
+    """
+    cur = current_report_rows(responses).select(
+        F.col("localityNo").alias("localityno"), week_start("year", "week").alias("timestamp"),
+        "bathTreatments", "inFeedTreatments", "cleanerFish", "mechanicalRemoval")
+    keys = ["localityno", "timestamp"]
+    bath = cur.select(*keys, F.explode("bathTreatments").alias("t")).select(
+        *keys, F.lit("bath").alias("kind"), F.col("t.substance").alias("item"), F.col("t.durationHours").alias("amount"))
+    feed = cur.select(*keys, F.explode("inFeedTreatments").alias("t")).select(
+        *keys, F.lit("in-feed").alias("kind"), F.col("t.substance").alias("item"),
+        F.col("t.days").cast("double").alias("amount"))
+    fish = cur.where(F.col("cleanerFish").isNotNull()).select(
+        *keys, F.lit("cleaner fish").alias("kind"), F.col("cleanerFish.species").alias("item"),
+        F.col("cleanerFish.count").cast("double").alias("amount"))
+    mech = cur.where(F.col("mechanicalRemoval").isNotNull()).select(
+        *keys, F.lit("mechanical").alias("kind"), F.col("mechanicalRemoval.method").alias("item"),
+        F.lit(None).cast("double").alias("amount"))
+    return bath.unionByName(feed).unionByName(fish).unionByName(mech)
+
+
+def site_treatment_weeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return site_treatment_weeks(_responses(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 REFERENCE_SQL_QUERIES = (
     "ingest_site_reports", "merge_site_reports", "site_register", "attach_site", "lice_breaches", "lice_alarm",
     "site_value_counts", "site_density", "site_timeline", "lice_trace", "treatment_texts", "narrow_site_reports",
+    "site_treatment_weeks",
 )
 
 INGEST_SITE_REPORTS_SQL = sql_site_reports("localityWeek.year BETWEEN 2021 AND 2021")
@@ -305,3 +350,22 @@ SELECT CAST(localityno AS INTEGER) AS localityno, timestamp,
        hasreportedlice, isfallow
 FROM ({_ALL_REPORTS_SQL})
 """
+
+SITE_TREATMENT_WEEKS_SQL = f"""
+WITH c AS (
+  SELECT localityWeek AS w FROM farm_reports WHERE localityWeek.week BETWEEN 1 AND 52
+  QUALIFY row_number() OVER (PARTITION BY localityWeek.localityNo, localityWeek.year, localityWeek.week
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+k AS (SELECT w.localityNo AS localityno, {sql_week_start('w.year', 'w.week')} AS timestamp, w FROM c)
+SELECT localityno, timestamp, 'bath' AS kind, t.substance AS item, t.durationHours AS amount
+FROM (SELECT localityno, timestamp, unnest(w.bathTreatments) AS t FROM k)
+UNION ALL
+SELECT localityno, timestamp, 'in-feed', t.substance, CAST(t.days AS DOUBLE)
+FROM (SELECT localityno, timestamp, unnest(w.inFeedTreatments) AS t FROM k)
+UNION ALL
+SELECT localityno, timestamp, 'cleaner fish', w.cleanerFish.species, CAST(w.cleanerFish.count AS DOUBLE)
+FROM k WHERE w.cleanerFish IS NOT NULL
+UNION ALL
+SELECT localityno, timestamp, 'mechanical', w.mechanicalRemoval.method, NULL
+FROM k WHERE w.mechanicalRemoval IS NOT NULL
+"""
