@@ -19,7 +19,7 @@ def value_counts(long: DataFrame, keys: Sequence[str], value: str = "value") ->
 
 
 def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", points: int = 200,
-                   salt: int = 8) -> DataFrame:
+                   salt: int = 1) -> DataFrame:
     """Gaussian kernel density per key at ``points`` even steps from its minimum to its maximum.
 
     Bandwidth follows Scott's rule, ``h = stddev_samp * n^(-1/5)``, and
@@ -27,8 +27,10 @@ def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", p
     with fewer than two values or zero variance give no rows.
 
     Values are first collapsed to ``(value, count)`` so the cost is
-    ``points x distinct values`` per key, not ``points x rows``; the distinct
-    values of a key are spread over ``salt`` buckets (the small grid is
+    ``points x distinct values`` per key, not ``points x rows``.  The jobs
+    here feed weekly series, whose distinct values per key are bounded by
+    the number of weeks; for raw, unbounded inputs pass ``salt > 1`` to
+    spread a key's distinct values over that many tasks (the small grid is
     replicated to each), so one hot key does not land in a single task.
     """
     data = long.select(*keys, nan_to_null(F.col(value)).alias("v")).where(F.col("v").isNotNull())

@@ -53,13 +53,24 @@ def sample_weekly(deduped: DataFrame, keys: Sequence[str], start, end, time_col:
     over the bucket rows, and the Sundays are generated from each bucket's
     span, so the grid needs no second pass over the readings.
     """
-    keys = list(keys)
-    first_sunday = sunday_on_or_after(F.lit(start).cast("date"))
-    last_sunday = F.date_sub(sunday_on_or_after(F.date_add(F.lit(end).cast("date"), 1)), 7)
-    buckets = deduped.groupBy(*keys, sunday_sample_week(F.col(time_col)).alias("week")).agg(
+    return sample_buckets(week_buckets(deduped, keys, time_col, value), keys, start, end, value, drop_empty)
+
+
+def week_buckets(deduped: DataFrame, keys: Sequence[str], time_col: str = "referenceTime",
+                 value: str = "value") -> DataFrame:
+    """Per series and Sunday-week bucket ``(s - 7 days, s]``: its last reading and first non-null reading."""
+    return deduped.groupBy(*keys, sunday_sample_week(F.col(time_col)).alias("week")).agg(
         F.max_by(F.col(value), F.col(time_col)).alias("last_value"),
         F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(time_col))).alias("first_value"),
     )
+
+
+def sample_buckets(buckets: DataFrame, keys: Sequence[str], start, end, value: str = "value",
+                   drop_empty: bool = True) -> DataFrame:
+    """Sunday samples from week buckets (``keys, week, last_value, first_value``); see :func:`sample_weekly`."""
+    keys = list(keys)
+    first_sunday = sunday_on_or_after(F.lit(start).cast("date"))
+    last_sunday = F.date_sub(sunday_on_or_after(F.date_add(F.lit(end).cast("date"), 1)), 7)
     series = Window.partitionBy(*keys)
     ascending = series.orderBy("week")
     later = series.orderBy(F.col("week").desc()).rowsBetween(Window.unboundedPreceding, -1)

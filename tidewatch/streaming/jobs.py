@@ -11,7 +11,7 @@ shared folder, and can be stopped and restarted at any point:
   alarms) are upserted per micro-batch with ``foreachBatch`` into versioned
   tables.  Upserts keep the newest landing per key, so replaying a batch
   after a failure writes the same content again; state that accumulates
-  (duplicate-reading sums) records the last batch applied and skips replays.
+  (per-week reading summaries) records the last batch applied and skips replays.
 
 With ``trigger="available"`` a job processes everything landed so far and
 stops (the mode used for scheduled runs and tests); ``trigger="continuous"``
@@ -26,7 +26,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators.weekly import sample_weekly
+from tidewatch.functions.calendar import sunday_sample_week
+from tidewatch.operators.weekly import sample_buckets
 from tidewatch.plans import reports as report_plans
 from tidewatch.plans import sites as site_plans
 from tidewatch.functions.text import series_name
@@ -48,7 +49,7 @@ from tidewatch.session import work_root
 APPLIED = "applied_batch"
 # Part of every stream's folder name: bump it when the layout of stream state changes,
 # so a new release starts fresh state instead of resuming an incompatible one.
-STATE_LAYOUT = "1"
+STATE_LAYOUT = "2"
 
 
 def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -228,45 +229,85 @@ def stream_readings_quarantine(spark: SparkSession, source_dir: str, root: str |
     return spark.read.schema(bad.schema).parquet(f"{root}/quarantine")
 
 
+def bucket_partials(rows: DataFrame) -> DataFrame:
+    """Mergeable per-week summaries of long readings.
+
+    Per series and Sunday-week bucket: the last time with its sum and count
+    of non-null values, and the first time holding a non-null value with its
+    sum and count.  Two summaries of the same bucket merge exactly (see
+    :func:`merge_bucket_state`), which is what lets late corrections update a
+    week without keeping every reading.
+    """
+    per_time = rows.groupBy(*SERIES_KEYS, "referenceTime").agg(
+        F.sum("value").alias("s"), F.count("value").alias("c"))
+    return per_time.groupBy(*SERIES_KEYS, sunday_sample_week(F.col("referenceTime")).alias("week")).agg(
+        F.max("referenceTime").alias("t_last"),
+        F.max_by(F.struct("s", "c"), F.col("referenceTime")).alias("last"),
+        F.min(F.when(F.col("c") > 0, F.col("referenceTime"))).alias("t_first"),
+        F.min_by(F.struct("s", "c"), F.when(F.col("c") > 0, F.col("referenceTime"))).alias("first"),
+    ).select(*SERIES_KEYS, "week", "t_last", F.coalesce("last.s", F.lit(0.0)).alias("s_last"),
+             F.col("last.c").alias("c_last"), "t_first",
+             F.coalesce("first.s", F.lit(0.0)).alias("s_first"), F.coalesce("first.c", F.lit(0)).alias("c_first"))
+
+
+def merge_bucket_state(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Merges two bucket summaries: the later last time wins (sums add on a tie), likewise the earlier first."""
+    a, b = old.alias("a"), new.alias("b")
+    joined = a.join(b, [*SERIES_KEYS, "week"], "full_outer")
+    t_last = F.greatest("a.t_last", "b.t_last")
+    t_first = F.least("a.t_first", "b.t_first")
+
+    def part(side: str, t: str, col: str, target):
+        return F.when(F.col(f"{side}.{t}") == target, F.col(f"{side}.{col}")).otherwise(F.lit(0))
+
+    return joined.select(
+        *SERIES_KEYS, "week", t_last.alias("t_last"),
+        (part("a", "t_last", "s_last", t_last) + part("b", "t_last", "s_last", t_last)).cast("double").alias("s_last"),
+        (part("a", "t_last", "c_last", t_last) + part("b", "t_last", "c_last", t_last)).cast("long").alias("c_last"),
+        t_first.alias("t_first"),
+        (part("a", "t_first", "s_first", t_first) + part("b", "t_first", "s_first", t_first)).cast("double").alias("s_first"),
+        (part("a", "t_first", "c_first", t_first) + part("b", "t_first", "c_first", t_first)).cast("long").alias("c_first"),
+    )
+
+
 def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None = None,
                           trigger: str = "available", interval: str = "1 minute",
                           files_per_batch: int | None = None) -> DataFrame:
     """Keeps the weekly weather table current as readings land, late corrections included.
 
-    State is one row per series and time with the sum and count of its
-    readings, so a late duplicate changes that time's mean.  Each batch
-    folds its readings into the state (skipped when the batch was already
-    applied), then re-samples only the series the batch touched; the weekly
-    sample works on per-week summaries, so this costs weeks, not readings.
+    State is one summary row per series and week bucket (see
+    :func:`bucket_partials`), so its size follows series x weeks, not the
+    number of readings.  Each batch folds its summaries into the state
+    (skipped when the batch was already applied), then re-samples only the
+    series the batch touched.
     """
     root = root or stream_root(spark, "weekly_weather", source_dir)
-    state_path, weekly_path = f"{root}/reading_sums", f"{root}/weekly"
+    state_path, weekly_path = f"{root}/week_buckets", f"{root}/weekly"
     lo, hi = ALL_YEARS
     start, end = dt.date(lo, 1, 1).isoformat(), dt.date(hi, 12, 31).isoformat()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = _analysis_readings(batch)
-        sums = rows.groupBy(*SERIES_KEYS, "referenceTime").agg(
-            F.sum("value").alias("total"), F.count("value").alias("valued"), F.count(F.lit(1)).alias("readings"))
+        partials = bucket_partials(_analysis_readings(batch))
+        touched = partials.select(*SERIES_KEYS).distinct()
         if _last_applied(spark, state_path) < batch_id:
             old = store.read_table(spark, state_path, missing_ok=True)
-            merged = sums if old is None else old.drop(APPLIED).unionByName(sums)
-            merged = merged.groupBy(*SERIES_KEYS, "referenceTime").agg(
-                F.sum("total").alias("total"), F.sum("valued").alias("valued"), F.sum("readings").alias("readings"))
+            merged = partials if old is None else merge_bucket_state(old.drop(APPLIED), partials)
             store.write_table(merged.withColumn(APPLIED, F.lit(batch_id)), state_path)
         if _last_applied(spark, weekly_path) < batch_id:
-            touched = sums.select(*SERIES_KEYS).distinct()
             state = store.read_table(spark, state_path).join(touched, SERIES_KEYS, "left_semi")
-            deduped = state.select(*SERIES_KEYS, "referenceTime",
-                                   F.when(F.col("valued") > 0, F.col("total") / F.col("valued")).alias("value"))
-            fresh = (sample_weekly(deduped, SERIES_KEYS, start, end)
+            buckets = state.select(
+                *SERIES_KEYS, "week",
+                F.when(F.col("c_last") > 0, F.col("s_last") / F.col("c_last")).alias("last_value"),
+                F.when(F.col("c_first") > 0, F.col("s_first") / F.col("c_first")).alias("first_value"))
+            fresh = (sample_buckets(buckets, SERIES_KEYS, start, end)
                      .withColumn("series", series_name("elementId", "sourceId")).select(*WEEKLY_COLUMNS))
             old = store.read_table(spark, weekly_path, missing_ok=True)
             kept = None if old is None else old.drop(APPLIED).join(touched, SERIES_KEYS, "left_anti")
             merged = fresh if kept is None else kept.unionByName(fresh)
             store.write_table(merged.withColumn(APPLIED, F.lit(batch_id)), weekly_path)
 
-    _foreach(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES), root, update, trigger, interval)
+    _foreach(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES),
+             root, update, trigger, interval)
     return store.read_table(spark, weekly_path).select(*WEEKLY_COLUMNS)
 
 
