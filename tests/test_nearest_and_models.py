@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tempfile
 
 import numpy as np
 
@@ -26,7 +27,8 @@ def test_grid_search_equals_brute_force_anywhere_on_the_globe(spark):
     sites = [(i, rng.uniform(-89, 89), rng.uniform(-180, 180)) for i in range(25)]
     sites += [(100, 10.0, -179.95), (101, 89.95, -170.0), (102, 60.0, 5.0), (103, -60.0, 0.0)]
     got = nearest_stations(spark.createDataFrame(sites, "localityno long, lat double, lon double"),
-                           spark.createDataFrame(stations, "station_id string, lat double, lon double"), k=3)
+                           spark.createDataFrame(stations, "station_id string, lat double, lon double"),
+                           tempfile.mkdtemp(prefix="tidewatch-nearest-") + "/work", k=3)
     got = sorted((r.localityno, r.rank, r.station_id) for r in got.collect())
     want = []
     for sid, la, lo in sites:

@@ -13,8 +13,8 @@ resolved exactly however sparse its neighbourhood.  The join is an equi-join
 on cell ids, so work per site is proportional to the stations near it, not
 to the size of the station table.
 
-Each round's results and the sites still pending are checkpointed (to the
-cluster's checkpoint folder), so a round never recomputes earlier ones and
+Each round's results and the sites still pending are written to ``work``
+(a folder on shared storage), so a round never recomputes earlier ones and
 the search stops as soon as no site is pending.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tidewatch.sources.store import materialize
 
 DEFAULT_RINGS = (2, 8, 32)
 
@@ -40,7 +41,7 @@ def _cells(df: DataFrame, lat: str, lon: str, cell: float, ny: int, nx: int) ->
     })
 
 
-def nearest_stations(sites: DataFrame, stations: DataFrame, k: int = 5, site_key: str = "localityno",
+def nearest_stations(sites: DataFrame, stations: DataFrame, work: str, k: int = 5, site_key: str = "localityno",
                      cell_deg: float = 1.0, rings: Sequence[int] = DEFAULT_RINGS) -> DataFrame:
     """The ``k`` stations nearest each site: ``(site_key, rank, station_id, distance_km)``.
 
@@ -63,7 +64,7 @@ def nearest_stations(sites: DataFrame, stations: DataFrame, k: int = 5, site_key
 
     whole_globe = max(ny, nx)
     schedule = [m for m in rings if m < whole_globe] + [whole_globe]
-    pending = site_cells.checkpoint()
+    pending = materialize(site_cells, f"{work}/pending-0")
     resolved_parts = []
     by_site = Window.partitionBy(site_key)
     ranking = by_site.orderBy("distance_km", "station_id")
@@ -99,11 +100,12 @@ def nearest_stations(sites: DataFrame, stations: DataFrame, k: int = 5, site_key
         checked = ranked if final else (
             ranked.withColumns({"_found": found, "_kth": kth, "_bound": bound})
             .where((F.col("_found") >= k) & (F.col("_kth") < F.col("_bound"))))
-        done = checked.select(site_key, "rank", "station_id", "distance_km").checkpoint()
+        done = materialize(checked.select(site_key, "rank", "station_id", "distance_km"), f"{work}/done-{m}")
         resolved_parts.append(done)
         if final:
             break
-        pending = pending.join(done.select(site_key).distinct(), site_key, "left_anti").checkpoint()
+        pending = materialize(pending.join(done.select(site_key).distinct(), site_key, "left_anti"),
+                              f"{work}/pending-{m}")
         if pending.isEmpty():
             break
     result = resolved_parts[0]

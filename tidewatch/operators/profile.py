@@ -35,19 +35,11 @@ def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", p
     """
     data = long.select(*keys, nan_to_null(F.col(value)).alias("v")).where(F.col("v").isNotNull())
     counts = data.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))
-    stats = (counts.groupBy(*keys)
-             .agg(F.sum("w").alias("n"),
-                  F.min("v").alias("lo"), F.max("v").alias("hi"),
-                  F.sum(F.col("w") * F.col("v")).alias("s1")))
-    # Sample standard deviation from a second pass around the mean (no cancellation);
-    # a constant key is recognised by min == max, not by a rounded variance.
-    mean = stats.select(*keys, "n", "lo", "hi", (F.col("s1") / F.col("n")).alias("mu"))
-    spread = (counts.join(mean, list(keys))
-              .groupBy(*keys, "n", "lo", "hi")
-              .agg(F.sum(F.col("w") * F.pow(F.col("v") - F.col("mu"), 2)).alias("m2")))
-    bw = (spread.where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
-          .select(*keys, "n", "lo", "hi",
-                  (F.sqrt(F.col("m2") / (F.col("n") - 1)) * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
+    # A constant key is recognised by min == max, not by a rounded variance.
+    bw = (data.groupBy(*keys)
+          .agg(F.count("v").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+          .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
+          .select(*keys, "n", "lo", "hi", (F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
     grid = bw.select(*keys, "n", "h", "lo", "hi",
                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)

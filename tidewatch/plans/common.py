@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import work_root
 
@@ -31,6 +31,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tidewatch/runs/{uuid.uuid4().hex}/{name}"
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared work root, read back."""
+    from tidewatch.sources.store import materialize
+    return materialize(df, scratch_path(df.sparkSession, name))
+
+
 # ---------------------------------------------------------------- reference SQL fragments (DuckDB)
 # Used by the reference queries that tests compare the jobs with.
 

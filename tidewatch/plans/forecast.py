@@ -30,7 +30,7 @@ from tidewatch.operators.profile import null_profile
 from tidewatch.operators.series import backfill, holdout_split, lag_features, recent_rows
 from tidewatch.plans import geo
 from tidewatch.plans import reports as report_plans
-from tidewatch.plans.common import ALL_YEARS, sql_site_reports, sql_weekly_weather, table_path
+from tidewatch.plans.common import ALL_YEARS, materialized, sql_site_reports, sql_weekly_weather, table_path
 from tidewatch.plans.geo import nearest_stations_sql
 from tidewatch.plans.weather import analysis_weekly_weather, station_table
 from tidewatch.sources import store
@@ -245,7 +245,8 @@ def fit_all_sites(features: DataFrame, regressors: Sequence[str] = (), order=ORD
     cloudpickle.register_pickle_by_value(arima_module)
     cols = ["localityno", "timestamp", "target", "split", *regressors]
     slots = features.sparkSession.sparkContext.defaultParallelism
-    return (features.select(*cols).checkpoint().repartition(slots * 4, "localityno")
+    stored = materialized(features.select(*cols), "fit_input")
+    return (stored.repartition(slots * 4, "localityno")
             .groupBy("localityno").applyInPandas(_fit_site(tuple(order), list(regressors)), FIT_SCHEMA))
 
 

@@ -10,7 +10,14 @@ from tidewatch.operators.clean import element_allowed
 from tidewatch.operators.nearest import nearest_stations
 from tidewatch.plans import reports as report_plans
 from tidewatch.plans import sites as site_plans
-from tidewatch.plans.common import SQL_DENIED_ELEMENT, sql_site_reports, sql_site_weeks, sql_weekly_weather
+from tidewatch.plans.common import (
+    SQL_DENIED_ELEMENT,
+    materialized,
+    scratch_path,
+    sql_site_reports,
+    sql_site_weeks,
+    sql_weekly_weather,
+)
 from tidewatch.plans.sites import SITE_DIRECTORY_BY_SITE_SQL, SITE_DIRECTORY_SQL
 from tidewatch.plans.weather import INGEST_STATIONS_SQL, analysis_weekly_weather, station_table
 from tidewatch.sources.landed import read_landed
@@ -26,7 +33,7 @@ def located_sites(pages: DataFrame) -> DataFrame:
 def nearest_stations_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     pages = read_landed(spark, source_dir, "farm_week_responses")
     stations = station_table(read_landed(spark, source_dir, "weather_stations"))
-    return nearest_stations(located_sites(pages), stations, k=k)
+    return nearest_stations(located_sites(pages), stations, scratch_path(spark, "nearest"), k=k)
 
 
 def station_site_map(stations: DataFrame, directory_by_name: DataFrame) -> DataFrame:
@@ -82,10 +89,12 @@ def site_weather_panel(reports: DataFrame, site_weeks: DataFrame, nearest: DataF
 
 
 def site_weather_panel_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    # The weekly table is read twice (which series exist, and their values);
+    # materializing it computes the weekly alignment once.
     return site_weather_panel(report_plans.all_reports(spark, source_dir),
                               site_plans.all_site_weeks(spark, source_dir),
                               nearest_stations_job(spark, source_dir, k),
-                              analysis_weekly_weather(spark, source_dir))
+                              materialized(analysis_weekly_weather(spark, source_dir), "weekly_weather"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests

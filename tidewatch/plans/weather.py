@@ -25,6 +25,7 @@ from tidewatch.plans.common import (
     ALL_YEARS,
     DEFAULT_YEAR,
     SQL_DENIED_ELEMENT,
+    materialized,
     sql_kde,
     sql_measure_label,
     sql_parse_time,
@@ -319,7 +320,9 @@ def weather_density(weekly: DataFrame, points: int = 200) -> DataFrame:
 
 
 def weather_density_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weather_density(analysis_weekly_weather(spark, source_dir))
+    # The density reads the weekly table twice (bandwidths and value counts);
+    # materializing it computes the weekly alignment once.
+    return weather_density(materialized(analysis_weekly_weather(spark, source_dir), "weekly_weather"))
 
 
 SELECTED_SERIES = ("air_temperature_sn7000007", "wind_speed_sn7000007", "relative_humidity_sn7000007")

@@ -81,3 +81,15 @@ def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], order_by: Seq
     current = read_table(spark, path, missing_ok=True)
     merged = batch if current is None else current.select(*batch.columns).unionByName(batch)
     return write_table(latest_by_key(merged, keys, order_by), path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` once to ``path`` (a fresh folder on shared storage) and returns a scan of it.
+
+    Used to cut lineage where a result is read more than once or feeds an
+    expensive stage: unlike an RDD checkpoint it is computed by a single job,
+    stored column-wise, and a lost executor re-reads it instead of
+    recomputing its inputs.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
