@@ -29,11 +29,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so that
-    everything they persist lives on storage every executor can reach.
+    everything they persist lives on storage every executor can reach.  The
+    configured folder is preferred over the per-application subfolder Spark
+    creates for RDD checkpoints, so that a restarted application finds the
+    tables and stream progress of the previous one.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
