@@ -196,3 +196,14 @@ def test_sparse_series_are_dropped_above_the_threshold(spark):
                                "sourceId string, elementId string, value double")
     assert {r.elementId for r in drop_sparse_series(df, 0.5).collect()} == {"e"}
     assert drop_sparse_series(df, 0).count() == 6
+
+
+def test_narrowing_fails_instead_of_wrapping(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import AnalysisException
+    from tidewatch.operators.clean import narrow_numbers
+    ok = spark.createDataFrame([(20000416, 1.5)], "localityno long, v double")
+    assert [tuple(r) for r in narrow_numbers(ok, ["localityno"]).collect()] == [(20000416, 1.5)]
+    too_big = spark.createDataFrame([(2 ** 40, 1.5)], "localityno long, v double")
+    with pytest.raises((PySparkException, AnalysisException, Exception)):
+        narrow_numbers(too_big, ["localityno"]).collect()

@@ -85,13 +85,13 @@ def replace_null_text(df: DataFrame, columns: Sequence[str], replacement: str =
 def narrow_numbers(df: DataFrame, int_columns: Sequence[str] = ()) -> DataFrame:
     """Stores DOUBLE columns as FLOAT and ``int_columns`` as INT, as 32-bit storage did.
 
-    Casts run in ANSI mode, so a value that does not fit fails the job instead of wrapping.
+    A value that does not fit fails the job instead of wrapping.
     """
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if field.name in int_columns:
-            cols.append(c.cast("int").alias(field.name))
+            cols.append(_checked_int(c).alias(field.name))
         elif isinstance(field.dataType, T.DoubleType):
             cols.append(_checked_float(c).alias(field.name))
         else:
@@ -99,6 +99,12 @@ def narrow_numbers(df: DataFrame, int_columns: Sequence[str] = ()) -> DataFrame:
     return df.select(*cols)
 
 
+def _checked_int(c: Column) -> Column:
+    # Fail instead of wrapping, whatever the session's ANSI setting.
+    fits = c.isNull() | c.between(F.lit(-(2 ** 31)), F.lit(2 ** 31 - 1))
+    return F.when(fits, c).otherwise(F.raise_error(F.lit("value does not fit a 32-bit integer"))).cast("int")
+
+
 def _checked_float(c: Column) -> Column:
     # A finite double beyond the FLOAT range would become infinity; fail instead.
     too_big = c.isNotNull() & ~F.isnan(c) & (F.abs(c) > F.lit(3.4028234663852886e38)) & (F.abs(c) != F.lit(float("inf")))
