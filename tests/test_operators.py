@@ -207,3 +207,18 @@ def test_narrowing_fails_instead_of_wrapping(spark):
     too_big = spark.createDataFrame([(2 ** 40, 1.5)], "localityno long, v double")
     with pytest.raises((PySparkException, AnalysisException, Exception)):
         narrow_numbers(too_big, ["localityno"]).collect()
+
+
+def test_asof_join_takes_the_latest_row_at_or_before(spark):
+    from tidewatch.operators.align import asof_join, common_weeks
+    features = spark.createDataFrame([(1, D(2021, 1, 3), 5.0), (1, D(2021, 1, 10), None), (2, D(2021, 1, 3), 7.0)],
+                                     "site long, sunday date, air double")
+    targets = spark.createDataFrame([(1, D(2020, 12, 28)), (1, D(2021, 1, 4)), (1, D(2021, 1, 11)),
+                                     (2, D(2021, 1, 3)), (3, D(2021, 1, 4))], "site long, timestamp date")
+    got = sorted(rows(asof_join(targets, features, ["site"], "timestamp", "sunday"), "site", "timestamp", "sunday", "air"))
+    assert got == [(1, D(2020, 12, 28), None, None), (1, D(2021, 1, 4), D(2021, 1, 3), 5.0),
+                   (1, D(2021, 1, 11), D(2021, 1, 10), None), (2, D(2021, 1, 3), D(2021, 1, 3), 7.0),
+                   (3, D(2021, 1, 4), None, None)]
+    matched = asof_join(targets, features, ["site"], "timestamp", "sunday").where(F.col("sunday").isNotNull())
+    kept = sorted(rows(common_weeks(targets, matched, ["site"]), "site", "timestamp"))
+    assert kept == [(1, D(2021, 1, 4)), (1, D(2021, 1, 11)), (2, D(2021, 1, 3))]
