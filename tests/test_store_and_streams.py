@@ -108,3 +108,12 @@ def test_readings_stream_never_duplicates_on_restart(spark, sf_dir):
     from tidewatch.sources.landed import read_landed
     expected = readings(read_landed(spark, sf_dir, "weather_readings"), None, None, 2019, 2023).count()
     assert first == again == expected
+
+
+def test_keyed_write_in_another_format(spark):
+    path = fresh("t")
+    schema = "k long, v string, fetched long"
+    df = spark.createDataFrame([(1, "old", 1), (1, "new", 2), (2, "only", 1)], schema)
+    store.write_table(df, path, key=["k"], order_by=["fetched"], format="json")
+    got = sorted((r.k, r.v) for r in store.read_table(spark, path, format="json").collect())
+    assert got == [(1, "new"), (2, "only")]

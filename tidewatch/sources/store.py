@@ -29,10 +29,10 @@ class TableMissing(LookupError):
     """Raised by :func:`read_table` when a table has no readable version."""
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
+def list_versions(spark: SparkSession, path: str, format: str = "parquet") -> list[int]:
     """Committed versions of the table at ``path``, ascending (empty when absent)."""
     try:
-        files = spark.read.parquet(path).inputFiles()
+        files = spark.read.format(format).load(path).inputFiles()
     except AnalysisException as exc:
         if exc.getCondition() in _MISSING:
             return []
@@ -40,34 +40,39 @@ def list_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted({int(m.group(1)) for f in files if (m := _VERSION_RE.search(f))})
 
 
-def read_table(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, missing_ok: bool = False, format: str = "parquet") -> DataFrame | None:
     """The latest version of the table at ``path``.
 
     A table that does not exist (or holds no version yet) raises
     :class:`TableMissing`, or gives ``None`` with ``missing_ok``; any other
     error propagates.
     """
-    versions = list_versions(spark, path)
+    versions = list_versions(spark, path, format)
     if not versions:
         if missing_ok:
             return None
         raise TableMissing(path)
-    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION_COLUMN}={versions[-1]}")
+    return spark.read.format(format).load(f"{path.rstrip('/')}/{VERSION_COLUMN}={versions[-1]}")
 
 
-def write_table(df: DataFrame, path: str) -> int | None:
+def write_table(df: DataFrame, path: str, key: Sequence[str] | None = None, order_by: Sequence[str] = (),
+                format: str = "parquet", **options: str) -> int | None:
     """Writes ``df`` as the new version of the table at ``path``; returns the version.
 
-    An empty ``df`` writes no partition folder, so the previous version
-    stays current (and ``None`` is returned); the result is computed once,
-    by the write itself.
+    With ``key`` the table keeps one row per key, the greatest by
+    ``order_by`` (as a keyed store would after upserting every row).  Any
+    file-based Spark ``format`` works, with its writer ``options``.  An empty
+    ``df`` writes no partition folder, so the previous version stays current
+    (and ``None`` is returned); the result is computed once, by the write.
     """
     spark = df.sparkSession
-    existing = list_versions(spark, path)
+    if key:
+        df = latest_by_key(df, key, order_by)
+    existing = list_versions(spark, path, format)
     version = max(time.time_ns(), (existing[-1] + 1) if existing else 0)
     (df.withColumn(VERSION_COLUMN, F.lit(version))
-       .write.mode("append").partitionBy(VERSION_COLUMN).parquet(path))
-    return version if version in list_versions(spark, path) else None
+       .write.format(format).options(**options).mode("append").partitionBy(VERSION_COLUMN).save(path))
+    return version if version in list_versions(spark, path, format) else None
 
 
 def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
