@@ -63,3 +63,29 @@ def test_recovers_known_coefficients():
 def test_short_or_null_series_report_a_status():
     assert fit_arimax(np.arange(10.0), None, (11, 4, 7), horizon=2).status == "too few train rows"
     assert fit_arimax(np.array([1.0, np.nan] * 40), None, (1, 0, 0), horizon=2).status == "null values"
+
+
+def test_all_site_fits_reduce_to_the_closed_forms(spark, sf_dir):
+    from tidewatch.plans import forecast, reports
+    rep = reports.all_reports(spark, sf_dir)
+    frame = forecast.backtest_frame(rep)
+    walk = {(r.localityno, r.timestamp): r.prediction for r in forecast.random_walk_backtest(rep).collect()}
+    trend = {(r.localityno, r.timestamp): r.prediction for r in forecast.trend_backtest(rep).collect()}
+    for order, want in (((0, 1, 0), walk), ((0, 2, 0), trend)):
+        got = forecast.forecasts(forecast.fit_all_sites(frame, (), order)).collect()
+        assert {(r.localityno, r.timestamp) for r in got} == set(want)
+        for r in got:
+            if r.status == "ok":
+                assert abs(r.prediction - want[(r.localityno, r.timestamp)]) < 1e-6
+            else:
+                assert r.prediction is None
+
+
+def test_coefficient_terms_are_named_after_regressors_then_model_terms(spark, sf_dir):
+    from tidewatch.plans import forecast
+    import datetime as dt
+    rows = spark.createDataFrame(
+        [(1, dt.date(2021, 1, 4) + dt.timedelta(weeks=i), float(i % 5) + 0.1 * i, float(i % 3), "train")
+         for i in range(60)], "localityno long, timestamp date, target double, air double, split string")
+    coefs = forecast.coefficients(forecast.fit_all_sites(rows, ["air"], (1, 1, 1))).collect()
+    assert [r.term for r in coefs] == ["air", "ar.L1", "ma.L1", "sigma2"]
