@@ -214,7 +214,7 @@ def _fit_site(order, regressors: list[str]):
                 status = f"fit failed: {type(exc).__name__}"
         ok = status == "ok"
         n_test, n_terms = len(test), (len(result.terms) if ok else 0)
-        preds = list(result.forecast) if ok else [None] * n_test
+        preds = list(result.forecast) if ok and result.forecast is not None else [None] * n_test
         return pd.DataFrame({
             "localityno": [site] * (n_test + n_terms),
             "kind": ["forecast"] * n_test + ["term"] * n_terms,
