@@ -325,6 +325,34 @@ def weather_density_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_density(materialized(analysis_weekly_weather(spark, source_dir), "weekly_weather"))
 
 
+def station_completeness(weekly_all: DataFrame) -> DataFrame:
+    """Per series and year: Sundays on the grid, Sundays with a value, their share, and the longest
+    run of consecutive Sundays without a value (0 when none), to judge a series before using it.
+
+    ``weekly_all`` must still hold series that are null in every week.  Runs
+    are found with the row-number difference of all Sundays and of the null
+    ones, over windows of one series and year (at most 53 rows each).
+    """
+    year = F.year("timestamp").cast("int")
+    rows = weekly_all.withColumns({"year": year, "_null": F.col("value").isNull()})
+    per_year = Window.partitionBy(*SERIES_KEYS, "year").orderBy("timestamp")
+    per_kind = Window.partitionBy(*SERIES_KEYS, "year", "_null").orderBy("timestamp")
+    rows = rows.withColumn("_run", F.row_number().over(per_year) - F.row_number().over(per_kind))
+    runs = rows.where("_null").groupBy(*SERIES_KEYS, "year", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    gaps = runs.groupBy(*SERIES_KEYS, "year").agg(F.max("_len").alias("longest_gap"))
+    counts = rows.groupBy(*SERIES_KEYS, "year").agg(
+        F.count(F.lit(1)).alias("sundays"), F.count("value").alias("valued"))
+    return (counts.join(gaps, [*SERIES_KEYS, "year"], "left")
+            .select(*SERIES_KEYS, "year", "sundays", "valued",
+                    (F.col("valued") / F.col("sundays")).alias("share"),
+                    F.coalesce("longest_gap", F.lit(0)).cast("long").alias("longest_gap")))
+
+
+def station_completeness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_completeness(materialized(analysis_weekly_weather(spark, source_dir, drop_empty=False),
+                                             "weekly_weather_all"))
+
+
 SELECTED_SERIES = ("air_temperature_sn7000007", "wind_speed_sn7000007", "relative_humidity_sn7000007")
 
 
@@ -356,6 +384,7 @@ REFERENCE_SQL_QUERIES = (
     "series_sunday_grid", "parse_reference_times", "readings_quarantine", "ingest_readings",
     "mean_duplicate_readings", "weekly_mean_weather", "weekly_weather", "weekly_series_null_profile",
     "weather_timeline", "weather_value_counts", "weather_density", "weekly_weather_selected",
+    "station_completeness",
 )
 
 INGEST_STATIONS_SQL = """
@@ -455,3 +484,18 @@ SELECT g.timestamp,
        max(value) FILTER (WHERE series = 'relative_humidity_sn7000007') AS relative_humidity_sn7000007
 FROM g LEFT JOIN w ON g.timestamp = w.timestamp GROUP BY g.timestamp
 """
+
+STATION_COMPLETENESS_SQL = f"""
+WITH w AS ({sql_weekly_weather(2019, 2023).replace('QUALIFY count(value) OVER (PARTITION BY sourceId, elementId) > 0', '')}),
+r AS (SELECT sourceId, elementId, CAST(year(timestamp) AS INTEGER) AS year, timestamp, value IS NULL AS is_null,
+             row_number() OVER (PARTITION BY sourceId, elementId, year(timestamp) ORDER BY timestamp)
+             - row_number() OVER (PARTITION BY sourceId, elementId, year(timestamp), value IS NULL ORDER BY timestamp) AS run
+      FROM w),
+g AS (SELECT sourceId, elementId, year, max(len) AS longest_gap
+      FROM (SELECT sourceId, elementId, year, run, count(*) AS len FROM r WHERE is_null GROUP BY ALL) GROUP BY ALL)
+SELECT c.sourceId, c.elementId, c.year, c.sundays, c.valued, c.valued / c.sundays AS share,
+       coalesce(g.longest_gap, 0) AS longest_gap
+FROM (SELECT sourceId, elementId, year, count(*) AS sundays, count(*) FILTER (WHERE NOT is_null) AS valued
+      FROM r GROUP BY ALL) c
+LEFT JOIN g ON c.sourceId = g.sourceId AND c.elementId = g.elementId AND c.year = g.year
+"""
