@@ -6,21 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.operators.periods import year_range
 from tidewatch.session import work_root
 
 DEFAULT_YEAR = 2021
 ALL_YEARS = (2019, 2023)
 
 
-def year_range(from_year: int | None, to_year: int | None) -> tuple[int, int]:
-    """Inclusive year range; a missing or smaller ``to_year`` becomes ``from_year``."""
-    if from_year is None:
-        raise ValueError("from_year is required")
-    if to_year is None or to_year < from_year:
-        to_year = from_year
-    return int(from_year), int(to_year)
-
-
 def table_path(spark: SparkSession, name: str) -> str:
     """Default location of a stored table, under the cluster's shared folder."""
     return f"{work_root(spark)}/tidewatch/tables/{name}"

@@ -16,6 +16,7 @@ from tidewatch.functions.calendar import week_start
 from tidewatch.functions.times import parse_iso_instant
 from tidewatch.operators.clean import encode_nested, fill_zero, lowercase_columns, nan_to_null, narrow_numbers, replace_null_text
 from tidewatch.operators.latest import latest_by_key
+from tidewatch.operators.periods import filter_weeks
 from tidewatch.operators.profile import breaches, kernel_density, value_counts
 from tidewatch.operators.series import positions
 from tidewatch.plans.common import (
@@ -25,7 +26,6 @@ from tidewatch.plans.common import (
     sql_site_reports,
     sql_week_start,
     table_path,
-    year_range,
 )
 from tidewatch.plans.sites import SITE_DIRECTORY_BY_SITE_SQL, site_directory
 from tidewatch.sources import store
@@ -54,12 +54,7 @@ def report_table(responses: DataFrame, from_year: int | None = None, to_year: in
     Treatments become JSON text (a null record the text ``null``); other
     nulls become 0 or false.
     """
-    rows = report_rows(responses).where(F.col("week").between(1, 52))
-    if from_year is not None:
-        lo, hi = year_range(from_year, to_year)
-        rows = rows.where(F.col("year").between(lo, hi))
-    if sites is not None:
-        rows = rows.where(F.col("localityNo").isin(list(sites)))
+    rows = filter_weeks(report_rows(responses), from_year, to_year, sites)
     current = latest_by_key(rows, ["localityNo", "year", "week"], ["fetched_at", "response_id"])
     table = lowercase_columns(current.withColumnsRenamed(
         {"fetched_at": "source_fetched_at", "response_id": "source_response_id"}))
@@ -240,7 +235,7 @@ def narrow_site_reports_job(spark: SparkSession, source_dir: str, path: str | No
 
 def current_report_rows(responses: DataFrame) -> DataFrame:
     """The current landed report per (site, year, week), weeks 1-52, with nested treatments kept."""
-    rows = report_rows(responses).where(F.col("week").between(1, 52))
+    rows = filter_weeks(report_rows(responses))
     return latest_by_key(rows, ["localityNo", "year", "week"], ["fetched_at", "response_id"])
 
 

@@ -16,6 +16,7 @@ from tidewatch.functions.calendar import iso_week_start, week_start
 from tidewatch.functions.times import parse_iso_instant
 from tidewatch.operators.clean import fill_zero, lowercase_columns
 from tidewatch.operators.latest import latest_by_key
+from tidewatch.operators.periods import filter_weeks
 from tidewatch.operators.profile import kernel_density, value_counts
 from tidewatch.operators.series import positions
 from tidewatch.plans.common import (
@@ -26,7 +27,6 @@ from tidewatch.plans.common import (
     sql_site_weeks,
     sql_week_start,
     table_path,
-    year_range,
 )
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed, site_week_entries
@@ -67,11 +67,7 @@ def site_week_table(pages: DataFrame, from_year: int | None = None, to_year: int
     ``from_year=None`` keeps every year, ``sites=None`` every site.  The
     year/week filter is on the page envelope, so it reaches the Parquet scan.
     """
-    weeks = pages.where(F.col("week").between(1, 52))
-    if from_year is not None:
-        lo, hi = year_range(from_year, to_year)
-        weeks = weeks.where(F.col("year").between(lo, hi))
-    current = current_entries(weeks)
+    current = current_entries(filter_weeks(pages, from_year, to_year))
     if sites is not None:
         current = current.where(F.col("localityNo").isin(list(sites)))
     rows = lowercase_columns(current.select(

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.calendar import sundays_between, utc_day
 from tidewatch.functions.text import measure_label, sensor_of, series_name, station_of
-from tidewatch.functions.times import in_period, parse_iso_instant
+from tidewatch.functions.times import parse_iso_instant
 from tidewatch.operators.clean import DENIED_ELEMENT_TOKENS, element_allowed
+from tidewatch.operators.periods import filter_period
 from tidewatch.operators.profile import kernel_density, null_profile, value_counts
 from tidewatch.operators.series import positions
 from tidewatch.operators.weekly import mean_duplicates, sample_weekly, sunday_grid, weekly_mean
@@ -194,11 +195,10 @@ def readings(entries: DataFrame, stations: Sequence[str] | None = None,
     # Coarse, pushable bound on the text (offsets move an instant at most a day);
     # the exact bound is applied to the parsed instant, parsed once per entry.
     text_lo, text_hi = dt.date(lo - 1, 12, 31).isoformat(), dt.date(hi + 1, 1, 2).isoformat()
-    start = int(dt.datetime(lo, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    stop = int(dt.datetime(hi + 1, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    timed = (entries.where((F.col("referenceTime") >= text_lo) & (F.col("referenceTime") < text_hi))
-             .select("sourceId", parse_iso_instant("referenceTime").alias("referenceTime"), "observations")
-             .where(in_period("referenceTime", start, stop)))
+    timed = filter_period(
+        entries.where((F.col("referenceTime") >= text_lo) & (F.col("referenceTime") < text_hi))
+        .select("sourceId", parse_iso_instant("referenceTime").alias("referenceTime"), "observations"),
+        "referenceTime", lo, hi)
     rows = timed.select("sourceId", "referenceTime", F.inline("observations")).select(*READING_COLUMNS)
     if stations is not None:
         rows = rows.where(station_of("sourceId").isin(list(stations)))
