@@ -89,3 +89,18 @@ def test_coefficient_terms_are_named_after_regressors_then_model_terms(spark, sf
          for i in range(60)], "localityno long, timestamp date, target double, air double, split string")
     coefs = forecast.coefficients(forecast.fit_all_sites(rows, ["air"], (1, 1, 1))).collect()
     assert [r.term for r in coefs] == ["air", "ar.L1", "ma.L1", "sigma2"]
+
+
+def test_accuracy_of_the_baselines_against_a_direct_computation(spark, sf_dir):
+    from tidewatch.plans import forecast, reports
+    rep = reports.all_reports(spark, sf_dir)
+    walk = forecast.random_walk_backtest(rep)
+    acc = forecast.forecast_accuracy({"random_walk": walk}).collect()
+    rows = walk.collect()
+    for r in acc:
+        mine = [(x.actual, x.prediction) for x in rows if x.localityno == r.localityno]
+        errs = [a - p for a, p in mine if p is not None]
+        assert r.weeks == len(mine) and r.predicted == len(errs)
+        if errs:
+            assert abs(r.mae - sum(abs(e) for e in errs) / len(errs)) < 1e-12
+            assert abs(r.rmse - math.sqrt(sum(e * e for e in errs) / len(errs))) < 1e-12

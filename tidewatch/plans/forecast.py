@@ -275,6 +275,33 @@ def arima_forecast_plain_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecasts(fit_all_sites(backtest_frame(report_plans.all_reports(spark, source_dir))))
 
 
+def forecast_accuracy(predictions: dict[str, DataFrame]) -> DataFrame:
+    """Per site and model: held-out weeks, weeks predicted, mean absolute and root mean squared error.
+
+    ``predictions`` maps a model name to its backtest rows
+    (``localityno, timestamp, actual, prediction``); weeks without a
+    prediction (failed fits) count in ``weeks`` but not in the errors.
+    """
+    parts = [df.select("localityno", "timestamp", "actual", "prediction", F.lit(name).alias("model"))
+             for name, df in predictions.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    err = F.col("actual") - F.col("prediction")
+    return rows.groupBy("localityno", "model").agg(
+        F.count(F.lit(1)).alias("weeks"), F.count("prediction").alias("predicted"),
+        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def forecast_accuracy_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backtest errors of the weather-regression ARIMA, the plain ARIMA and the two closed-form baselines."""
+    reports = report_plans.all_reports(spark, source_dir)
+    with_weather = forecasts(fit_all_sites(forecast_features(*_inputs(spark, source_dir)), feature_columns()))
+    plain = forecasts(fit_all_sites(backtest_frame(reports)))
+    return forecast_accuracy({"arimax": with_weather, "arima": plain,
+                              "random_walk": random_walk_backtest(reports), "trend": trend_backtest(reports)})
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 REFERENCE_SQL_QUERIES = ("forecast_features", "regressor_null_profile", "forecast_recent_view",
