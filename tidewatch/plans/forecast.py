@@ -267,6 +267,7 @@ def arimax_forecast_job(spark: SparkSession, source_dir: str, path: str | None =
 
 
 def arimax_coefficients_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every site's fitted regression-with-ARIMA-errors terms with value and p-value."""
     return coefficients(fit_all_sites(forecast_features(*_inputs(spark, source_dir)), feature_columns()))
 
 

@@ -374,6 +374,7 @@ def widen_series(weekly: DataFrame, series: Sequence[str], start: str, end: str)
 
 def weekly_weather_selected_job(spark: SparkSession, source_dir: str,
                                 series: Sequence[str] = SELECTED_SERIES) -> DataFrame:
+    """Wide weekly weather of 2019-2023 for named series: one row per Sunday, one column per series."""
     return widen_series(analysis_weekly_weather(spark, source_dir), list(series), "2019-01-01", "2023-12-31")
 
 
