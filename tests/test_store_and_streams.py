@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidewatch.plans import reports, sites

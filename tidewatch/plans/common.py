@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators.periods import year_range
 from tidewatch.session import work_root
 
 DEFAULT_YEAR = 2021

@@ -18,7 +18,7 @@ from tidewatch.functions.calendar import sundays_between, utc_day
 from tidewatch.functions.text import measure_label, sensor_of, series_name, station_of
 from tidewatch.functions.times import parse_iso_instant
 from tidewatch.operators.clean import DENIED_ELEMENT_TOKENS, element_allowed
-from tidewatch.operators.periods import filter_period
+from tidewatch.operators.periods import filter_period, year_range
 from tidewatch.operators.profile import kernel_density, null_profile, value_counts
 from tidewatch.operators.series import positions
 from tidewatch.operators.weekly import mean_duplicates, sample_weekly, sunday_grid, weekly_mean
@@ -34,7 +34,6 @@ from tidewatch.plans.common import (
     sql_series_name,
     sql_weekly_weather,
     table_path,
-    year_range,
 )
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed
