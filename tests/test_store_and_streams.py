@@ -116,3 +116,17 @@ def test_keyed_write_in_another_format(spark):
     store.write_table(df, path, key=["k"], order_by=["fetched"], format="json")
     got = sorted((r.k, r.v) for r in store.read_table(spark, path, format="json").collect())
     assert got == [(1, "new"), (2, "only")]
+
+
+def test_partitioned_upsert_rewrites_only_touched_parts(spark):
+    path = fresh("t")
+    schema = "k long, year int, v string, fetched long"
+    store.upsert_partitioned(spark.createDataFrame([(1, 2020, "a", 1), (2, 2021, "b", 1)], schema),
+                             path, ["k"], ["fetched"], "year")
+    before = store.list_versions(spark, f"{path}/part_year=2020")
+    touched = store.upsert_partitioned(spark.createDataFrame([(2, 2021, "c", 2), (3, 2021, "d", 1)], schema),
+                                       path, ["k"], ["fetched"], "year")
+    assert touched == [2021] and store.list_versions(spark, f"{path}/part_year=2020") == before
+    got = sorted((r.k, r.v) for r in store.read_partitioned(spark, path, "year").collect())
+    assert got == [(1, "a"), (2, "c"), (3, "d")]
+    assert store.read_partitioned(spark, fresh("none"), "year", missing_ok=True) is None

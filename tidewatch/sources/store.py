@@ -98,3 +98,44 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _part_folder(path: str, column: str, value) -> str:
+    return f"{path.rstrip('/')}/part_{column}={value}"
+
+
+def upsert_partitioned(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str],
+                       column: str) -> list:
+    """Upserts ``batch`` into a table kept as one versioned table per value of ``column``.
+
+    ``column`` must be a function of the key (for example the year of a
+    week key), so each key lives in exactly one part.  Only the parts the
+    batch touches are rewritten; the distinct values touched are collected
+    to choose them (a handful of years, not rows).  Returns the values touched.
+    """
+    values = [row[0] for row in batch.select(column).distinct().collect()]
+    for value in values:
+        part = batch.where(F.col(column).eqNullSafe(F.lit(value)))
+        upsert_table(part, _part_folder(path, column, value), keys, order_by)
+    return values
+
+
+def read_partitioned(spark: SparkSession, path: str, column: str, missing_ok: bool = False) -> DataFrame | None:
+    """The latest version of every part of a table written by :func:`upsert_partitioned`."""
+    pattern = re.compile(rf"part_{re.escape(column)}=([^/]+)/{VERSION_COLUMN}=(\d+)")
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() in _MISSING:
+            files = []
+        else:
+            raise
+    latest: dict[str, int] = {}
+    for f in files:
+        if m := pattern.search(f):
+            latest[m.group(1)] = max(latest.get(m.group(1), -1), int(m.group(2)))
+    if not latest:
+        if missing_ok:
+            return None
+        raise TableMissing(path)
+    return spark.read.parquet(*[f"{path.rstrip('/')}/part_{column}={v}/{VERSION_COLUMN}={n}" for v, n in sorted(latest.items())])

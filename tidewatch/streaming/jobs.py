@@ -9,7 +9,8 @@ shared folder, and can be stopped and restarted at any point:
   file sink, whose commit log makes them exactly-once;
 * current-state outputs (site weeks, reports, weekly weather, prevalence,
   alarms) are upserted per micro-batch with ``foreachBatch`` into versioned
-  tables.  Upserts keep the newest landing per key, so replaying a batch
+  tables (report state is kept per year, so a batch rewrites only the years
+  it touches).  Upserts keep the newest landing per key, so replaying a batch
   after a failure writes the same content again; state that accumulates
   (per-week reading summaries) records the last batch applied and skips replays.
 
@@ -49,7 +50,7 @@ from tidewatch.session import work_root
 APPLIED = "applied_batch"
 # Part of every stream's folder name: bump it when the layout of stream state changes,
 # so a new release starts fresh state instead of resuming an incompatible one.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -116,11 +117,15 @@ def stream_site_reports_ingest(spark: SparkSession, source_dir: str, root: str |
     table = f"{root}/site_reports"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        report_plans.merge_site_reports(batch, table)
+        # The key holds the week, so each report belongs to one year: only the
+        # years a batch touches are rewritten.
+        store.upsert_partitioned(report_plans.report_table(batch), table, ["localityno", "timestamp"],
+                                 report_plans.PROVENANCE, "year")
 
     _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, upsert, trigger, interval)
-    return report_plans.public(_table_or_empty(spark, table, report_plans.report_table(
-        _no_rows(spark, "farm_reports"))))
+    stored = store.read_partitioned(spark, table, "year", missing_ok=True)
+    return report_plans.public(stored if stored is not None else report_plans.report_table(
+        _no_rows(spark, "farm_reports")))
 
 
 def _no_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -176,9 +181,9 @@ def stream_lice_alarm(spark: SparkSession, source_dir: str, root: str | None = N
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = report_plans.report_table(batch)
-        store.upsert_table(rows, state, ["localityno", "timestamp"], report_plans.PROVENANCE)
+        store.upsert_partitioned(rows, state, ["localityno", "timestamp"], report_plans.PROVENANCE, "year")
         touched = rows.select("localityno").distinct()
-        current = store.read_table(spark, state).join(touched, "localityno", "left_semi")
+        current = store.read_partitioned(spark, state, "year").join(touched, "localityno", "left_semi")
         alarms = report_plans.lice_alarm(current, threshold)
         old = store.read_table(spark, output, missing_ok=True)
         merged = alarms if old is None else old.join(touched, "localityno", "left_anti").unionByName(alarms)
