@@ -130,3 +130,14 @@ def test_partitioned_upsert_rewrites_only_touched_parts(spark):
     got = sorted((r.k, r.v) for r in store.read_partitioned(spark, path, "year").collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
     assert store.read_partitioned(spark, fresh("none"), "year", missing_ok=True) is None
+
+
+def test_prevalence_stream_in_batches_equals_the_batch_job(spark, sf_dir):
+    paths = split_landing(sf_dir, "farm_week_responses", 4)
+    root = fresh("stream")
+    folder = staged(paths, 2)
+    jobs.stream_pd_prevalence(spark, folder, root=root, files_per_batch=1)
+    for p in paths[2:]:
+        os.link(p, os.path.join(folder, os.path.basename(p)))
+    got = jobs.stream_pd_prevalence(spark, folder, root=root, files_per_batch=1)
+    assert_same(got, sites.pd_prevalence(sites.all_site_weeks(spark, sf_dir)).toPandas())

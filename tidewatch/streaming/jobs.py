@@ -9,8 +9,8 @@ shared folder, and can be stopped and restarted at any point:
   file sink, whose commit log makes them exactly-once;
 * current-state outputs (site weeks, reports, weekly weather, prevalence,
   alarms) are upserted per micro-batch with ``foreachBatch`` into versioned
-  tables (report state is kept per year, so a batch rewrites only the years
-  it touches).  Upserts keep the newest landing per key, so replaying a batch
+  tables (site-week and report state is kept per year, so a batch rewrites
+  only the years it touches).  Upserts keep the newest landing per key, so replaying a batch
   after a failure writes the same content again; state that accumulates
   (per-week reading summaries) records the last batch applied and skips replays.
 
@@ -33,7 +33,8 @@ from tidewatch.plans import reports as report_plans
 from tidewatch.plans import sites as site_plans
 from tidewatch.functions.text import series_name
 from tidewatch.operators.series import positions
-from tidewatch.plans.common import ALL_YEARS, sql_readings, sql_weekly_weather
+from tidewatch.operators.latest import latest_by_key
+from tidewatch.plans.common import ALL_YEARS, materialized, sql_readings, sql_weekly_weather
 from tidewatch.plans.weather import (
     READING_COLUMNS,
     READINGS_QUARANTINE_SQL,
@@ -50,7 +51,7 @@ from tidewatch.session import work_root
 APPLIED = "applied_batch"
 # Part of every stream's folder name: bump it when the layout of stream state changes,
 # so a new release starts fresh state instead of resuming an incompatible one.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -94,19 +95,32 @@ def _last_applied(spark: SparkSession, path: str) -> int:
 
 # ---------------------------------------------------------------- site weeks and reports
 
+def _current_site_weeks(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored site weeks: one row per site-week id across the yearly parts."""
+    stored = store.read_partitioned(spark, table, "year", missing_ok=True)
+    return None if stored is None else latest_by_key(stored, ["localityweekid"], site_plans.ORDER)
+
+
 def stream_site_weeks_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
                              trigger: str = "available", interval: str = "1 minute",
                              files_per_batch: int | None = None) -> DataFrame:
-    """Keeps the site-week table current as summary pages land; returns the stored table."""
+    """Keeps the site-week table current as summary pages land; returns the stored table.
+
+    The table is kept per page year, so a batch rewrites only the years it
+    touches; reading resolves each site-week id across the years, which keeps
+    the result exact even if an id were ever listed under two years.
+    """
     root = root or stream_root(spark, "site_weeks", source_dir)
     table = f"{root}/site_weeks"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_table(site_plans.site_week_table(batch), table, ["localityweekid"], site_plans.ORDER)
+        store.upsert_partitioned(site_plans.site_week_table(batch), table, ["localityweekid"],
+                                 site_plans.ORDER, "year")
 
     _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, upsert, trigger, interval)
-    return site_plans.public(_table_or_empty(spark, table, site_plans.site_week_table(
-        _no_rows(spark, "farm_week_responses"))))
+    current = _current_site_weeks(spark, table)
+    return site_plans.public(current if current is not None else site_plans.site_week_table(
+        _no_rows(spark, "farm_week_responses")))
 
 
 def stream_site_reports_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -132,18 +146,14 @@ def _no_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], LANDED[table])
 
 
-def _table_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    table = store.read_table(spark, path, missing_ok=True)
-    return empty if table is None else table
-
-
 def stream_pd_prevalence(spark: SparkSession, source_dir: str, root: str | None = None,
                          trigger: str = "available", interval: str = "1 minute",
                          files_per_batch: int | None = None) -> DataFrame:
     """Keeps weekly disease prevalence current as summary pages land.
 
-    Each batch upserts the site-week state, then recounts only the weeks the
-    batch touched from the current state, so a revised flag replaces its
+    Each batch upserts the site-week state (kept per year), then recounts
+    only the weeks it can have changed (the weeks of its rows and of the
+    rows it replaces) from the current state, so a revised flag replaces its
     old value instead of adding to it.
     """
     root = root or stream_root(spark, "pd_prevalence", source_dir)
@@ -151,9 +161,14 @@ def stream_pd_prevalence(spark: SparkSession, source_dir: str, root: str | None
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = site_plans.site_week_table(batch)
-        store.upsert_table(rows, state, ["localityweekid"], site_plans.ORDER)
-        touched = rows.select("timestamp").distinct()
-        current = store.read_table(spark, state)
+        ids = rows.select("localityweekid").distinct()
+        before = store.read_partitioned(spark, state, "year", missing_ok=True)
+        weeks = rows.select("timestamp")
+        if before is not None:
+            weeks = weeks.unionByName(before.join(ids, "localityweekid", "left_semi").select("timestamp"))
+        touched = materialized(weeks.distinct(), "touched_weeks")
+        store.upsert_partitioned(rows, state, ["localityweekid"], site_plans.ORDER, "year")
+        current = _current_site_weeks(spark, state)
         counts = (current.join(touched, "timestamp", "left_semi").groupBy("timestamp")
                   .agg(F.count_if(F.col("haspd")).alias("flagged"), F.count("localityweekid").alias("sites")))
         old = store.read_table(spark, output, missing_ok=True)
