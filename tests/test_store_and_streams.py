@@ -141,3 +141,19 @@ def test_prevalence_stream_in_batches_equals_the_batch_job(spark, sf_dir):
         os.link(p, os.path.join(folder, os.path.basename(p)))
     got = jobs.stream_pd_prevalence(spark, folder, root=root, files_per_batch=1)
     assert_same(got, sites.pd_prevalence(sites.all_site_weeks(spark, sf_dir)).toPandas())
+
+
+def test_merges_are_idempotent_and_equal_a_full_reload(spark, small_dir):
+    pages = sites._pages(spark, small_dir)
+    path = fresh("site_weeks")
+    early, late = pages.where("fetched_at < '2021-06-01'"), pages.where("fetched_at >= '2021-06-01'")
+    sites.merge_site_weeks(late, path)
+    sites.merge_site_weeks(early, path)
+    sites.merge_site_weeks(late, path)
+    assert_same(sites.read_merged_site_weeks(spark, path), sites.all_site_weeks(spark, small_dir).toPandas())
+    responses = reports._responses(spark, small_dir)
+    rpath = fresh("site_reports")
+    for part in (responses, responses.where("fetched_at >= '2021-06-01'")):
+        reports.merge_site_reports(part, rpath)
+    assert_same(reports.read_merged_reports(spark, rpath), reports.all_reports(spark, small_dir).toPandas(),
+                json_cols=("bathtreatments", "infeedtreatments", "cleanerfish", "mechanicalremoval"))

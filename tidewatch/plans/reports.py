@@ -82,9 +82,18 @@ def all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return public(report_table(_responses(spark, source_dir)))
 
 
-def merge_site_reports(batch: DataFrame, path: str) -> int | None:
-    """Upserts newly landed responses into the stored report table by (localityno, timestamp)."""
-    return store.upsert_table(report_table(batch), path, ["localityno", "timestamp"], PROVENANCE)
+def merge_site_reports(batch: DataFrame, path: str) -> list:
+    """Upserts newly landed responses into the report table at ``path`` by (localityno, timestamp).
+
+    The table is kept per year (the key's week fixes its year), so only the
+    years the batch touches are rewritten.  Returns the years touched.
+    """
+    return store.upsert_partitioned(report_table(batch), path, ["localityno", "timestamp"], PROVENANCE, "year")
+
+
+def read_merged_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The report table kept by :func:`merge_site_reports`."""
+    return public(store.read_partitioned(spark, path, "year"))
 
 
 def merge_site_reports_job(spark: SparkSession, source_dir: str, cutoff: str = "2022-01-01T00:00:00Z",
@@ -93,9 +102,9 @@ def merge_site_reports_job(spark: SparkSession, source_dir: str, cutoff: str = "
     path = path or scratch_path(spark, "site_reports")
     responses = _responses(spark, source_dir)
     cut = parse_iso_instant(F.lit(cutoff))
-    store.write_table(report_table(responses.where(F.col("fetched_at") < cut)), path)
+    merge_site_reports(responses.where(F.col("fetched_at") < cut), path)
     merge_site_reports(responses.where(F.col("fetched_at") >= cut), path)
-    return public(store.read_table(spark, path))
+    return read_merged_reports(spark, path)
 
 
 def site_register(responses: DataFrame) -> DataFrame:

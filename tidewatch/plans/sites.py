@@ -126,15 +126,21 @@ def latest_site_weeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_site_weeks(_pages(spark, source_dir))
 
 
-def merge_site_weeks(batch_pages: DataFrame, path: str) -> int | None:
-    """Upserts newly landed pages into the stored site-week table at ``path`` (all years).
-
-    A key takes the batch's version only when its page is newer than the
-    stored one; keys absent from the batch keep their row.  Replaying the
-    same batch leaves the content unchanged.
+def merge_site_weeks(batch_pages: DataFrame, path: str) -> list:
+    """Upserts newly landed pages into the site-week table at ``path`` (all years).
+
+    The table is kept per page year (see :func:`tidewatch.sources.store.upsert_partitioned`),
+    so only the years the batch touches are rewritten.  A key takes the
+    batch's version only when its page is newer than the stored one; keys
+    absent from the batch keep their row.  Replaying the same batch leaves
+    the content unchanged.  Returns the years touched.
     """
-    batch = site_week_table(batch_pages)
-    return store.upsert_table(batch, path, ["localityweekid"], ORDER)
+    return store.upsert_partitioned(site_week_table(batch_pages), path, ["localityweekid"], ORDER, "year")
+
+
+def read_merged_site_weeks(spark: SparkSession, path: str) -> DataFrame:
+    """The site-week table kept by :func:`merge_site_weeks`, one row per site-week id."""
+    return public(latest_by_key(store.read_partitioned(spark, path, "year"), ["localityweekid"], ORDER))
 
 
 def merge_site_weeks_job(spark: SparkSession, source_dir: str, cutoff: str = "2022-01-01T00:00:00Z",
@@ -143,9 +149,9 @@ def merge_site_weeks_job(spark: SparkSession, source_dir: str, cutoff: str = "20
     path = path or scratch_path(spark, "site_weeks")
     pages = _pages(spark, source_dir)
     cut = parse_iso_instant(F.lit(cutoff))
-    store.write_table(site_week_table(pages.where(F.col("fetched_at") < cut)), path)
+    merge_site_weeks(pages.where(F.col("fetched_at") < cut), path)
     merge_site_weeks(pages.where(F.col("fetched_at") >= cut), path)
-    return public(store.read_table(spark, path))
+    return read_merged_site_weeks(spark, path)
 
 
 def week_start_dates(pages: DataFrame) -> DataFrame:

@@ -114,8 +114,7 @@ def stream_site_weeks_ingest(spark: SparkSession, source_dir: str, root: str | N
     table = f"{root}/site_weeks"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_partitioned(site_plans.site_week_table(batch), table, ["localityweekid"],
-                                 site_plans.ORDER, "year")
+        site_plans.merge_site_weeks(batch, table)
 
     _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, upsert, trigger, interval)
     current = _current_site_weeks(spark, table)
@@ -133,8 +132,7 @@ def stream_site_reports_ingest(spark: SparkSession, source_dir: str, root: str |
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The key holds the week, so each report belongs to one year: only the
         # years a batch touches are rewritten.
-        store.upsert_partitioned(report_plans.report_table(batch), table, ["localityno", "timestamp"],
-                                 report_plans.PROVENANCE, "year")
+        report_plans.merge_site_reports(batch, table)
 
     _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, upsert, trigger, interval)
     stored = store.read_partitioned(spark, table, "year", missing_ok=True)
