@@ -13,7 +13,7 @@ def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        return None if math.isnan(v) else v + 0.0
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     if isinstance(v, dt.datetime):

@@ -12,8 +12,12 @@ from tidewatch.operators.clean import nan_to_null
 
 
 def value_counts(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Rows per exact value within each key, unbinned; nulls and NaN are left out."""
-    v = nan_to_null(F.col(value))
+    """Rows per exact value within each key, unbinned; nulls and NaN are left out.
+
+    Negative zero counts as zero (adding 0.0 turns -0.0 into 0.0), so the
+    value shown for that group does not depend on which row came first.
+    """
+    v = nan_to_null(F.col(value)) + F.lit(0.0)
     return (long.select(*keys, v.alias("value")).where(F.col("value").isNotNull())
             .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count")))
 

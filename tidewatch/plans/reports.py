@@ -318,8 +318,8 @@ FROM ({_LICE_LONG_SQL}) GROUP BY localityno
 """
 
 SITE_VALUE_COUNTS_SQL = f"""
-SELECT localityno, measure, value, count(*) AS count FROM ({_LONG_SQL})
-WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+SELECT localityno, measure, value + 0.0 AS value, count(*) AS count FROM ({_LONG_SQL})
+WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY localityno, measure, value + 0.0
 """
 
 SITE_DENSITY_SQL = sql_kde(_LONG_SQL, "localityno, measure")

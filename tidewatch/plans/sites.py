@@ -320,7 +320,7 @@ UNPIVOT (value FOR measure IN (haspd, hasila, isfallow, hasreportedlice, avgadul
 """
 
 EXPLORE_VALUE_COUNTS_SQL = f"""
-SELECT measure, CASE WHEN measure = 'avgadultfemalelice' THEN round_even(value, 6) ELSE value END AS value,
+SELECT measure, CASE WHEN measure = 'avgadultfemalelice' THEN round_even(value, 6) ELSE value END + 0.0 AS value,
        count(*) AS count
 FROM ({_ROLLUP_LONG_SQL}) WHERE value IS NOT NULL GROUP BY ALL
 """

@@ -467,7 +467,7 @@ FROM ({_ANALYSIS_WEEKLY_SQL})
 """
 
 WEATHER_VALUE_COUNTS_SQL = f"""
-SELECT series, round_even(value, 6) AS value, count(*) AS count
+SELECT series, round_even(value, 6) + 0.0 AS value, count(*) AS count
 FROM ({_ANALYSIS_WEEKLY_SQL}) WHERE value IS NOT NULL GROUP BY ALL
 """
 
