@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewatch.operators.align import asof_join
-from tidewatch.operators.weekly import mean_duplicates, sample_weekly
+from tidewatch.operators.weekly import mean_duplicates, sample_buckets, sample_weekly, week_buckets_from_readings
 from tidewatch.plans import reports
 
 BASE = dt.datetime(2021, 1, 1)
@@ -55,11 +55,14 @@ def test_weekly_sample_matches_the_definition_under_any_partitioning(spark, rows
     df = df.repartition(parts)
     weekly = sample_weekly(mean_duplicates(df, ["sourceId", "elementId"]), ["sourceId", "elementId"],
                            "2021-01-01", "2021-02-14")
-    got = {(r.sourceId, r.timestamp): r.value for r in weekly.collect()}
+    from_raw = sample_buckets(week_buckets_from_readings(df, ["sourceId", "elementId"]), ["sourceId", "elementId"],
+                              "2021-01-01", "2021-02-14")
     want = direct_weekly(rows, dt.date(2021, 1, 1), dt.date(2021, 2, 14))
-    assert got.keys() == want.keys()
-    for key, value in want.items():
-        assert (got[key] is None and value is None) or abs(got[key] - value) < 1e-9
+    for result in (weekly, from_raw):
+        got = {(r.sourceId, r.timestamp): r.value for r in result.collect()}
+        assert got.keys() == want.keys()
+        for key, value in want.items():
+            assert (got[key] is None and value is None) or abs(got[key] - value) < 1e-9
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

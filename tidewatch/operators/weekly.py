@@ -65,6 +65,32 @@ def week_buckets(deduped: DataFrame, keys: Sequence[str], time_col: str = "refer
     )
 
 
+def week_buckets_from_readings(readings: DataFrame, keys: Sequence[str], time_col: str = "referenceTime",
+                               value: str = "value") -> DataFrame:
+    """Per series and week bucket, straight from raw readings (duplicates allowed): the mean of
+    the non-null readings at the bucket's last time, and at its first time holding a non-null value.
+
+    Gives the same buckets as :func:`mean_duplicates` followed by
+    :func:`week_buckets`, without shuffling every reading: the rows at the
+    last (and first non-null) time are picked with ``rank() == 1`` windows,
+    which Spark evaluates with a map-side group limit, so each task ships only
+    the rows at its own latest (or earliest non-null) time of each series
+    and week.  All duplicates at that time survive the limit (ties share a
+    rank), so they are still averaged together.
+    """
+    keys = list(keys)
+    rows = readings.withColumn("week", sunday_sample_week(F.col(time_col)))
+    bucket = Window.partitionBy(*keys, "week")
+    last = (rows.withColumn("_rank", F.rank().over(bucket.orderBy(F.col(time_col).desc())))
+            .where(F.col("_rank") == 1)
+            .groupBy(*keys, "week").agg(F.avg(value).alias("last_value")))
+    first = (rows.where(F.col(value).isNotNull())
+             .withColumn("_rank", F.rank().over(bucket.orderBy(F.col(time_col).asc())))
+             .where(F.col("_rank") == 1)
+             .groupBy(*keys, "week").agg(F.avg(value).alias("first_value")))
+    return last.join(first, [*keys, "week"], "left")
+
+
 def sample_buckets(buckets: DataFrame, keys: Sequence[str], start, end, value: str = "value",
                    drop_empty: bool = True) -> DataFrame:
     """Sunday samples from week buckets (``keys, week, last_value, first_value``); see :func:`sample_weekly`."""

@@ -21,7 +21,13 @@ from tidewatch.operators.clean import DENIED_ELEMENT_TOKENS, element_allowed
 from tidewatch.operators.periods import filter_period, year_range
 from tidewatch.operators.profile import kernel_density, null_profile, value_counts
 from tidewatch.operators.series import positions
-from tidewatch.operators.weekly import mean_duplicates, sample_weekly, sunday_grid, weekly_mean
+from tidewatch.operators.weekly import (
+    mean_duplicates,
+    sample_buckets,
+    sunday_grid,
+    week_buckets_from_readings,
+    weekly_mean,
+)
 from tidewatch.plans.common import (
     ALL_YEARS,
     DEFAULT_YEAR,
@@ -247,11 +253,13 @@ def weekly_weather(entries: DataFrame, stations: Sequence[str] | None = None,
     Duplicate times are averaged, a null takes the next later non-null
     value, and each Sunday takes the latest such reading at or before it.
     Series null in every week are dropped (unless ``drop_empty=False``).
+    Only the readings at each week's last and first non-null time leave
+    their map tasks (see :func:`week_buckets_from_readings`).
     """
     lo, hi = year_range(from_year, to_year)
-    deduped = mean_duplicates(readings(entries, stations, elements, lo, hi), SERIES_KEYS)
-    weekly = sample_weekly(deduped, SERIES_KEYS, dt.date(lo, 1, 1).isoformat(), dt.date(hi, 12, 31).isoformat(),
-                           drop_empty=drop_empty)
+    buckets = week_buckets_from_readings(readings(entries, stations, elements, lo, hi), SERIES_KEYS)
+    weekly = sample_buckets(buckets, SERIES_KEYS, dt.date(lo, 1, 1).isoformat(), dt.date(hi, 12, 31).isoformat(),
+                            drop_empty=drop_empty)
     return weekly.withColumn("series", series_name("elementId", "sourceId")).select(*WEEKLY_COLUMNS)
 
 
