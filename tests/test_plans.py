@@ -37,3 +37,15 @@ def test_no_cross_products(spark, small_dir):
     for df in (geo.nearest_stations_job(spark, small_dir), geo.site_weather_panel_job(spark, small_dir)):
         plan = plan_of(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_latest_versions_aggregate_before_the_shuffle(spark, small_dir):
+    plan = plan_of(sites.site_week_table(sites._pages(spark, small_dir)))
+    assert "partial_max" in plan
+
+
+def test_fits_run_on_an_explicit_repartition_by_site(spark, small_dir):
+    from tidewatch.plans import forecast, reports
+    fits = forecast.fit_all_sites(forecast.backtest_frame(reports.all_reports(spark, small_dir)), (), (0, 1, 0))
+    plan = plan_of(fits)
+    assert "REPARTITION_BY_NUM" in plan and "FlatMapGroupsInPandas" in plan
