@@ -104,20 +104,39 @@ def _part_folder(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/part_{column}={value}"
 
 
+def rewrite_parts(batch: DataFrame, path: str, column: str, merge) -> list:
+    """Rewrites only the parts (values of ``column``) that ``batch`` touches.
+
+    For each touched value, ``merge(current, rows)`` gets the part's current
+    content (``None`` when new) and the batch rows of that part, and returns
+    the new content, or ``None`` to leave the part as it is.  The distinct
+    values touched are collected to choose the parts (a handful of years, not
+    rows).  Returns the values touched.
+    """
+    spark = batch.sparkSession
+    values = [row[0] for row in batch.select(column).distinct().collect()]
+    for value in values:
+        folder = _part_folder(path, column, value)
+        merged = merge(read_table(spark, folder, missing_ok=True), batch.where(F.col(column).eqNullSafe(F.lit(value))))
+        if merged is not None:
+            write_table(merged, folder)
+    return values
+
+
 def upsert_partitioned(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str],
                        column: str) -> list:
     """Upserts ``batch`` into a table kept as one versioned table per value of ``column``.
 
-    ``column`` must be a function of the key (for example the year of a
-    week key), so each key lives in exactly one part.  Only the parts the
-    batch touches are rewritten; the distinct values touched are collected
-    to choose them (a handful of years, not rows).  Returns the values touched.
+    ``column`` should be a function of the key (for example the year of a
+    week key), so each key lives in one part; only the parts the batch
+    touches are rewritten.  Per key the row greatest by ``order_by`` wins.
+    Returns the values touched.
     """
-    values = [row[0] for row in batch.select(column).distinct().collect()]
-    for value in values:
-        part = batch.where(F.col(column).eqNullSafe(F.lit(value)))
-        upsert_table(part, _part_folder(path, column, value), keys, order_by)
-    return values
+    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        both = rows if current is None else current.select(*rows.columns).unionByName(rows)
+        return latest_by_key(both, keys, order_by)
+
+    return rewrite_parts(batch, path, column, merge)
 
 
 def read_partitioned(spark: SparkSession, path: str, column: str, missing_ok: bool = False) -> DataFrame | None:

@@ -51,7 +51,7 @@ from tidewatch.session import work_root
 APPLIED = "applied_batch"
 # Part of every stream's folder name: bump it when the layout of stream state changes,
 # so a new release starts fresh state instead of resuming an incompatible one.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -295,24 +295,29 @@ def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None
 
     State is one summary row per series and week bucket (see
     :func:`bucket_partials`), so its size follows series x weeks, not the
-    number of readings.  Each batch folds its summaries into the state
-    (skipped when the batch was already applied), then re-samples only the
-    series the batch touched.
+    number of readings, and it is kept per year: each batch folds its
+    summaries into the years it touches (a year that already holds the batch
+    is skipped on replay), then re-samples only the series the batch touched.
     """
     root = root or stream_root(spark, "weekly_weather", source_dir)
     state_path, weekly_path = f"{root}/week_buckets", f"{root}/weekly"
     lo, hi = ALL_YEARS
     start, end = dt.date(lo, 1, 1).isoformat(), dt.date(hi, 12, 31).isoformat()
 
+    def merge_part(current: DataFrame | None, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        if current is not None and current.agg(F.max(APPLIED)).first()[0] >= batch_id:
+            return None  # this part already holds the batch (a replay after a failure)
+        rows = rows.drop("year")
+        merged = rows if current is None else merge_bucket_state(current.drop(APPLIED, "year"), rows)
+        return merged.withColumns({"year": F.year("week").cast("int"), APPLIED: F.lit(batch_id)})
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        partials = bucket_partials(_analysis_readings(batch))
+        partials = materialized(bucket_partials(_analysis_readings(batch))
+                                .withColumn("year", F.year("week").cast("int")), "week_partials")
         touched = partials.select(*SERIES_KEYS).distinct()
-        if _last_applied(spark, state_path) < batch_id:
-            old = store.read_table(spark, state_path, missing_ok=True)
-            merged = partials if old is None else merge_bucket_state(old.drop(APPLIED), partials)
-            store.write_table(merged.withColumn(APPLIED, F.lit(batch_id)), state_path)
+        store.rewrite_parts(partials, state_path, "year", lambda cur, rows: merge_part(cur, rows, batch_id))
         if _last_applied(spark, weekly_path) < batch_id:
-            state = store.read_table(spark, state_path).join(touched, SERIES_KEYS, "left_semi")
+            state = store.read_partitioned(spark, state_path, "year").join(touched, SERIES_KEYS, "left_semi")
             buckets = state.select(
                 *SERIES_KEYS, "week",
                 F.when(F.col("c_last") > 0, F.col("s_last") / F.col("c_last")).alias("last_value"),
