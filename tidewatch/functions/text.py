@@ -21,7 +21,7 @@ def station_of(source_id) -> Column:
 
 def sensor_of(source_id) -> Column:
     """Sensor number of a source: the integer after the first colon (null if absent)."""
-    return F.split(_col(source_id), ":", 2).getItem(1).try_cast("int")
+    return F.get(F.split(_col(source_id), ":", 2), F.lit(1)).try_cast("int")
 
 
 def series_name(element_id, source_id) -> Column:

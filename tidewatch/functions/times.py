@@ -23,9 +23,10 @@ def parse_iso_instant(text) -> Column:
 
 
 def has_zone(text) -> Column:
-    """True when an ISO-8601 time ends in ``Z`` or a ``+hh:mm`` / ``-hh:mm`` offset (no regex)."""
+    """True when an ISO-8601 time ends in ``Z`` or has an offset (``+hh:mm``, ``+hhmm`` or ``+hh``) after its date."""
     text = F.col(text) if isinstance(text, str) else text
-    return text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    clock = F.substring(text, 11, 100)
+    return text.endswith("Z") | clock.contains("+") | clock.contains("-")
 
 
 def in_period(instant, start_micros: int, stop_micros: int) -> Column:
