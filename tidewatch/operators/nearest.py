@@ -1,17 +1,15 @@
 """Exact k-nearest stations per site without a cross join.
 
-Stations are bucketed into a latitude/longitude grid of ``cell_deg`` cells.
-Each round joins every still-unresolved site to the stations in the box of
-cells within ``m`` rings of its own cell, ranks them by haversine distance
-(ties by station id), and resolves the site when its k-th candidate is
-strictly closer than any station outside the box can be.  That bound is the
-smaller of the distance to the box's latitude edges (a great-circle distance
-is at least the latitude difference) and the distance to its longitude edges
-(``asin(cos(lat) * sin(dlon))``, the distance to a meridian plane).  Rings
-grow geometrically; the last round covers the whole globe, so every site is
-resolved exactly however sparse its neighbourhood.  The join is an equi-join
-on cell ids, so work per site is proportional to the stations near it, not
-to the size of the station table.
+Each round deals sites and stations into latitude/longitude cells, larger from
+round to round, joins every still-unresolved site to the stations in its own
+cell and the eight around it, and ranks them by haversine distance (ties by
+station id).  A site is resolved when its k-th candidate is strictly closer
+than any station outside those cells can be.  That bound is the smaller of the
+distance to the box's latitude edges (a great-circle distance is at least the
+latitude difference) and the distance to its longitude edges
+(``asin(cos(lat) * sin(dlon))``, the distance to a meridian plane).  What is
+left after the largest cells, sites with fewer than k stations around them, is
+compared with every station: either few sites or few stations remain then.
 
 Each round's results and the sites still pending are written to ``work``
 (a folder on shared storage), so a round never recomputes earlier ones and
@@ -20,7 +18,6 @@ the search stops as soon as no site is pending.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,7 +26,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tidewatch.sources.store import materialize
 
-DEFAULT_RINGS = (2, 8, 32)
+#: Cell sizes in degrees, one round each; they divide the globe evenly.
+DEFAULT_CELLS = (2.0, 10.0, 36.0)
 
 
 def _cells(df: DataFrame, lat: str, lon: str, cell: float, ny: int, nx: int) -> DataFrame:
@@ -42,7 +40,7 @@ def _cells(df: DataFrame, lat: str, lon: str, cell: float, ny: int, nx: int) ->
 
 
 def nearest_stations(sites: DataFrame, stations: DataFrame, work: str, k: int = 5, site_key: str = "localityno",
-                     cell_deg: float = 1.0, rings: Sequence[int] = DEFAULT_RINGS) -> DataFrame:
+                     cells: Sequence[float] = DEFAULT_CELLS) -> DataFrame:
     """The ``k`` stations nearest each site: ``(site_key, rank, station_id, distance_km)``.
 
     ``sites`` has ``site_key, lat, lon``; ``stations`` has ``station_id, lat,
@@ -52,63 +50,39 @@ def nearest_stations(sites: DataFrame, stations: DataFrame, work: str, k: int =
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ny, nx = math.ceil(180.0 / cell_deg), math.ceil(360.0 / cell_deg)
-    site_cells = _cells(
-        sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(site_key, "lat", "lon"),
-        "lat", "lon", cell_deg, ny, nx)
-    station_cells = _cells(
-        stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .select("station_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")),
-        "s_lat", "s_lon", cell_deg, ny, nx).select(
-            "station_id", "s_lat", "s_lon", F.col("_cy").alias("ty"), F.col("_cx").alias("tx"))
-
-    whole_globe = max(ny, nx)
-    schedule = [m for m in rings if m < whole_globe] + [whole_globe]
-    pending = materialize(site_cells, f"{work}/pending-0")
-    resolved_parts = []
+    pending = materialize(
+        sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(site_key, "lat", "lon"), f"{work}/pending")
+    stations = (stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                .select("station_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")))
     by_site = Window.partitionBy(site_key)
     ranking = by_site.orderBy("distance_km", "station_id")
-    inf = F.lit(float("inf"))
-    for m in schedule:
-        full_lon = 2 * m + 1 >= nx
-        ty = F.explode(F.sequence(F.greatest(F.col("_cy") - m, F.lit(0)), F.least(F.col("_cy") + m, F.lit(ny - 1))))
-        tx = (F.explode(F.sequence(F.lit(0), F.lit(nx - 1))) if full_lon
-              else F.explode(F.transform(F.sequence(F.col("_cx") - m, F.col("_cx") + m),
-                                         lambda x: F.pmod(x, F.lit(nx)))))
-        boxes = pending.withColumn("ty", ty).withColumn("tx", tx)
-        cand = boxes.join(station_cells, ["ty", "tx"]).select(
-            site_key, "lat", "lon", "_lon_n", "_cy", "_cx", "station_id",
-            haversine_km("lat", "lon", "s_lat", "s_lon").alias("distance_km"))
-        ranked = cand.withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= k)
+    distance = haversine_km("lat", "lon", "s_lat", "s_lon").alias("distance_km")
+    result = None
+    for i, cell in enumerate(cells):
+        ny, nx = round(180.0 / cell), round(360.0 / cell)
+        boxes = _cells(pending, "lat", "lon", cell, ny, nx).withColumn(
+            "ty", F.explode(F.sequence(F.greatest(F.col("_cy") - 1, F.lit(0)), F.least(F.col("_cy") + 1, F.lit(ny - 1))))).withColumn(
+            "tx", F.explode(F.transform(F.sequence(F.col("_cx") - 1, F.col("_cx") + 1), lambda x: F.pmod(x, F.lit(nx)))))
+        dealt = _cells(stations, "s_lat", "s_lon", cell, ny, nx).select(
+            "station_id", "s_lat", "s_lon", F.col("_cy").alias("ty"), F.col("_cx").alias("tx"))
+        candidates = boxes.join(dealt, ["ty", "tx"]).select(site_key, "lat", "_lon_n", "_cy", "_cx", "station_id", distance)
+        ranked = candidates.withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= k)
         # Lower bound on the distance of any station outside the searched box.
-        lat_lo = (F.col("_cy") - m) * F.lit(cell_deg) - F.lit(90.0)
-        lat_hi = (F.col("_cy") + m + 1) * F.lit(cell_deg) - F.lit(90.0)
-        south = F.when(F.col("_cy") - m > 0, F.col("lat") - lat_lo).otherwise(inf)
-        north = F.when(F.col("_cy") + m < ny - 1, lat_hi - F.col("lat")).otherwise(inf)
-        g_lat = F.radians(F.least(south, north)) * F.lit(EARTH_RADIUS_KM)
-        if full_lon:
-            g_lon = inf
-        else:
-            lon_lo = (F.col("_cx") - m) * F.lit(cell_deg) - F.lit(180.0)
-            lon_hi = (F.col("_cx") + m + 1) * F.lit(cell_deg) - F.lit(180.0)
-            dlon = F.least(F.col("_lon_n") - lon_lo, lon_hi - F.col("_lon_n"), F.lit(90.0))
-            g_lon = F.asin(F.cos(F.radians("lat")) * F.sin(F.radians(dlon))) * F.lit(EARTH_RADIUS_KM)
-        bound = F.least(g_lat, g_lon)
-        found = F.count(F.lit(1)).over(by_site)
-        kth = F.max("distance_km").over(by_site)
-        final = m == whole_globe
-        checked = ranked if final else (
-            ranked.withColumns({"_found": found, "_kth": kth, "_bound": bound})
-            .where((F.col("_found") >= k) & (F.col("_kth") < F.col("_bound"))))
-        done = materialize(checked.select(site_key, "rank", "station_id", "distance_km"), f"{work}/done-{m}")
-        resolved_parts.append(done)
-        if final:
-            break
-        pending = materialize(pending.join(done.select(site_key).distinct(), site_key, "left_anti"),
-                              f"{work}/pending-{m}")
+        south = F.when(F.col("_cy") > 1, F.col("lat") + 90.0 - (F.col("_cy") - 1) * cell).otherwise(F.lit(float("inf")))
+        north = F.when(F.col("_cy") < ny - 2, (F.col("_cy") + 2) * cell - 90.0 - F.col("lat")).otherwise(F.lit(float("inf")))
+        west = F.col("_lon_n") + 180.0 - (F.col("_cx") - 1) * cell
+        east = (F.col("_cx") + 2) * cell - 180.0 - F.col("_lon_n")
+        aside = F.asin(F.cos(F.radians("lat")) * F.sin(F.radians(F.least(west, east, F.lit(90.0)))))
+        bound = F.least(F.radians(F.least(south, north)), aside) * F.lit(EARTH_RADIUS_KM)
+        checked = ranked.withColumns({
+            "_found": F.count(F.lit(1)).over(by_site), "_kth": F.max("distance_km").over(by_site), "_bound": bound,
+        }).where((F.col("_found") >= k) & (F.col("_kth") < F.col("_bound")))
+        done = materialize(checked.select(site_key, "rank", "station_id", "distance_km"), f"{work}/done-{i}")
+        result = done if result is None else result.unionByName(done)
+        pending = materialize(pending.join(done.select(site_key).distinct(), site_key, "left_anti"), f"{work}/pending-{i}")
         if pending.isEmpty():
-            break
-    result = resolved_parts[0]
-    for part in resolved_parts[1:]:
-        result = result.unionByName(part)
-    return result
+            return result
+    rest = pending.crossJoin(stations).select(site_key, "station_id", distance)
+    rest = rest.withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= k)
+    rest = materialize(rest.select(site_key, "rank", "station_id", "distance_km"), f"{work}/done-rest")
+    return rest if result is None else result.unionByName(rest)
