@@ -235,29 +235,37 @@ def fit_arimax(y: np.ndarray, x: np.ndarray | None, order=(11, 4, 7), x_future:
         if not np.isfinite(f0):
             return ArimaFit("fit failed")
 
-    def gradient(th: np.ndarray, fth: float) -> np.ndarray:
+    def gradient(th: np.ndarray) -> np.ndarray:
         h = 1e-5 * np.maximum(1.0, np.abs(th))
-        vals = objective(th[None, :] + np.diag(h))
-        g = (vals - fth) / h
+        vals = objective(np.vstack([th[None, :] + np.diag(h), th[None, :] - np.diag(h)]))
+        g = (vals[:len(h)] - vals[len(h):]) / (2 * h)
         return np.where(np.isfinite(g), g, 0.0)
 
     if n_arma:
-        steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
+        coarse, fine = 0.5 ** np.arange(8.0), 0.5 ** np.arange(8.0, 40.0, 2.0)
+        reset = True
         hess_inv = np.eye(n_arma)
-        g = gradient(arma, f0)
+        g = gradient(arma)
         for _ in range(maxiter):
             direction = -hess_inv @ g
             if g @ direction >= 0:
                 hess_inv = np.eye(n_arma)
                 direction = -g
-            cands = arma[None, :] + steps[:, None] * direction[None, :]
-            vals = objective(cands)
-            armijo = vals <= f0 + 1e-4 * steps * (g @ direction)
-            if not np.any(armijo):
-                break
+            for steps in (coarse, fine):
+                cands = arma[None, :] + steps[:, None] * direction[None, :]
+                vals = objective(cands)
+                armijo = vals <= f0 + 1e-4 * steps * (g @ direction)
+                if np.any(armijo):
+                    break
+            else:
+                if reset:
+                    break
+                hess_inv, reset = np.eye(n_arma), True  # the curvature so far misleads: start over from here
+                continue
+            reset = False
             j = int(np.argmin(np.where(armijo, vals, np.inf)))
             new_arma, new_f = cands[j], vals[j]
-            new_g = gradient(new_arma, new_f)
+            new_g = gradient(new_arma)
             s_vec, y_vec = new_arma - arma, new_g - g
             arma, f_old, f0, g = new_arma, f0, new_f, new_g
             sy = s_vec @ y_vec
