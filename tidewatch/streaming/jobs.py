@@ -16,7 +16,8 @@ shared folder, and can be stopped and restarted at any point:
 
 With ``trigger="available"`` a job processes everything landed so far and
 stops (the mode used for scheduled runs and tests); ``trigger="continuous"``
-with a processing interval keeps running.
+with a processing interval keeps running: the job then returns the query handle
+(a list of two for the quarantine) and its tables are read separately.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from tidewatch.plans.weather import (
     WEEKLY_COLUMNS,
     quarantine_reasons,
     readings,
+    weekly_weather,
 )
 from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed
@@ -49,6 +51,8 @@ from tidewatch.sources.schemas import ENTRY_VALUES, LANDED
 from tidewatch.session import work_root
 
 APPLIED = "applied_batch"
+# Files are read however old they are when they land; by default a stream skips those a week older than the newest.
+MAX_FILE_AGE = "36500d"
 # Part of every stream's folder name: bump it when the layout of stream state changes,
 # so a new release starts fresh state instead of resuming an incompatible one.
 STATE_LAYOUT = "5"
@@ -67,6 +71,7 @@ def landed_stream(spark: SparkSession, source_dir: str, table: str, files_per_ba
     ``schema`` may name a subset of the declared fields, so only those are read.
     """
     reader = spark.readStream.schema(schema or LANDED[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
@@ -116,7 +121,9 @@ def stream_site_weeks_ingest(spark: SparkSession, source_dir: str, root: str | N
     def upsert(batch: DataFrame, batch_id: int) -> None:
         site_plans.merge_site_weeks(batch, table)
 
-    _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, upsert, trigger, interval)
+    running = _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, upsert, trigger, interval)
+    if running is not None:
+        return running
     current = _current_site_weeks(spark, table)
     return site_plans.public(current if current is not None else site_plans.site_week_table(
         _no_rows(spark, "farm_week_responses")))
@@ -134,7 +141,9 @@ def stream_site_reports_ingest(spark: SparkSession, source_dir: str, root: str |
         # years a batch touches are rewritten.
         report_plans.merge_site_reports(batch, table)
 
-    _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, upsert, trigger, interval)
+    running = _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, upsert, trigger, interval)
+    if running is not None:
+        return running
     stored = store.read_partitioned(spark, table, "year", missing_ok=True)
     return report_plans.public(stored if stored is not None else report_plans.report_table(
         _no_rows(spark, "farm_reports")))
@@ -167,14 +176,20 @@ def stream_pd_prevalence(spark: SparkSession, source_dir: str, root: str | None
         touched = materialized(weeks.distinct(), "touched_weeks")
         store.upsert_partitioned(rows, state, ["localityweekid"], site_plans.ORDER, "year")
         current = _current_site_weeks(spark, state)
+        if current is None:
+            return  # no batch so far had a usable row
         counts = (current.join(touched, "timestamp", "left_semi").groupBy("timestamp")
                   .agg(F.count_if(F.col("haspd")).alias("flagged"), F.count("localityweekid").alias("sites")))
         old = store.read_table(spark, output, missing_ok=True)
         merged = counts if old is None else old.join(touched, "timestamp", "left_anti").unionByName(counts)
         store.write_table(merged, output)
 
-    _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, update, trigger, interval)
-    counts = store.read_table(spark, output)
+    running = _foreach(landed_stream(spark, source_dir, "farm_week_responses", files_per_batch), root, update, trigger, interval)
+    if running is not None:
+        return running
+    counts = store.read_table(spark, output, missing_ok=True)
+    if counts is None:
+        counts = spark.createDataFrame([], "timestamp date, flagged long, sites long")
     counts = counts.withColumn("share", F.try_divide(F.col("flagged").cast("double"), F.col("sites")))
     return positions(counts, [], "timestamp").select("timestamp", "position", "flagged", "sites", "share")
 
@@ -196,14 +211,20 @@ def stream_lice_alarm(spark: SparkSession, source_dir: str, root: str | None = N
         rows = report_plans.report_table(batch)
         store.upsert_partitioned(rows, state, ["localityno", "timestamp"], report_plans.PROVENANCE, "year")
         touched = rows.select("localityno").distinct()
-        current = store.read_partitioned(spark, state, "year").join(touched, "localityno", "left_semi")
+        current = store.read_partitioned(spark, state, "year", missing_ok=True)
+        if current is None:
+            return  # no batch so far had a usable row
+        current = current.join(touched, "localityno", "left_semi")
         alarms = report_plans.lice_alarm(current, threshold)
         old = store.read_table(spark, output, missing_ok=True)
         merged = alarms if old is None else old.join(touched, "localityno", "left_anti").unionByName(alarms)
         store.write_table(merged, output)
 
-    _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, update, trigger, interval)
-    return store.read_table(spark, output)
+    running = _foreach(landed_stream(spark, source_dir, "farm_reports", files_per_batch), root, update, trigger, interval)
+    if running is not None:
+        return running
+    alarms = store.read_table(spark, output, missing_ok=True)
+    return report_plans.lice_alarm(report_plans.report_table(_no_rows(spark, "farm_reports")), threshold) if alarms is None else alarms
 
 
 # ---------------------------------------------------------------- weather
@@ -221,7 +242,9 @@ def stream_readings_ingest(spark: SparkSession, source_dir: str, root: str | Non
     flat = _analysis_readings(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES))
     writer = (flat.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append"))
-    _run(writer, trigger, interval)
+    running = _run(writer, trigger, interval)
+    if running is not None:
+        return running
     return spark.read.schema(flat.schema).parquet(path).select(*READING_COLUMNS)
 
 
@@ -244,6 +267,8 @@ def stream_readings_quarantine(spark: SparkSession, source_dir: str, root: str |
         writer = (df.writeStream.format("parquet").option("path", f"{root}/{name}")
                   .option("checkpointLocation", f"{root}/checkpoint-{name}").outputMode("append"))
         queries.append(_run(writer, trigger, interval))
+    if trigger != "available":
+        return queries
     return spark.read.schema(bad.schema).parquet(f"{root}/quarantine")
 
 
@@ -317,7 +342,10 @@ def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None
         touched = partials.select(*SERIES_KEYS).distinct()
         store.rewrite_parts(partials, state_path, "year", lambda cur, rows: merge_part(cur, rows, batch_id))
         if _last_applied(spark, weekly_path) < batch_id:
-            state = store.read_partitioned(spark, state_path, "year").join(touched, SERIES_KEYS, "left_semi")
+            state = store.read_partitioned(spark, state_path, "year", missing_ok=True)
+            if state is None:
+                return  # no batch so far had a usable reading
+            state = state.join(touched, SERIES_KEYS, "left_semi")
             buckets = state.select(
                 *SERIES_KEYS, "week",
                 F.when(F.col("c_last") > 0, F.col("s_last") / F.col("c_last")).alias("last_value"),
@@ -329,9 +357,12 @@ def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None
             merged = fresh if kept is None else kept.unionByName(fresh)
             store.write_table(merged.withColumn(APPLIED, F.lit(batch_id)), weekly_path)
 
-    _foreach(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES),
+    running = _foreach(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES),
              root, update, trigger, interval)
-    return store.read_table(spark, weekly_path).select(*WEEKLY_COLUMNS)
+    if running is not None:
+        return running
+    weekly = store.read_table(spark, weekly_path, missing_ok=True)
+    return (weekly_weather(_no_rows(spark, "weather_readings")) if weekly is None else weekly).select(*WEEKLY_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
