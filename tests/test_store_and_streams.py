@@ -24,8 +24,8 @@ def test_missing_table_and_empty_write(spark):
     with pytest.raises(store.TableMissing):
         store.read_table(spark, path)
     df = spark.createDataFrame([(1, "a")], "k long, v string")
-    assert store.write_table(df, path) is not None
-    assert store.write_table(df.limit(0), path) is None
+    assert store.write_table(df, path).count() == 1
+    assert store.write_table(df.limit(0), path, keep_if_empty=True).count() == 1
     assert [tuple(r) for r in store.read_table(spark, path).collect()] == [(1, "a")]
 
 

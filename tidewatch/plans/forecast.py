@@ -108,8 +108,7 @@ def _inputs(spark: SparkSession, source_dir: str):
 def forecast_features_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Writes the feature table for the per-site fits and returns it."""
     path = path or table_path(spark, "forecast_features")
-    store.write_table(forecast_features(*_inputs(spark, source_dir)), path)
-    return store.read_table(spark, path)
+    return store.write_table(forecast_features(*_inputs(spark, source_dir)), path)
 
 
 def regressor_null_profile(nearest: DataFrame, weekly: DataFrame, regressors: dict[str, str] = REGRESSORS,
@@ -260,8 +259,7 @@ def arimax_forecast_job(spark: SparkSession, source_dir: str, path: str | None =
     """Backtests every site with weather regressors; writes the forecasts and returns them."""
     path = path or table_path(spark, "arimax_forecast")
     fits = fit_all_sites(forecast_features(*_inputs(spark, source_dir)), feature_columns())
-    store.write_table(forecasts(fits), path)
-    return store.read_table(spark, path)
+    return store.write_table(forecasts(fits), path)
 
 
 def arimax_coefficients_job(spark: SparkSession, source_dir: str) -> DataFrame:

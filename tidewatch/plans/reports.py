@@ -72,9 +72,7 @@ def ingest_site_reports_job(spark: SparkSession, source_dir: str, from_year: int
     """Lands detail reports as the report table (replacing it; kept when empty) and returns it."""
     path = path or table_path(spark, "site_reports")
     table = report_table(_responses(spark, source_dir), from_year, to_year, sites)
-    store.write_table(table, path)
-    stored = store.read_table(spark, path, missing_ok=True)
-    return public(table.limit(0) if stored is None else stored, REPORT_COLUMNS)
+    return public(store.write_table(table, path, keep_if_empty=True), REPORT_COLUMNS)
 
 
 def all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,8 +236,7 @@ def narrow_site_reports(reports: DataFrame) -> DataFrame:
 def narrow_site_reports_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Writes the narrowed report table and returns it."""
     path = path or table_path(spark, "site_reports_narrow")
-    store.write_table(narrow_site_reports(all_reports(spark, source_dir)), path)
-    return store.read_table(spark, path)
+    return store.write_table(narrow_site_reports(all_reports(spark, source_dir)), path)
 
 
 def current_report_rows(responses: DataFrame) -> DataFrame:

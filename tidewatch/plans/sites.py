@@ -86,14 +86,10 @@ def ingest_site_weeks_job(spark: SparkSession, source_dir: str, from_year: int =
                           to_year: int | None = DEFAULT_YEAR, path: str | None = None) -> DataFrame:
     """Lands the summary pages as the site-week table (replacing it) and returns the stored table.
 
-    An empty result writes nothing, so the previous table stays in place.
+    An empty result leaves the previous table in place.
     """
     path = path or table_path(spark, "site_weeks")
-    store.write_table(site_week_table(_pages(spark, source_dir), from_year, to_year), path)
-    table = store.read_table(spark, path, missing_ok=True)
-    if table is None:
-        return public(site_week_table(_pages(spark, source_dir), from_year, to_year))
-    return public(table)
+    return public(store.write_table(site_week_table(_pages(spark, source_dir), from_year, to_year), path, keep_if_empty=True))
 
 
 def latest_site_weeks(pages: DataFrame) -> DataFrame:

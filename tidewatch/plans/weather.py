@@ -63,8 +63,7 @@ def station_table(stations: DataFrame) -> DataFrame:
 def ingest_stations_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Lands the station catalogue as the station table (replacing it) and returns the stored table."""
     path = path or table_path(spark, "stations")
-    store.write_table(station_table(read_landed(spark, source_dir, "weather_stations")), path)
-    return store.read_table(spark, path)
+    return store.write_table(station_table(read_landed(spark, source_dir, "weather_stations")), path)
 
 
 def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,9 +180,7 @@ def readings_quarantine_job(spark: SparkSession, source_dir: str, path: str | No
     """Writes the quarantined entries to their own folder and returns them."""
     path = path or table_path(spark, "readings_quarantine")
     quarantined = readings_quarantine(_entries(spark, source_dir), read_landed(spark, source_dir, "weather_stations"))
-    store.write_table(quarantined, path)
-    stored = store.read_table(spark, path, missing_ok=True)
-    return quarantined.limit(0) if stored is None else stored
+    return store.write_table(quarantined, path)
 
 
 def readings(entries: DataFrame, stations: Sequence[str] | None = None,
@@ -220,9 +217,7 @@ def ingest_readings_job(spark: SparkSession, source_dir: str, stations: Sequence
     """Writes the long readings table (kept when nothing was ingested) and returns it."""
     path = path or table_path(spark, "readings")
     rows = readings(_entries(spark, source_dir), stations, elements, from_year, to_year)
-    store.write_table(rows, path)
-    stored = store.read_table(spark, path, missing_ok=True)
-    return rows.limit(0) if stored is None else stored
+    return store.write_table(rows, path, keep_if_empty=True)
 
 
 def mean_duplicate_readings(entries: DataFrame, from_year: int = ALL_YEARS[0], to_year: int = ALL_YEARS[1]) -> DataFrame:
@@ -268,9 +263,7 @@ def weekly_weather_job(spark: SparkSession, source_dir: str, from_year: int = DE
     """Writes the weekly weather table and returns it."""
     path = path or table_path(spark, "weekly_weather")
     weekly = weekly_weather(_entries(spark, source_dir), from_year=from_year, to_year=to_year)
-    store.write_table(weekly, path)
-    stored = store.read_table(spark, path, missing_ok=True)
-    return weekly.limit(0) if stored is None else stored
+    return store.write_table(weekly, path)
 
 
 def analysis_weekly_weather(spark: SparkSession, source_dir: str, drop_empty: bool = True) -> DataFrame:

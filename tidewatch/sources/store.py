@@ -1,11 +1,10 @@
-"""Versioned Parquet tables: replace, upsert and reload without deleting anything.
-
-A table is a folder of versions, ``{path}/table_version=N/``.  Writing a new
-version only ever appends a folder, and Spark's job commit makes it visible
-atomically, so a failed or lost job leaves the previous version readable.
-Readers take the highest version.  An empty result writes no version, which
-is how "an empty ingest leaves the old table in place" holds.  Pruning old
-versions is left to the storage's retention policy.
+"""Versioned Parquet tables: replace, upsert and reload.
+
+A table is a folder of versions, ``{path}/table_version=N/``.  Each is written
+to its own folder and counts only once Spark has marked the write as finished,
+so readers never see half a version and two runs at once do not mix.  Readers
+take the highest finished version.  Pruning old versions is left to the
+storage's retention policy.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import re
 import time
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +20,28 @@ from tidewatch.operators.latest import latest_by_key
 
 VERSION_COLUMN = "table_version"
 _VERSION_RE = re.compile(VERSION_COLUMN + r"=(\d+)")
-_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+#: Spark leaves this file in a folder when its write has finished.
+_FINISHED = "_SUCCESS"
 
 
 class TableMissing(LookupError):
     """Raised by :func:`read_table` when a table has no readable version."""
 
 
-def list_versions(spark: SparkSession, path: str, format: str = "parquet") -> list[int]:
-    """Committed versions of the table at ``path``, ascending (empty when absent)."""
-    try:
-        files = spark.read.format(format).load(path).inputFiles()
-    except AnalysisException as exc:
-        if exc.getCondition() in _MISSING:
-            return []
-        raise
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION_RE.search(f))})
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/{_FINISHED}")
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return [f.getPath().getParent().toString() for f in found or ()]
+
+
+def _folder(path: str, version: int | str) -> str:
+    return f"{path.rstrip('/')}/{VERSION_COLUMN}={version}"
+
+
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    """Finished versions of the table at ``path``, ascending (empty when absent)."""
+    return sorted(int(_VERSION_RE.search(f).group(1)) for f in _finished(spark, _folder(path, "*")))
 
 
 def read_table(spark: SparkSession, path: str, missing_ok: bool = False, format: str = "parquet") -> DataFrame | None:
@@ -47,35 +51,40 @@ def read_table(spark: SparkSession, path: str, missing_ok: bool = False, format:
     :class:`TableMissing`, or gives ``None`` with ``missing_ok``; any other
     error propagates.
     """
-    versions = list_versions(spark, path, format)
+    versions = list_versions(spark, path)
     if not versions:
         if missing_ok:
             return None
         raise TableMissing(path)
-    return spark.read.format(format).load(f"{path.rstrip('/')}/{VERSION_COLUMN}={versions[-1]}")
+    return spark.read.format(format).load(_folder(path, versions[-1]))
 
 
 def write_table(df: DataFrame, path: str, key: Sequence[str] | None = None, order_by: Sequence[str] = (),
-                format: str = "parquet", **options: str) -> int | None:
-    """Writes ``df`` as the new version of the table at ``path``; returns the version.
+                format: str = "parquet", keep_if_empty: bool = False, **options: str) -> DataFrame:
+    """Writes ``df`` as the new version of the table at ``path`` and returns exactly that version.
 
     With ``key`` the table keeps one row per key, the greatest by
     ``order_by`` (as a keyed store would after upserting every row).  Any
     file-based Spark ``format`` works, with its writer ``options``.  An empty
-    ``df`` writes no partition folder, so the previous version stays current
-    (and ``None`` is returned); the result is computed once, by the write.
+    ``df`` makes an empty version; with ``keep_if_empty`` the version before
+    it, if there is one, is written again and returned instead.
     """
     spark = df.sparkSession
     if key:
         df = latest_by_key(df, key, order_by)
-    existing = list_versions(spark, path, format)
-    version = max(time.time_ns(), (existing[-1] + 1) if existing else 0)
-    (df.withColumn(VERSION_COLUMN, F.lit(version))
-       .write.format(format).options(**options).mode("append").partitionBy(VERSION_COLUMN).save(path))
-    return version if version in list_versions(spark, path, format) else None
+
+    def write(rows: DataFrame) -> DataFrame:
+        versions = list_versions(spark, path)
+        folder = _folder(path, max(time.time_ns(), versions[-1] + 1 if versions else 0))
+        rows.write.format(format).options(**options).mode("errorifexists").save(folder)
+        return spark.read.format(format).schema(rows.schema).load(folder)
+
+    before = read_table(spark, path, missing_ok=True, format=format) if keep_if_empty else None
+    stored = write(df)
+    return write(before) if before is not None and stored.isEmpty() else stored
 
 
-def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
+def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Merges ``batch`` into the table at ``path``: per key, the row greatest by ``order_by`` wins.
 
     Rows already stored compete with the batch on the same ordering, so an
@@ -142,17 +151,10 @@ def upsert_partitioned(batch: DataFrame, path: str, keys: Sequence[str], order_b
 def read_partitioned(spark: SparkSession, path: str, column: str, missing_ok: bool = False) -> DataFrame | None:
     """The latest version of every part of a table written by :func:`upsert_partitioned`."""
     pattern = re.compile(rf"part_{re.escape(column)}=([^/]+)/{VERSION_COLUMN}=(\d+)")
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as exc:
-        if exc.getCondition() in _MISSING:
-            files = []
-        else:
-            raise
     latest: dict[str, int] = {}
-    for f in files:
-        if m := pattern.search(f):
-            latest[m.group(1)] = max(latest.get(m.group(1), -1), int(m.group(2)))
+    for folder in _finished(spark, _folder(_part_folder(path, column, "*"), "*")):
+        value, version = pattern.search(folder).groups()
+        latest[value] = max(latest.get(value, -1), int(version))
     if not latest:
         if missing_ok:
             return None
