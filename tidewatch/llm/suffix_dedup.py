@@ -100,7 +100,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
     where = np.arange(n)
-    carried = (before > 0) & (where > 0) & (data[where - 1] == data[before - 1]) & (before[where - 1] == before - 1)
+    carried = (before > 0) & (where > 0) & (data[where - 1] == data[np.maximum(before, 1) - 1]) & (before[where - 1] == before - 1)
     fresh = np.flatnonzero(~carried)
     shared, active = np.zeros(len(fresh), np.int64), np.flatnonzero(before[fresh] >= 0)
     padded = np.concatenate((data.astype(np.int16), [-1]))
@@ -227,8 +227,12 @@ def _compare_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         columns = list(zip(*spans)) or [()] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))], names=["doc", "copy", "start", "end"])
 
+    last = None
     for batch in batches:
         for row in batch.to_pylist():
+            if (place := (row["anchor"], row["doc"], row["copy"], row["start"])) == last:
+                continue  # a row given twice
+            last = place
             held.append(row)
             size += len(row["part"])
             if size >= SHARD:
