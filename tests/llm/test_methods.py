@@ -1,6 +1,7 @@
 """The numerical parts of the corpus operators against plain computations on small inputs."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -79,3 +80,16 @@ def test_main_text_leaves_out_what_surrounds_it():
             '<div class="comments"><p>A comment, made up for this test.</p></div><footer>2020</footer></body>')
     assert pages.main_text(page, model) == "Big day It rained, and we & they stayed. Then it stopped, at last."
     assert pages.main_text(None, model) == pages.main_text("", model) == pages.main_text("<div><div>", model) == ""
+
+
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaces):
+    with open(tokenizer_path(name), encoding="utf-8") as f:
+        encoder = TokenEncoder(f.read(), spaces)
+    parts = ["a", "B", "é", "ÿ", "ß", " ", " ", "\n", "'", "'s", "'ll", "1", "23", "_", "-", "!!", "İ", "ſ", "Σ", "́", "日",
+             "\t", "\xa0", "×", "ª", "<|endoftext|>", "the", "don't"]
+    chosen = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(chosen.choices(parts, k=chosen.randint(1, 12)))
+        assert encoder.encode(text) == encoder.whole(text), text
+    assert encoder.encode(None) == encoder.encode("") == b""

@@ -4,45 +4,50 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 END = b"\0\0\0\0"
-#: Words remembered by a Python worker; beyond that it starts over, so its memory stays bounded.
+#: Words of a kind (with or without a space) remembered by a Python worker; beyond that it starts over, so its memory stays bounded.
 REMEMBERED = 500_000
 
 
 class TokenEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
+    """Ids of texts as little-endian unsigned 32-bit integers, for vocabularies of byte pairs.
 
     Both kinds of vocabulary start a new token at a single space between two
     words, so a text's ids are those of its words one after the other.  With
     ``spaces`` a word's ids include the space before it; texts with other
-    white space next to a space are then encoded as a whole.
+    white space next to a space are then encoded as a whole.  Without, the
+    vocabulary is one of lower-case words.
     """
 
     def __init__(self, definition: str, spaces: bool):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
+        self.pairs = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self.spaces = spaces
         self.bare = _Words(self, "", None)
         self.words = _Words(self, " ", self.bare) if spaces else self.bare
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def mark(self, mark: str) -> bytes:
-        return self.bare.get(mark) or self.bare.setdefault(mark, self.whole(mark))
+    def letters(self, word: str) -> bytes:
+        """Ids of a run of letters: nothing to split or normalize, so only the pairs are merged."""
+        if not self.spaces:
+            word = word.lower()
+        return _packed([t.id for t in self.pairs.tokenize(word.encode().decode("latin-1").translate(_BYTE_SIGNS))])
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self.words) + len(self.bare) > REMEMBERED:
+        if max(len(self.words), len(self.bare)) > REMEMBERED:
             self.words.clear()
             self.bare.clear()
         if not self.spaces:
@@ -54,6 +59,16 @@ class TokenEncoder:
 
 
 _LOOSE_SPACE = re.compile(r"\s | \s|^ | $")
+_DOUBLE_SPACE = re.compile(r"\s\s")
+#: Western letters, which lower-case one to one, with ASCII marks behind them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: Byte-pair vocabularies write bytes without a printable sign as the characters from 256 on, in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Words(dict):
@@ -65,19 +80,19 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if self.bare is not None and "\n" in word:
             lines = word.split("\n")
-            if all(lines):  # line breaks between words are tokens of their own
+            if all(lines) and not _DOUBLE_SPACE.search(word):  # line breaks between words are tokens of their own
                 return self[lines[0]] + b"".join(self.bare["\n"] + self.bare[x] for x in lines[1:])
-        if word[-1:] in _MARKS and word[:-1].isalpha():  # so is a mark after a word
-            found = self[word[:-1]] + self.encoder.mark(word[-1])
-        else:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
             found = self.encoder.whole(self.before + word)
+        elif plain[2]:  # marks after a word are tokens of their own too
+            found = self[plain[1]] + self.encoder.bare[plain[2]]
+        else:
+            found = self.encoder.letters(self.before + word)
         self[word] = found
         return found
 
 
-_MARKS = (",", ".", "!", "?", ";", ":")
-
-
 @lru_cache(maxsize=1)
 def encoder_of(definition: str, spaces: bool) -> TokenEncoder:
     """One encoder per Python worker, which keeps its words from task to task."""
