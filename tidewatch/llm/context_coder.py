@@ -40,12 +40,19 @@ class _Model:
             spread = (1 << _ID_BITS) - self.size
             self.bounds = np.concatenate(([0], total * spread // max(int(total[-1]), 1) + np.arange(1, self.size + 1)))
             self.bounds[-1] = 1 << _ID_BITS
+            self.bounds, self.owners = self.bounds.astype(np.uint64), None
         self.key = self.trust_two[self.context] * _TRUST + self.trust_one[self.last]
         part = np.cumsum(self.hits, axis=1)
-        edges = np.zeros((len(part), 4), np.int64)
+        edges = np.zeros((len(part), 4), np.uint64)
         edges[:, 1:] = part * ((1 << _SLOT_BITS) - 3) // part[:, 2:] + np.array([1, 2, 3])
         return self.after_two[self.context], self.after_one[self.last], edges
 
+    def at(self, points: np.ndarray) -> np.ndarray:
+        """Ids that own ``points`` of the range by frequency."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(self.bounds).astype(np.int64))
+        return self.owners[points]
+
     def learn(self, ids: np.ndarray, slots: np.ndarray) -> None:
         n = len(ids)
         self.hits += 4 * np.bincount(self.key[:n] * 3 + slots, minlength=self.hits.size).reshape(-1, 3)
@@ -72,15 +79,17 @@ def encode(ids: np.ndarray, size: int) -> bytes:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 48, np.uint64)
     words, ends = np.zeros((lanes, 2 * steps + 4), np.uint32), np.zeros(lanes, np.int64)
 
-    def narrow(at: np.ndarray, start: np.ndarray, width: np.ndarray, bits: int) -> None:
+    def narrow(at: np.ndarray | slice, start: np.ndarray, end: np.ndarray, bits: int) -> None:
         unit = span[at] >> np.uint64(bits)
-        low[at] += unit * start.astype(np.uint64)
-        span[at] = unit * width.astype(np.uint64)
-        while len(at := at[span[at] <= _LOW]):
+        low[at] += unit * start
+        span[at] = unit = unit * (end - start)
+        at = everywhere[at][unit <= _LOW]
+        while len(at):
             words[at, ends[at]] = low[at] >> np.uint64(32)  # may carry into the word before
             ends[at] += 1
             low[at] = (low[at] & _LOW) << _WORD
-            span[at] <<= _WORD
+            span[at] = unit = span[at] << _WORD
+            at = at[unit <= _LOW]
 
     everywhere = np.arange(lanes)
     for step in range(steps):
@@ -88,10 +97,10 @@ def encode(ids: np.ndarray, size: int) -> bytes:
         two, one, edges = model.predict()
         n = len(now)
         slots = np.where(now == two[:n], 0, np.where(now == one[:n], 1, 2))
-        start = edges[model.key[:n], slots]
-        narrow(everywhere[:n], start, edges[model.key[:n], slots + 1] - start, _SLOT_BITS)
+        edges, corner = edges.ravel(), 4 * model.key[:n] + slots
+        narrow(slice(n), edges[corner], edges[corner + 1], _SLOT_BITS)
         rest = np.flatnonzero(slots == 2)
-        narrow(rest, model.bounds[now[rest]], model.bounds[now[rest] + 1] - model.bounds[now[rest]], _ID_BITS)
+        narrow(rest, model.bounds[now[rest]], model.bounds[now[rest] + 1], _ID_BITS)
         model.learn(now, slots)
     for _ in range(3):
         words[everywhere, ends] = low >> np.uint64(32)
@@ -120,31 +129,33 @@ def decode(block: bytes) -> np.ndarray:
     at_word += 3
     model, ids = _Model(size, lanes), np.zeros(count, np.int64)
 
-    def target(at: np.ndarray, bits: int) -> np.ndarray:
-        return np.minimum(value[at] // (span[at] >> np.uint64(bits)), np.uint64((1 << bits) - 1)).astype(np.int64)
+    def target(at: np.ndarray | slice, bits: int) -> np.ndarray:
+        return np.minimum(value[at] // (span[at] >> np.uint64(bits)), np.uint64((1 << bits) - 1))
 
-    def narrow(at: np.ndarray, start: np.ndarray, width: np.ndarray, bits: int) -> None:
+    def narrow(at: np.ndarray | slice, start: np.ndarray, end: np.ndarray, bits: int) -> None:
         unit = span[at] >> np.uint64(bits)
-        value[at] -= unit * start.astype(np.uint64)
-        span[at] = unit * width.astype(np.uint64)
-        while len(at := at[span[at] <= _LOW]):
+        value[at] -= unit * start
+        span[at] = unit = unit * (end - start)
+        at = everywhere[at][unit <= _LOW]
+        while len(at):
             value[at] = (value[at] << _WORD) | words[np.minimum(at_word[at], len(words) - 1)]
             at_word[at] += 1
-            span[at] <<= _WORD
+            span[at] = unit = span[at] << _WORD
+            at = at[unit <= _LOW]
 
     everywhere = np.arange(lanes)
     for step in range(steps):
         n = min(lanes, count - step * lanes)
-        own = everywhere[:n]
         two, one, edges = model.predict()
-        aim = target(own, _SLOT_BITS)
-        slots = (aim >= edges[model.key[:n], 1]).astype(np.int64) + (aim >= edges[model.key[:n], 2])
-        start = edges[model.key[:n], slots]
-        narrow(own, start, edges[model.key[:n], slots + 1] - start, _SLOT_BITS)
+        edges, corner = edges.ravel(), 4 * model.key[:n]
+        aim = target(slice(n), _SLOT_BITS)
+        slots = (aim >= edges[corner + 1]).astype(np.int64) + (aim >= edges[corner + 2])
+        corner += slots
+        narrow(slice(n), edges[corner], edges[corner + 1], _SLOT_BITS)
         now = np.where(slots == 0, two[:n], one[:n])
         rest = np.flatnonzero(slots == 2)
-        found = np.searchsorted(model.bounds, target(rest, _ID_BITS), "right") - 1
-        narrow(rest, model.bounds[found], model.bounds[found + 1] - model.bounds[found], _ID_BITS)
+        found = model.at(target(rest, _ID_BITS))
+        narrow(rest, model.bounds[found], model.bounds[found + 1], _ID_BITS)
         now[rest] = found
         ids[step * lanes:step * lanes + n] = now
         model.learn(now, slots)
