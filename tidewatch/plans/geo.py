@@ -17,10 +17,19 @@ from tidewatch.plans.common import (
     sql_site_reports,
     sql_site_weeks,
     sql_weekly_weather,
+    table_path,
 )
 from tidewatch.plans.sites import SITE_DIRECTORY_BY_SITE_SQL, SITE_DIRECTORY_SQL
-from tidewatch.plans.weather import INGEST_STATIONS_SQL, analysis_weekly_weather, station_table
+from tidewatch.plans.weather import (
+    INGEST_STATIONS_SQL,
+    WEEKLY_MEAN_WEATHER_SQL,
+    analysis_weekly_weather,
+    station_table,
+    weekly_mean_weather,
+)
+from tidewatch.sources import store
 from tidewatch.sources.landed import read_landed
+from tidewatch.sources.schemas import ENTRY_VALUES
 
 
 def located_sites(pages: DataFrame) -> DataFrame:
@@ -97,9 +106,38 @@ def site_weather_panel_job(spark: SparkSession, source_dir: str, k: int = 5) ->
                               materialized(analysis_weekly_weather(spark, source_dir), "weekly_weather"))
 
 
+def site_weather_filled(nearest: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per site, element and Sunday, the weekly mean of the nearest station that measured that week.
+
+    ``nearest`` ranks each site's stations and ``weekly`` holds the weekly
+    means; both are read twice, so pass stored tables.  The weeks run from the
+    first to the last of ``weekly`` without gaps; one that no station measured
+    has nulls.
+    """
+    first, last = weekly.agg(F.min("timestamp"), F.max("timestamp")).first()
+    values = weekly.select("sourceId", "elementId", "timestamp", "value")
+    ranked = nearest.select("localityno", "rank", "station_id", F.concat("station_id", F.lit(":0")).alias("sourceId"))
+    keys = ["localityno", "elementId", "timestamp"]
+    best = (ranked.join(values.where(F.col("value").isNotNull()), "sourceId").groupBy(*keys)
+            .agg(F.min(F.struct("rank", "station_id", "value")).alias("b")))
+    weeks = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 7 DAYS"))
+    grid = (ranked.join(values.select("sourceId", "elementId").distinct(), "sourceId")
+            .select("localityno", "elementId").distinct().withColumn("timestamp", F.explode(weeks)))
+    return grid.join(best, keys, "left").select(*keys, "b.value", "b.station_id", "b.rank")
+
+
+def site_weather_filled_job(spark: SparkSession, source_dir: str, k: int = 5, path: str | None = None) -> DataFrame:
+    """Writes the gap-filled weekly weather of every site and returns it."""
+    entries = read_landed(spark, source_dir, "weather_readings", ENTRY_VALUES)
+    weekly = materialized(weekly_mean_weather(entries).where(element_allowed(F.col("elementId"))), "weekly_means")
+    filled = site_weather_filled(nearest_stations_job(spark, source_dir, k), weekly)
+    return store.write_table(filled, path or table_path(spark, "site_weather"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
-REFERENCE_SQL_QUERIES = ("nearest_stations", "station_site_map", "site_offered_elements", "site_weather_panel")
+REFERENCE_SQL_QUERIES = ("nearest_stations", "station_site_map", "site_offered_elements", "site_weather_panel",
+                         "site_weather_filled")
 
 _STATIONS_SQL = "SELECT * FROM (" + INGEST_STATIONS_SQL + ") WHERE lon IS NOT NULL AND lat IS NOT NULL"
 
@@ -149,3 +187,16 @@ JOIN n ON n.localityno = r.localityno
 JOIN e ON e.sourceId = n.station_id || ':0'
 LEFT JOIN w ON w.sourceId = e.sourceId AND w.elementId = e.elementId AND w.timestamp = r.timestamp - 1
 """
+
+SITE_WEATHER_FILLED_SQL = f"""
+WITH n AS ({NEAREST_STATIONS_SQL}),
+w AS (SELECT * FROM ({WEEKLY_MEAN_WEATHER_SQL}) WHERE NOT {SQL_DENIED_ELEMENT}),
+g AS (SELECT DISTINCT n.localityno, w.elementId FROM n JOIN w ON w.sourceId = n.station_id || ':0'),
+t AS (SELECT CAST(unnest(generate_series(CAST(min(timestamp) AS TIMESTAMP), CAST(max(timestamp) AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE)
+      AS timestamp FROM w),
+b AS (SELECT n.localityno, w.elementId, w.timestamp, w.value, n.station_id, n.rank
+      FROM n JOIN w ON w.sourceId = n.station_id || ':0' WHERE w.value IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY n.localityno, w.elementId, w.timestamp ORDER BY n.rank) = 1)
+SELECT localityno, elementId, timestamp, b.value, b.station_id, b.rank
+FROM (SELECT * FROM g, t) LEFT JOIN b USING (localityno, elementId, timestamp)
+"""

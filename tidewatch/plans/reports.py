@@ -8,8 +8,10 @@ coordinates, lice thresholds, per-site distributions and time lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.calendar import week_start
@@ -211,14 +213,15 @@ def lice_trace_job(spark: SparkSession, source_dir: str, threshold: float = LICE
     return lice_trace(all_reports(spark, source_dir), threshold)
 
 
+def any_treatment() -> Column:
+    """Whether a report's treatment texts name any treatment."""
+    return reduce(or_, [~F.col(c).isin("null", "0", "[]") for c in TREATMENTS])
+
+
 def treatment_texts(reports: DataFrame) -> DataFrame:
     """Treatment JSON of every report with missing records shown as ``0``, and whether any is present."""
     shown = replace_null_text(reports.select("localityno", "timestamp", *TREATMENTS), TREATMENTS, "0")
-    present = [~F.col(c).isin("0", "[]") for c in TREATMENTS]
-    any_present = present[0]
-    for cond in present[1:]:
-        any_present = any_present | cond
-    return shown.withColumn("has_treatment", any_present)
+    return shown.withColumn("has_treatment", any_treatment())
 
 
 def treatment_texts_job(spark: SparkSession, source_dir: str) -> DataFrame:
