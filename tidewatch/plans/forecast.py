@@ -135,7 +135,8 @@ def forecast_recent_view(features: DataFrame, n: int = HORIZON + 3) -> DataFrame
 
 
 def forecast_recent_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast_recent_view(forecast_features(*_inputs(spark, source_dir)))
+    # The view shows only the target, so the regressors are not built for it.
+    return forecast_recent_view(backtest_frame(report_plans.all_reports(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- backtests
