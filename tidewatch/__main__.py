@@ -2,6 +2,7 @@
 
     python -m tidewatch list
     python -m tidewatch run weekly_weather /data/landed /data/out/weekly_weather [--format parquet]
+    python -m tidewatch run weekly_weather /data/landed /data/out/y2020 --set from_year=2020 --set to_year=2020
 
 The session comes from ``spark-submit`` settings (or local defaults);
 ``spark.checkpoint.dir`` must name shared storage for jobs that keep tables.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from tidewatch.plans import forecast, geo, health, reports, sites, tables, weather
@@ -30,6 +32,21 @@ def available_jobs() -> dict:
     return found
 
 
+def job_settings(job, given: list[str]) -> dict:
+    """Keyword arguments of ``job`` from ``name=value`` texts; values are JSON, or else taken as text."""
+    known = list(inspect.signature(job).parameters)[2:]
+    settings = {}
+    for item in given:
+        name, _, value = item.partition("=")
+        if name not in known:
+            raise ValueError(f"unknown setting {name!r}; this job has: {', '.join(known) or 'none'}")
+        try:
+            settings[name] = json.loads(value)
+        except json.JSONDecodeError:
+            settings[name] = value
+    return settings
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidewatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir", help="folder of the landed tables (streams: the landing folder)")
     run.add_argument("output", help="where to write the result (must not exist)")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                     help="a setting of the job, such as from_year=2020 or sites=[10041,10054]; may be repeated")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.command == "list":
@@ -48,9 +67,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m tidewatch list'")
+    try:
+        settings = job_settings(registry[args.job], args.settings)
+    except ValueError as error:
+        parser.error(str(error))
     from tidewatch.session import build_session
     spark = build_session(f"tidewatch-{args.job}")
-    registry[args.job](spark, args.source_dir).write.format(args.format).mode("errorifexists").save(args.output)
+    registry[args.job](spark, args.source_dir, **settings).write.format(args.format).mode("errorifexists").save(args.output)
     return 0
 
 
