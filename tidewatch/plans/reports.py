@@ -256,22 +256,21 @@ def site_treatment_weeks(responses: DataFrame) -> DataFrame:
     cleaner-fish count (null for mechanical removal).  Reports without
     treatments give no rows; repeated records stay repeated.
     """
-    cur = current_report_rows(responses).select(
+    def records(given: Column, kind: str, item: str, amount: str | None = None) -> Column:
+        return F.transform(given, lambda t: F.struct(
+            F.lit(kind).alias("kind"), t[item].alias("item"),
+            (t[amount] if amount else F.lit(None)).cast("double").alias("amount")))
+
+    def one(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.array(column))
+
+    treatments = F.array(records(F.col("bathTreatments"), "bath", "substance", "durationHours"),
+                         records(F.col("inFeedTreatments"), "in-feed", "substance", "days"),
+                         records(one("cleanerFish"), "cleaner fish", "species", "count"),
+                         records(one("mechanicalRemoval"), "mechanical", "method"))
+    return current_report_rows(responses).select(
         F.col("localityNo").alias("localityno"), week_start("year", "week").alias("timestamp"),
-        "bathTreatments", "inFeedTreatments", "cleanerFish", "mechanicalRemoval")
-    keys = ["localityno", "timestamp"]
-    bath = cur.select(*keys, F.explode("bathTreatments").alias("t")).select(
-        *keys, F.lit("bath").alias("kind"), F.col("t.substance").alias("item"), F.col("t.durationHours").alias("amount"))
-    feed = cur.select(*keys, F.explode("inFeedTreatments").alias("t")).select(
-        *keys, F.lit("in-feed").alias("kind"), F.col("t.substance").alias("item"),
-        F.col("t.days").cast("double").alias("amount"))
-    fish = cur.where(F.col("cleanerFish").isNotNull()).select(
-        *keys, F.lit("cleaner fish").alias("kind"), F.col("cleanerFish.species").alias("item"),
-        F.col("cleanerFish.count").cast("double").alias("amount"))
-    mech = cur.where(F.col("mechanicalRemoval").isNotNull()).select(
-        *keys, F.lit("mechanical").alias("kind"), F.col("mechanicalRemoval.method").alias("item"),
-        F.lit(None).cast("double").alias("amount"))
-    return bath.unionByName(feed).unionByName(fish).unionByName(mech)
+        F.inline(F.flatten(F.array_compact(treatments))))
 
 
 def site_treatment_weeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
