@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tidewatch.llm import context_coder, packing, pages, quality, simhash, suffix_dedup
 from tidewatch.llm.tokens import TokenEncoder, tokenizer_path
@@ -86,10 +87,11 @@ def test_main_text_leaves_out_what_surrounds_it():
 def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaces):
     with open(tokenizer_path(name), encoding="utf-8") as f:
         encoder = TokenEncoder(f.read(), spaces)
+    untouched = Tokenizer.from_file(tokenizer_path(name))
     parts = ["a", "B", "é", "ÿ", "ß", " ", " ", "\n", "'", "'s", "'ll", "1", "23", "_", "-", "!!", "İ", "ſ", "Σ", "́", "日",
-             "\t", "\xa0", "×", "ª", "<|endoftext|>", "the", "don't"]
+             "\t", "\xa0", "×", "ª", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the", "don't"]
     chosen = random.Random(3)
     for _ in range(20_000):
         text = "".join(chosen.choices(parts, k=chosen.randint(1, 12)))
-        assert encoder.encode(text) == encoder.whole(text), text
+        assert encoder.encode(text) == np.array(untouched.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
     assert encoder.encode(None) == encoder.encode("") == b""

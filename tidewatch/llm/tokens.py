@@ -28,7 +28,6 @@ class TokenEncoder:
 
     def __init__(self, definition: str, spaces: bool):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
         self.pairs = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self.spaces = spaces
