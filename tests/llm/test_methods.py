@@ -83,6 +83,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert pages.main_text(None, model) == pages.main_text("", model) == pages.main_text("<div><div>", model) == ""
 
 
+@pytest.mark.parametrize("body", ["<p>Article", "Article", "<b>Article</b>", "<img src=x>Article", "</head><p>Article", "<body><p>Article"])
+def test_a_head_ends_where_the_body_begins(body):
+    head = "<html>\n<head>\n<meta charset=utf-8><title>T</title> <noscript><img src=y>off</noscript><noframes><p>old</noframes><style>p {}</style>\n"
+    told = ", a long first paragraph of the story, with commas, and more."
+    assert pages.main_text(head + body + told, pages.fit([])) == "Article" + told
+
+
 @pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaces):
     with open(tokenizer_path(name), encoding="utf-8") as f:

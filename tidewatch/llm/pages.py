@@ -24,6 +24,8 @@ from tidewatch.llm.common import read_table, sample_rows
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr ins del label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style template noscript head title svg select option button textarea iframe object".split())
+#: Tags that can stand in a head; any other tag, or text, ends a head that is still open.
+HEAD_TAGS = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 #: An opening tag ends what is open of the tags given here.
 ENDS = {**dict.fromkeys("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section aside nav header footer form blockquote pre main figure hr".split(), ("p",)),
         "li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "tr": ("p", "td", "th", "tr"), "td": ("p", "td", "th"), "th": ("p", "td", "th")}
@@ -75,12 +77,14 @@ class _TreeBuilder(HTMLParser):
         if tag in ("body", "html"):
             self.hidden = []
             return
+        if self.hidden[-1:] == ["head"] and tag not in HEAD_TAGS:
+            self.hidden = []
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.at.parts.append(" ")
             return
         if self.hidden or tag in HIDDEN:
-            if tag in HIDDEN:
+            if tag in HIDDEN | {"noframes"} and not (tag == "head" and self.hidden):
                 self.hidden.append(tag)
             return
         if tag in INLINE:
@@ -97,7 +101,7 @@ class _TreeBuilder(HTMLParser):
         self.at, self.links = new, 0
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in HIDDEN:
+        if tag in HIDDEN or tag in self.hidden:
             if tag in self.hidden:
                 del self.hidden[self.hidden.index(tag):]
             return
@@ -111,6 +115,8 @@ class _TreeBuilder(HTMLParser):
             block = block.parent
 
     def handle_data(self, data: str) -> None:
+        if self.hidden[-1:] == ["head"] and data.strip(" \t\n\f\r"):
+            self.hidden = []
         if not self.hidden:
             self.at.parts.append(data)
             self.at.linked += len(data) * (self.links > 0)
