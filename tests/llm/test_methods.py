@@ -68,6 +68,13 @@ def test_packing_plans_use_every_piece_once():
     assert packing.plan({}) == []
 
 
+def test_packing_takes_fillings_back_that_cost_a_sequence():
+    histogram = {7: 1, 5: 2, 4: 5, 3: 1, 2: 1}
+    fillings = packing.plan(histogram, 14)
+    assert {s: sum(f.count(s) * n for f, n in fillings) for s in histogram} == histogram
+    assert sum(n for _, n in fillings) == 3 and all(sum(f) <= 14 for f, _ in fillings)
+
+
 def test_estimated_accuracies_separate_good_from_bad():
     patterns = [((1, 1, 1), 800), ((-1, -1, 1), 60), ((1, -1, -1), 50), ((0, 1, 1), 20)]
     share, right = quality.fit_accuracies(patterns)

@@ -4,7 +4,9 @@ How many pieces there are of each length decides everything, so the search
 runs on that histogram, which never has more rows than a sequence has tokens.
 It completes the longest piece left with the filling that wastes least, found
 by branch and bound from a best-fit filling, and repeats it as often as the
-counts allow.  Pieces then take their places by their rank within their length.
+counts allow.  While that needs more sequences than the tokens fill, more and
+more of the last fillings are taken back and searched again for a plan with one
+sequence less, over all fillings not dominated by others.  Pieces then take their places by their rank within their length.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tidewatch.llm.tokens import END, encoder_of, shared_definition, tokenizer_p
 CAPACITY = 2048
 #: Fillings looked at before the best one so far is taken.
 SEARCH_STEPS = 2000
+#: Searches over fillings taken back, and sizes looked at in each (one to two seconds): more would hold up tables far from the bound.
+SEARCHES, SEARCH_LOOKS = 20, 1_000_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 
 
@@ -62,8 +66,86 @@ def best_filling(room: int, counts: dict[int, int], sizes: list[int], reachable:
     return best
 
 
+def undominated(capacity: int, counts: dict[int, int], slack: int, looks: Iterator[int]) -> Iterator[list[int]]:
+    """Fillings with the largest piece left that waste at most ``slack``, larger pieces first.
+
+    Left out are those in which a piece left over could be added or take the
+    place of a smaller one: the fuller filling is never worse.
+    """
+    sizes = sorted((s for s, n in counts.items() if n), reverse=True)
+    stack = [(capacity - sizes[0], 0, [sizes[0]])]
+    while stack:
+        space, at, chosen = stack.pop()
+        left = []
+        for i, s in enumerate(sizes):
+            next(looks)
+            if chosen.count(s) < counts[s]:
+                left.append((s, i))
+        if space <= slack and not any(t < s <= t + space for t in {0, *chosen} for s, _ in left):
+            yield chosen
+        stack += [(space - s, i, chosen + [s]) for s, i in reversed(left) if i >= at and s <= space]
+
+
+def fitted(histogram: dict[int, int], capacity: int, sequences: int) -> list[list[int]] | None:
+    """Fillings that put all of ``histogram`` into so many ``sequences``; None if there are none or the search gets too long."""
+    counts, slack = dict(histogram), sequences * capacity - sum(s * n for s, n in histogram.items())
+    if slack < 0:
+        return None
+    looks, path, seen = iter(range(SEARCH_LOOKS)), [], set()
+    levels = [undominated(capacity, counts, slack, looks)]
+    while levels:
+        try:
+            filling = next(levels[-1], None)
+        except RuntimeError:  # no looks are left
+            return None
+        if filling is not None:
+            path.append(filling)
+            slack -= capacity - sum(filling)
+            for s in filling:
+                counts[s] -= 1
+            if not any(counts.values()):
+                return path
+            state = slack, tuple(counts.values())
+            if state not in seen:
+                seen.add(state)
+                levels.append(undominated(capacity, counts, slack, looks))
+                continue
+        else:
+            levels.pop()
+        if path:
+            slack += capacity - sum(path[-1])
+            for s in path.pop():
+                counts[s] += 1
+    return None
+
+
 def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[list[int], int]]:
     """Fillings (sizes, how many sequences get them) that use up ``histogram`` (pieces by length)."""
+    fillings, again = completed(histogram, capacity), 2
+    total, least = sum(n for _, n in fillings), -(-sum(s * n for s, n in histogram.items()) // capacity)
+    for _ in range(SEARCHES):
+        if total <= least:
+            break
+        kept, taken, pieces = list(fillings), 0, Counter()
+        while kept and taken < again:
+            sizes, times = kept.pop()
+            back = min(times, again - taken)
+            if back < times:
+                kept.append((sizes, times - back))
+            taken += back
+            for s in sizes:
+                pieces[s] += back
+        if (better := fitted(pieces, capacity, taken - 1)) is not None:
+            fillings, total = kept + [(f, 1) for f in better], total - 1
+        elif taken == total:
+            break
+        else:
+            again *= 2
+    return fillings
+
+
+def completed(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """A plan that never takes a filling back."""
     counts = {s: n for s, n in histogram.items() if n > 0}
     sizes, fillings, reachable = sorted(counts, reverse=True), [], None
     while sizes:
