@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 import tempfile
 
 import numpy as np
+import pytest
 
-from tidewatch.operators.arima import fit_arimax
+from tidewatch.operators import arima
+from tidewatch.operators.arima import fit_arma
 from tidewatch.operators.nearest import nearest_stations
+from tidewatch.plans import forecast
 
 
 def haversine(a, b):
@@ -37,10 +41,18 @@ def test_grid_search_equals_brute_force_anywhere_on_the_globe(spark):
     assert got == sorted(want)
 
 
-def test_closed_forms_of_random_walk_and_trend():
-    y = np.array([1, 2, 4, 7, 8, 10.0])
-    assert np.allclose(fit_arimax(y, None, (0, 1, 0), horizon=2).forecast, [10, 10])
-    assert np.allclose(fit_arimax(y, None, (0, 2, 0), horizon=2).forecast, [12, 14])
+def weekly_rows(spark, values, test=0):
+    """One site's series, of which the last ``test`` weeks are to be predicted."""
+    split = lambda i: "test" if i >= len(values) - test else "train"
+    return spark.createDataFrame([(1, dt.date(2021, 1, 4) + dt.timedelta(weeks=i), v, split(i)) for i, v in enumerate(values)],
+                                 "localityno long, timestamp date, target double, split string")
+
+
+@pytest.mark.parametrize("order, expected", [((0, 1, 0), [10, 10]), ((0, 2, 0), [12, 14])])
+def test_closed_forms_of_random_walk_and_trend(spark, order, expected):
+    rows = weekly_rows(spark, [1.0, 2.0, 4.0, 7.0, 8.0, 10.0, None, None], test=2)
+    found = forecast.forecasts(forecast.fit_all_sites(rows, order=order)).orderBy("timestamp").collect()
+    assert np.allclose([r.prediction for r in found], expected)
 
 
 def test_recovers_known_coefficients():
@@ -52,7 +64,7 @@ def test_recovers_known_coefficients():
         u[t] = 0.6 * u[t - 1] - 0.2 * u[t - 2] + e[t] + 0.3 * e[t - 1]
     x = rng.normal(size=(n, 2))
     y = x @ np.array([2.0, -1.0]) + u
-    fit = fit_arimax(y, x, (2, 0, 1), names=["a", "b"])
+    fit = fit_arma(y, x, 2, 1, np.zeros((0, 2)), ["a", "b"])
     est = dict(zip(fit.terms, fit.params))
     assert fit.status == "ok" and fit.terms == ["a", "b", "ar.L1", "ar.L2", "ma.L1", "sigma2"]
     assert abs(est["a"] - 2.0) < 0.1 and abs(est["b"] + 1.0) < 0.1
@@ -60,9 +72,27 @@ def test_recovers_known_coefficients():
     assert fit.p_values[0] < 0.01
 
 
+def test_a_fit_reaches_the_maximum_of_the_likelihood():
+    """No parameters nearby leave smaller shocks, at the default order too; a search cut short says so."""
+    rng = np.random.default_rng(4)
+    y = np.diff(np.cumsum(rng.normal(size=240)), 3)
+    model = arima._Model(y, np.zeros((len(y), 0)), 11, 7)
+    b, settled = arima._minimum(model)
+    least = np.sum(model.shocks(b)[0] ** 2)
+    nearby = [np.sum(model.shocks(b + rng.normal(size=18) * size)[0] ** 2) for size in (1e-3, 1e-2, 1e-1) for _ in range(200)]
+    assert settled and min(nearby) > least * 0.999
+
+
+def test_a_fit_that_is_still_gaining_is_not_ok(monkeypatch):
+    monkeypatch.setattr(arima, "STEPS", 3)
+    y = np.diff(np.cumsum(np.random.default_rng(4).normal(size=240)), 3)
+    assert fit_arma(y, np.zeros((len(y), 0)), 11, 7, np.zeros((2, 0)), []).status == "not converged"
+
+
 def test_short_or_null_series_report_a_status():
-    assert fit_arimax(np.arange(10.0), None, (11, 4, 7), horizon=2).status == "too few train rows"
-    assert fit_arimax(np.array([1.0, np.nan] * 40), None, (1, 0, 0), horizon=2).status == "null values"
+    nothing = np.zeros((2, 0))
+    assert fit_arma(np.arange(10.0), np.zeros((10, 0)), 11, 7, nothing, []).status == "too few train rows"
+    assert fit_arma(np.array([1.0, np.nan] * 40), np.zeros((80, 0)), 1, 0, nothing, []).status == "null values"
 
 
 def test_all_site_fits_reduce_to_the_closed_forms(spark, sf_dir):

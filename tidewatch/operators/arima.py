@@ -1,22 +1,15 @@
-"""Regression with ARIMA(p, d, q) errors for one series, in NumPy.
-
-This is the per-group body of the forecast jobs (see
-``tidewatch.plans.forecast``); Spark partitions the sites and runs one call
-per site on the executors.
-
-Model: ``y_t = x_t' beta + u_t`` where ``u`` is ARIMA(p, d, q) with no
-intercept and no seasonal part.  ``y`` and ``X`` are differenced ``d``
-times, so the differenced errors follow an ARMA(p, q), written in state
-space form (Harvey) and evaluated by a Kalman filter with an approximately
-diffuse start; the first ``r = max(p, q + 1)`` observations are left out of
-the likelihood.  Parameters are estimated by Gaussian maximum likelihood
-with BFGS from Hannan-Rissanen starting values.  No stationarity or
-invertibility constraint is imposed.  Standard errors come from the outer
-product of per-observation score vectors, and p-values are two-sided
-normal.
-
-The filter is vectorised over a batch of parameter vectors, so a numerical
-gradient costs one pass over the data rather than one per parameter.
+"""Maximum-likelihood fit of a regression with ARMA(p, q) errors to one short series.
+
+This is the per-site body of the forecast jobs: Spark differences and lags
+the series of all sites and hands each site's weekly rows to one call.
+
+The Gaussian likelihood is taken given the first ``p`` values and with no
+shocks before them.  With the variance concentrated out, maximising it means
+minimising the sum of squared shocks, a least-squares problem that damped
+Gauss-Newton steps (Levenberg-Marquardt) solve with exact derivatives.  The
+moving-average part is kept invertible: every other one has an invertible
+twin of the same likelihood.  A fit that still gains when its steps are used
+up is reported as not converged.
 """
 
 from __future__ import annotations
@@ -26,287 +19,126 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-DIFFUSE = 1e6
-LOG_2PI = math.log(2 * math.pi)
+#: A fit has converged once ``WINDOW`` steps together raise the log-likelihood by less than ``GAIN``; it gets ``STEPS`` steps.
+STEPS, WINDOW, GAIN = 250, 10, 0.1
 
 
 @dataclass
-class ArimaFit:
-    """Result of :func:`fit_arimax`."""
+class ArmaFit:
+    """Result of :func:`fit_arma`; everything but the status is empty unless that is ``ok``."""
 
     status: str
     terms: list[str] = field(default_factory=list)
     params: np.ndarray | None = None
     p_values: np.ndarray | None = None
     forecast: np.ndarray | None = None
-    loglike: float | None = None
-
-
-def difference(a: np.ndarray, d: int) -> np.ndarray:
-    for _ in range(d):
-        a = np.diff(a, axis=0)
-    return a
-
-
-def _unpack(theta: np.ndarray, k: int, p: int, q: int):
-    beta = theta[..., :k]
-    phi = theta[..., k:k + p]
-    ma = theta[..., k + p:k + p + q]
-    sigma2 = theta[..., k + p + q]
-    return beta, phi, ma, sigma2
-
-
-def _system(phi: np.ndarray, ma: np.ndarray, r: int):
-    """Transition matrices (B, r, r) and R R' (B, r, r) for a batch of ARMA parameters."""
-    b = phi.shape[0]
-    t = np.zeros((b, r, r))
-    t[:, : phi.shape[1], 0] = phi
-    if r > 1:
-        idx = np.arange(r - 1)
-        t[:, idx, idx + 1] = 1.0
-    rvec = np.zeros((b, r))
-    rvec[:, 0] = 1.0
-    rvec[:, 1: 1 + ma.shape[1]] = ma
-    return t, rvec[:, :, None] * rvec[:, None, :]
-
-
-def _filter(w: np.ndarray, phi, ma, sigma2, r: int, burn: int, horizon: int = 0):
-    """Kalman filter of a batch of ARMA models over ``w`` (B, n).
-
-    Returns the per-observation log-likelihood (B, n) (zero in the burn-in)
-    and, for ``horizon > 0``, the forecasts of the next ``horizon`` values.
-    """
-    bsz, n = w.shape
-    t, rr = _system(phi, ma, r)
-    q = rr * sigma2[:, None, None]
-    a = np.zeros((bsz, r))
-    p_mat = np.broadcast_to(np.eye(r) * DIFFUSE, (bsz, r, r)).copy()
-    ll = np.zeros((bsz, n))
-    tt = np.transpose(t, (0, 2, 1))
-    steady = False
-    for i in range(n):
-        f = np.maximum(p_mat[:, 0, 0], 1e-12)
-        v = w[:, i] - a[:, 0]
-        if i >= burn:
-            ll[:, i] = -0.5 * (LOG_2PI + np.log(f) + v * v / f)
-        if not steady:
-            k = p_mat[:, :, 0] / f[:, None]
-            tk = np.einsum("bij,bj->bi", t, k)
-        a = np.einsum("bij,bj->bi", t, a) + tk * v[:, None]
-        if not steady:
-            updated = p_mat - k[:, :, None] * k[:, None, :] * f[:, None, None]
-            new_p = t @ updated @ tt + q
-            # The covariance recursion does not depend on the data; once it has
-            # converged the gain is constant and only the state needs updating.
-            if i > burn and np.all(np.abs(new_p - p_mat) <= 1e-8 * (1.0 + np.abs(p_mat))):
-                steady = True
-            p_mat = new_p
-    forecasts = np.zeros((bsz, horizon))
-    for h in range(horizon):
-        forecasts[:, h] = a[:, 0]
-        a = np.einsum("bij,bj->bi", t, a)
-    return ll, forecasts
-
-
-def _filter_columns(data: np.ndarray, phi, ma, r: int):
-    """Kalman filter of a batch of ARMA models (unit variance) over several data columns.
-
-    ``data`` is (m, n).  The covariance recursion depends only on the
-    parameters, so it is shared by all columns.  Returns the innovations
-    (B, m, n) and their variances (B, n).
-    """
-    bsz = phi.shape[0]
-    m, n = data.shape
-    t, rr = _system(phi, ma, r)
-    tt = np.transpose(t, (0, 2, 1))
-    a = np.zeros((bsz, m, r))
-    p_mat = np.broadcast_to(np.eye(r) * DIFFUSE, (bsz, r, r)).copy()
-    innov = np.empty((bsz, m, n))
-    var = np.empty((bsz, n))
-    for i in range(n):
-        f = np.maximum(p_mat[:, 0, 0], 1e-12)
-        v = data[None, :, i] - a[:, :, 0]
-        innov[:, :, i] = v
-        var[:, i] = f
-        k = p_mat[:, :, 0] / f[:, None]
-        tk = (t @ k[:, :, None])[:, :, 0]
-        a = a @ tt + tk[:, None, :] * v[:, :, None]
-        p_mat = t @ (p_mat - k[:, :, None] * k[:, None, :] * f[:, None, None]) @ tt + rr
-    return innov, var
-
-
-def _profile(arma: np.ndarray, w_y, w_x, p: int, q: int, r: int, burn: int):
-    """Likelihood with the regression coefficients and the variance concentrated out.
 
-    For given ARMA parameters the innovations are linear in the data, so the
-    GLS coefficients follow from one filter pass over ``y`` and every
-    regressor, and the variance from the weighted residuals.  Returns the
-    negative mean log-likelihood (B,), the coefficients (B, k) and variances (B,).
-    """
-    k = w_x.shape[1]
-    data = np.vstack([w_y[None, :], w_x.T])
-    innov, var = _filter_columns(data, arma[:, :p], arma[:, p:p + q], r)
-    innov, var = innov[:, :, burn:], var[:, burn:]
-    weights = 1.0 / var
-    y = innov[:, 0, :]
-    if k:
-        xs = innov[:, 1:, :]
-        xtwx = np.einsum("bkn,bn,bln->bkl", xs, weights, xs) + 1e-10 * np.eye(k)
-        xtwy = np.einsum("bkn,bn,bn->bk", xs, weights, y)
-        beta = np.linalg.solve(xtwx, xtwy[:, :, None])[:, :, 0]
-        resid = y - np.einsum("bkn,bk->bn", xs, beta)
-    else:
-        beta = np.zeros((arma.shape[0], 0))
-        resid = y
-    n_eff = resid.shape[1]
-    sigma2 = np.maximum(np.sum(resid * resid * weights, axis=1) / n_eff, 1e-300)
-    ll = -0.5 * (n_eff * (LOG_2PI + np.log(sigma2) + 1.0) + np.sum(np.log(var), axis=1))
-    return -ll / (n_eff + burn), beta, sigma2
 
-
-def _start_values(w_y: np.ndarray, w_x: np.ndarray, p: int, q: int) -> np.ndarray:
-    """OLS for beta, then Hannan-Rissanen for the ARMA part of the residuals."""
-    n, k = w_x.shape
-    beta = np.linalg.lstsq(w_x, w_y, rcond=None)[0] if k else np.zeros(0)
-    e = w_y - (w_x @ beta if k else 0.0)
-    phi, ma = np.zeros(p), np.zeros(q)
-    if p + q:
-        long_order = min(max(p, q) + 5, max(1, n // 3))
-        if n > long_order + p + q + 2:
-            lags = np.column_stack([e[long_order - j - 1: n - j - 1] for j in range(long_order)])
-            ar = np.linalg.lstsq(lags, e[long_order:], rcond=None)[0]
-            innov = np.zeros(n)
-            innov[long_order:] = e[long_order:] - lags @ ar
-            m = max(p, q) + long_order
-            cols = [e[m - j - 1: n - j - 1] for j in range(p)] + [innov[m - j - 1: n - j - 1] for j in range(q)]
-            if cols and n - m > p + q:
-                coef = np.linalg.lstsq(np.column_stack(cols), e[m:], rcond=None)[0]
-                phi, ma = coef[:p], coef[p:]
-    sigma2 = max(float(np.var(e)), 1e-8)
-    return np.concatenate([beta, phi, ma, [sigma2]])
-
-
-def _loglike_batch(theta: np.ndarray, w_y, w_x, k, p, q, r, burn):
-    beta, phi, ma, sigma2 = _unpack(theta, k, p, q)
-    resid = w_y[None, :] - (beta @ w_x.T if k else np.zeros((theta.shape[0], 1)))
-    ll, _ = _filter(resid, phi, ma, np.maximum(sigma2, 1e-12), r, burn)
-    return ll
-
-
-def fit_arimax(y: np.ndarray, x: np.ndarray | None, order=(11, 4, 7), x_future: np.ndarray | None = None,
-               horizon: int = 0, maxiter: int = 50, names: list[str] | None = None) -> ArimaFit:
-    """Fits ``y`` on ``x`` with ARIMA ``order`` errors and forecasts ``horizon`` steps.
-
-    ``x_future`` holds the regressors of the forecast steps (``horizon`` rows).
-    """
-    p, d, q = order
-    y = np.asarray(y, dtype=float)
-    x = np.zeros((len(y), 0)) if x is None else np.asarray(x, dtype=float).reshape(len(y), -1)
-    k = x.shape[1]
-    x_future = np.zeros((horizon, k)) if x_future is None else np.asarray(x_future, dtype=float).reshape(horizon, k)
-    r = max(p, q + 1)
-    burn = r
-    n_params = k + p + q + 1
-    names = list(names or [f"x{i + 1}" for i in range(k)])
-    terms = names + [f"ar.L{i + 1}" for i in range(p)] + [f"ma.L{i + 1}" for i in range(q)] + ["sigma2"]
-    if not (np.all(np.isfinite(y)) and np.all(np.isfinite(x)) and np.all(np.isfinite(x_future))):
-        return ArimaFit("null values")
-    w_y, w_x = difference(y, d), difference(x, d)
-    n = len(w_y)
-    if n - burn <= n_params:
-        return ArimaFit("too few train rows")
-
-    n_arma = p + q
-
-    def objective(batch: np.ndarray) -> np.ndarray:
-        with np.errstate(all="ignore"):
-            try:
-                value = _profile(batch, w_y, w_x, p, q, r, burn)[0]
-            except np.linalg.LinAlgError:
-                return np.full(batch.shape[0], np.inf)
-        return np.where(np.isfinite(value), value, np.inf)
-
-    start = _start_values(w_y, w_x, p, q)
-    arma = start[k:k + n_arma].copy()
-    f0 = objective(arma[None, :])[0]
-    if not np.isfinite(f0):
-        arma[:] = 0.0
-        f0 = objective(arma[None, :])[0]
-        if not np.isfinite(f0):
-            return ArimaFit("fit failed")
-
-    def gradient(th: np.ndarray) -> np.ndarray:
-        h = 1e-5 * np.maximum(1.0, np.abs(th))
-        vals = objective(np.vstack([th[None, :] + np.diag(h), th[None, :] - np.diag(h)]))
-        g = (vals[:len(h)] - vals[len(h):]) / (2 * h)
-        return np.where(np.isfinite(g), g, 0.0)
-
-    if n_arma:
-        coarse, fine = 0.5 ** np.arange(8.0), 0.5 ** np.arange(8.0, 40.0, 2.0)
-        reset = True
-        hess_inv = np.eye(n_arma)
-        g = gradient(arma)
-        for _ in range(maxiter):
-            direction = -hess_inv @ g
-            if g @ direction >= 0:
-                hess_inv = np.eye(n_arma)
-                direction = -g
-            for steps in (coarse, fine):
-                cands = arma[None, :] + steps[:, None] * direction[None, :]
-                vals = objective(cands)
-                armijo = vals <= f0 + 1e-4 * steps * (g @ direction)
-                if np.any(armijo):
-                    break
-            else:
-                if reset:
-                    break
-                hess_inv, reset = np.eye(n_arma), True  # the curvature so far misleads: start over from here
-                continue
-            reset = False
-            j = int(np.argmin(np.where(armijo, vals, np.inf)))
-            new_arma, new_f = cands[j], vals[j]
-            new_g = gradient(new_arma)
-            s_vec, y_vec = new_arma - arma, new_g - g
-            arma, f_old, f0, g = new_arma, f0, new_f, new_g
-            sy = s_vec @ y_vec
-            if sy > 1e-12:
-                rho = 1.0 / sy
-                ident = np.eye(n_arma)
-                hess_inv = ((ident - rho * np.outer(s_vec, y_vec)) @ hess_inv @ (ident - rho * np.outer(y_vec, s_vec))
-                            + rho * np.outer(s_vec, s_vec))
-            if abs(f_old - f0) < 1e-9 * max(1.0, abs(f0)) and np.max(np.abs(g)) < 1e-5:
+def _lagged(a: np.ndarray, lags: int, start: int) -> np.ndarray:
+    """Columns of ``a`` shifted by 1 to ``lags`` rows, from row ``start`` on; zeros before the first row."""
+    padded = np.concatenate((np.zeros(lags), a))
+    return np.stack([padded[lags - i + start:len(padded) - i] for i in range(1, lags + 1)], axis=1) if lags else np.zeros((len(a) - start, 0))
+
+
+def moving_average(z: np.ndarray) -> np.ndarray:
+    """Coefficients of an invertible moving average; any real ``z`` (transformed partial autocorrelations) gives one."""
+    found = np.zeros(0, z.dtype)
+    for part in np.tanh(z):
+        found = np.append(found + part * found[::-1], part)
+    return found
+
+
+class _Model:
+    """Shocks of a series for given parameters (regression, AR, transformed MA), and their derivatives."""
+
+    def __init__(self, y: np.ndarray, x: np.ndarray, p: int, q: int):
+        self.y, self.x, self.p, self.q, self.k = y, x, p, q, x.shape[1]
+        rows = np.arange(len(y) - p)
+        self.gap = np.maximum(rows[:, None] - rows, -1)  # the last entry of a response stands for "later": zero
+
+    def parts(self, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Errors of the regression, AR and MA coefficients."""
+        return self.y - self.x @ b[:self.k], b[self.k:self.k + self.p], moving_average(b[self.k + self.p:])
+
+    def shocks(self, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shocks from the p-th value on, and how each answers a unit more of every one before."""
+        errors, ar, ma = self.parts(b)
+        response = np.zeros(len(self.y) - self.p + 1)
+        response[0] = 1.0
+        for t in range(1, len(response) - 1):
+            response[t] = -ma[:t] @ response[max(t - self.q, 0):t][::-1]
+        undo = response[self.gap]
+        return undo @ (errors[self.p:] - _lagged(errors, self.p, self.p) @ ar), undo
+
+    def slopes(self, b: np.ndarray, shocks: np.ndarray, undo: np.ndarray) -> np.ndarray:
+        """Derivatives of the shocks by the regression, AR and MA coefficients."""
+        p = self.p
+        errors, ar, _ = self.parts(b)
+        by_x = [column[p:] - _lagged(column, p, p) @ ar for column in self.x.T]
+        return -undo @ np.column_stack([*by_x, _lagged(errors, p, p), _lagged(shocks, self.q, 0)])
+
+    def turn(self, b: np.ndarray) -> np.ndarray:
+        """Derivatives of all coefficients by the parameters (by a complex step, so without rounding)."""
+        own, tiny = self.k + self.p, 1e-20
+        found = np.eye(len(b))
+        for i in range(self.q):
+            found[own:, own + i] = moving_average(b[own:] + 1j * tiny * (np.arange(self.q) == i)).imag / tiny
+        return found
+
+
+def _minimum(model: _Model) -> tuple[np.ndarray, bool]:
+    """Parameters with the least sum of squared shocks, and whether the search has settled."""
+    b = np.zeros(model.k + model.p + model.q)
+    shocks, undo = model.shocks(b)
+    totals, damping = [shocks @ shocks], 1e-2
+    if not len(b):
+        return b, True
+    for _ in range(STEPS):
+        slopes = model.slopes(b, shocks, undo) @ model.turn(b)
+        normal, pull = slopes.T @ slopes, -slopes.T @ shocks
+        weight = np.diag(np.maximum(np.diag(normal), 1e-9))
+        while True:
+            step = np.linalg.lstsq(normal + damping * weight, pull, rcond=None)[0]
+            new_shocks, new_undo = model.shocks(b + step)
+            if new_shocks @ new_shocks < totals[-1]:
                 break
-
-    _, beta_hat, sigma2_hat = _profile(arma[None, :], w_y, w_x, p, q, r, burn)
-    theta = np.concatenate([beta_hat[0], arma, sigma2_hat])
-    f0 = -float(_loglike_batch(theta[None, :], w_y, w_x, k, p, q, r, burn).sum()) / n
-
-    # Outer product of per-observation scores for standard errors.
-    h = 1e-6 * np.maximum(1.0, np.abs(theta))
-    batch = np.vstack([theta[None, :], theta[None, :] + np.diag(h)])
-    ll = _loglike_batch(batch, w_y, w_x, k, p, q, r, burn)
-    scores = ((ll[1:] - ll[0][None, :]) / h[:, None]).T
-    p_values = np.full(n_params, np.nan)
-    try:
-        cov = np.linalg.pinv(scores.T @ scores)
-        se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            z = np.abs(theta / se)
-        p_values = np.array([math.erfc(v / math.sqrt(2)) if np.isfinite(v) else np.nan for v in z])
-    except np.linalg.LinAlgError:
-        pass
-
-    forecast = None
-    if horizon:
-        beta, phi, ma, sigma2 = _unpack(theta[None, :], k, p, q)
-        u = y - (x @ beta[0] if k else 0.0)
-        resid = difference(u, d)
-        _, fc = _filter(resid[None, :], phi, ma, np.maximum(sigma2, 1e-12), r, burn, horizon)
-        ext = fc[0]
-        for level in range(d - 1, -1, -1):
-            last = difference(u, level)[-1]
-            ext = last + np.cumsum(ext)
-        forecast = ext + (x_future @ beta[0] if k else 0.0)
-        if not np.all(np.isfinite(forecast)):
-            return ArimaFit("fit failed", terms, theta, p_values, None, -f0 * n)
-    return ArimaFit("ok", terms, theta, p_values, forecast, -f0 * n)
+            if damping > 1e12:
+                return b, True  # no step however small gains anything
+            damping *= 4
+        b, shocks, undo, damping = b + step, new_shocks, new_undo, damping / 6
+        totals.append(shocks @ shocks)
+        if totals[-1] < 1e-20 or (len(totals) > WINDOW and len(shocks) / 2 * np.log(totals[-1 - WINDOW] / totals[-1]) < GAIN):
+            return b, True
+    return b, False
+
+
+def fit_arma(y: np.ndarray, x: np.ndarray, p: int, q: int, x_future: np.ndarray, names: list[str]) -> ArmaFit:
+    """Fits ``y`` on the columns ``names`` of ``x`` with ARMA(p, q) errors and forecasts one value per row of ``x_future``."""
+    k = x.shape[1]
+    if not (np.isfinite(y).all() and np.isfinite(x).all() and np.isfinite(x_future).all()):
+        return ArmaFit("null values")
+    if len(y) - max(p, q + 1) <= k + p + q + 1:
+        return ArmaFit("too few train rows")
+    scale, unit = np.abs(x).max(axis=0, initial=0.0), float(np.abs(y).max()) or 1.0
+    scale[scale == 0] = 1.0
+    model = _Model(y / unit, x / scale, p, q)
+    with np.errstate(all="ignore"):
+        b, settled = _minimum(model)
+        if not settled:
+            return ArmaFit("not converged")
+        shocks, undo = model.shocks(b)
+        errors, ar, ma = model.parts(b)
+        variance = shocks @ shocks / len(shocks)
+        slopes = model.slopes(b, shocks, undo)
+        fitted = np.concatenate((b[:k], ar, ma))
+        z = np.abs(fitted) / np.sqrt(np.diag(np.linalg.pinv(slopes.T @ slopes)) * variance)
+        past, spent = list(errors), [0.0] * q + list(shocks)
+        for _ in range(len(x_future)):
+            past.append(ar @ past[:-p - 1:-1] + ma @ spent[:-q - 1:-1])
+            spent.append(0.0)
+        forecast = unit * (np.array(past[len(errors):]) + x_future / scale @ b[:k])
+    if not np.isfinite(forecast).all():
+        return ArmaFit("fit failed")
+    terms = [*names, *(f"ar.L{i + 1}" for i in range(p)), *(f"ma.L{i + 1}" for i in range(q)), "sigma2"]
+    params = np.concatenate((b[:k] * unit / scale, ar, ma, [variance * unit * unit]))
+    return ArmaFit("ok", terms, params, np.array([math.erfc(v / math.sqrt(2)) for v in [*z, math.sqrt(len(shocks) / 2)]]), forecast)

@@ -8,6 +8,9 @@ raw data a key has: a hot site or station does not make a large partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import comb
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +43,18 @@ def lag_features(df: DataFrame, keys: Sequence[str], order_col: str, columns: Se
     return df.withColumns({f"{c}_lag{n}": F.lag(F.col(c), n).over(w) for c in columns for n in range(1, lags + 1)})
 
 
+def difference_weights(times: int) -> list[int]:
+    """Weights of a value and the ``times`` before it in their difference taken ``times`` times."""
+    return [(-1) ** i * comb(times, i) for i in range(times + 1)]
+
+
+def differences(df: DataFrame, keys: Sequence[str], order_col: str, columns: Sequence[str], times: int) -> DataFrame:
+    """Adds ``{c}_diff``, the difference of ``c`` taken ``times`` times; null in the first ``times`` rows of a series."""
+    w = _window(keys).orderBy(F.col(order_col))
+    parts = {c: [F.lit(weight) * F.lag(F.col(c), i).over(w) for i, weight in enumerate(difference_weights(times))] for c in columns}
+    return df.withColumns({f"{c}_diff": reduce(add, terms) for c, terms in parts.items()})
+
+
 def holdout_split(df: DataFrame, keys: Sequence[str], order_col: str, horizon: int = 8,
                   name: str = "split") -> DataFrame:
     """Marks the last ``horizon`` rows of each key ``test`` and the rest ``train``."""

@@ -14,28 +14,32 @@ regressors; the backtests are therefore optimistic.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.calendar import sundays_between
-from pyspark import cloudpickle
-
+from tidewatch.functions.text import station_of
 from tidewatch.operators import arima as arima_module
-from tidewatch.operators.arima import fit_arimax
+from tidewatch.operators.arima import fit_arma
 from tidewatch.operators.profile import null_profile
-from tidewatch.operators.series import backfill, holdout_split, lag_features, recent_rows
+from tidewatch.operators.series import backfill, difference_weights, differences, holdout_split, lag_features, recent_rows
 from tidewatch.plans import geo
 from tidewatch.plans import reports as report_plans
 from tidewatch.plans.common import ALL_YEARS, materialized, sql_site_reports, sql_weekly_weather, table_path
 from tidewatch.plans.geo import nearest_stations_sql
-from tidewatch.plans.weather import analysis_weekly_weather
+from tidewatch.plans.weather import analysis_weekly_weather, weekly_weather
 from tidewatch.sources import store
+from tidewatch.sources.landed import read_landed
+from tidewatch.sources.schemas import ENTRY_VALUES
 
 # Regressor column name -> weather element id.
 REGRESSORS = {"air": "mean(air_temperature P1D)", "precip": "sum(precipitation_amount P1D)"}
+TARGET = "avgadultfemalelice"
 LAGS = 6
 HORIZON = 8
 ORDER = (11, 4, 7)
@@ -94,21 +98,32 @@ def forecast_features(targets: DataFrame, nearest: DataFrame, weekly: DataFrame,
     return rows.select("localityno", "timestamp", "target", "split", *cols)
 
 
-def lice_targets(reports: DataFrame, target: str = "avgadultfemalelice") -> DataFrame:
+def lice_targets(reports: DataFrame, target: str = TARGET) -> DataFrame:
     return reports.select("localityno", "timestamp", F.col(target).cast("double").alias("target"))
 
 
-def _inputs(spark: SparkSession, source_dir: str):
-    targets = lice_targets(report_plans.all_reports(spark, source_dir))
+def _inputs(spark: SparkSession, source_dir: str, target: str = TARGET, regressors: Mapping[str, str] = REGRESSORS):
+    """Targets, each site's nearest station, and the weekly ``regressors`` of just those stations."""
+    targets = lice_targets(report_plans.all_reports(spark, source_dir), target)
     nearest = geo.nearest_stations_job(spark, source_dir, k=1)
-    weekly = analysis_weekly_weather(spark, source_dir)
+    chosen = nearest.where("rank = 1").select("station_id").distinct()
+    entries = read_landed(spark, source_dir, "weather_readings", ENTRY_VALUES)
+    near = entries.join(chosen, station_of("sourceId") == F.col("station_id"), "left_semi")
+    weekly = weekly_weather(near, elements=list(regressors.values()), from_year=ALL_YEARS[0], to_year=ALL_YEARS[1])
     return targets, nearest, weekly
 
 
-def forecast_features_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+def features_of(spark: SparkSession, source_dir: str, target: str = TARGET, regressors: Mapping[str, str] = REGRESSORS,
+                lags: int = LAGS, horizon: int = HORIZON) -> DataFrame:
+    """The feature table of all landed sites for a report measure ``target`` and ``regressors`` (column name to weather element)."""
+    return forecast_features(*_inputs(spark, source_dir, target, regressors), dict(regressors), lags, horizon)
+
+
+def forecast_features_job(spark: SparkSession, source_dir: str, path: str | None = None, target: str = TARGET,
+                          regressors: Mapping[str, str] = REGRESSORS, lags: int = LAGS, horizon: int = HORIZON) -> DataFrame:
     """Writes the feature table for the per-site fits and returns it."""
     path = path or table_path(spark, "forecast_features")
-    return store.write_table(forecast_features(*_inputs(spark, source_dir)), path)
+    return store.write_table(features_of(spark, source_dir, target, regressors, lags, horizon), path)
 
 
 def regressor_null_profile(nearest: DataFrame, weekly: DataFrame, regressors: dict[str, str] = REGRESSORS,
@@ -141,31 +156,31 @@ def forecast_recent_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backtests
 
-def backtest_frame(reports: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each site's lice series with its train/test split (the last ``horizon`` weeks are test)."""
-    return holdout_split(lice_targets(reports), ["localityno"], "timestamp", horizon)
+def backtest_frame(reports: DataFrame, horizon: int = HORIZON, target: str = TARGET) -> DataFrame:
+    """Each site's ``target`` series with its train/test split (the last ``horizon`` weeks are test)."""
+    return holdout_split(lice_targets(reports, target), ["localityno"], "timestamp", horizon)
 
 
-def random_walk_backtest(reports: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def random_walk_backtest(reports: DataFrame, horizon: int = HORIZON, target: str = TARGET) -> DataFrame:
     """ARIMA(0,1,0) in closed form: every test week predicts the last train value."""
-    df = backtest_frame(reports, horizon)
+    df = backtest_frame(reports, horizon, target)
     site = Window.partitionBy("localityno")
     last = F.max_by(F.col("target"), F.when(F.col("split") == "train", F.col("timestamp"))).over(site)
     return (df.withColumn("prediction", last).where(F.col("split") == "test")
             .select("localityno", "timestamp", F.col("target").alias("actual"), "prediction"))
 
 
-def random_walk_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return random_walk_backtest(report_plans.all_reports(spark, source_dir))
+def random_walk_backtest_job(spark: SparkSession, source_dir: str, horizon: int = HORIZON, target: str = TARGET) -> DataFrame:
+    return random_walk_backtest(report_plans.all_reports(spark, source_dir), horizon, target)
 
 
-def trend_backtest(reports: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def trend_backtest(reports: DataFrame, horizon: int = HORIZON, target: str = TARGET) -> DataFrame:
     """ARIMA(0,2,0) in closed form: the h-th test week predicts ``b + h (b - a)``.
 
     ``a`` and ``b`` are the last two train values; sites with fewer than two
     train rows get null.
     """
-    df = backtest_frame(reports, horizon)
+    df = backtest_frame(reports, horizon, target)
     site = Window.partitionBy("localityno")
     rn = F.row_number().over(Window.partitionBy("localityno", "split").orderBy(F.col("timestamp").desc()))
     df = df.withColumn("_rn", rn)
@@ -178,52 +193,49 @@ def trend_backtest(reports: DataFrame, horizon: int = HORIZON) -> DataFrame:
             .select("localityno", "timestamp", F.col("target").alias("actual"), pred.alias("prediction")))
 
 
-def trend_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trend_backtest(report_plans.all_reports(spark, source_dir))
+def trend_backtest_job(spark: SparkSession, source_dir: str, horizon: int = HORIZON, target: str = TARGET) -> DataFrame:
+    return trend_backtest(report_plans.all_reports(spark, source_dir), horizon, target)
 
 
 # ---------------------------------------------------------------- model fits
 
-FIT_SCHEMA = ("localityno long, kind string, timestamp date, actual double, prediction double, "
+FIT_SCHEMA = ("localityno long, variant string, kind string, timestamp date, actual double, prediction double, "
               "term string, value double, p_value double, status string")
 
 
-def _fit_site(order, regressors: list[str]):
-    """The per-site fit, run by ``applyInPandas`` on one site's rows."""
+def _fit_site(order: tuple[int, int, int], regressors: list[str]):
+    """The per-site fit, run by ``applyInPandas`` on one site's rows and their differences."""
+    p, d, q = order
+    weights = -np.array(difference_weights(d)[:0:-1], float)  # of the last d values in the next one
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("timestamp")
-        site = int(pdf["localityno"].iloc[0])
         train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
         used = [c for c in regressors if pdf[c].notna().any()]
-        status, result = "ok", None
-        if len(train) == 0:
+        changes = [f"{c}_diff" for c in used]
+        result = None
+        if len(train) <= d:
             status = "too few train rows"
         elif used and pdf[used].isna().any().any():
             status = "null regressors"
         else:
             try:
-                result = fit_arimax(train["target"].to_numpy(float),
-                                    train[used].to_numpy(float) if used else None, order,
-                                    x_future=test[used].to_numpy(float) if used else None,
-                                    horizon=len(test), names=used)
+                result = fit_arma(train["target_diff"].to_numpy(float)[d:], train[changes].to_numpy(float)[d:], p, q,
+                                  test[changes].to_numpy(float), used)
                 status = result.status
-            except Exception as exc:  # one site's failure must not fail the others
+            except (ArithmeticError, ValueError, np.linalg.LinAlgError) as exc:  # one site's failure must not fail the others
                 status = f"fit failed: {type(exc).__name__}"
-        ok = status == "ok"
-        n_test, n_terms = len(test), (len(result.terms) if ok else 0)
-        preds = list(result.forecast) if ok and result.forecast is not None else [None] * n_test
-        return pd.DataFrame({
-            "localityno": [site] * (n_test + n_terms),
-            "kind": ["forecast"] * n_test + ["term"] * n_terms,
-            "timestamp": list(test["timestamp"]) + [None] * n_terms,
-            "actual": list(test["target"].astype(float)) + [None] * n_terms,
-            "prediction": preds + [None] * n_terms,
-            "term": [None] * n_test + (list(result.terms) if ok else []),
-            "value": [None] * n_test + (list(result.params) if ok else []),
-            "p_value": [None] * n_test + (list(result.p_values) if ok else []),
-            "status": [status] * (n_test + n_terms),
-        })
+        ahead = pd.DataFrame({"kind": "forecast", "timestamp": test["timestamp"], "actual": test["target"].astype(float), "prediction": None})
+        terms = pd.DataFrame()
+        if status == "ok":
+            values = list(train["target"].to_numpy(float)[-d:]) if d else []
+            for change in result.forecast:
+                values.append(change + (weights @ values[-d:] if d else 0.0))
+            ahead["prediction"] = values[d:]
+            terms = pd.DataFrame({"kind": "term", "term": result.terms, "value": result.params, "p_value": result.p_values})
+        found = pd.concat([ahead.astype({"prediction": float}), terms])
+        found[["localityno", "variant", "status"]] = pdf["localityno"].iloc[0], pdf["variant"].iloc[0], status
+        return found.reindex(columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
 
     return fit
 
@@ -231,21 +243,26 @@ def _fit_site(order, regressors: list[str]):
 def fit_all_sites(features: DataFrame, regressors: Sequence[str] = (), order=ORDER) -> DataFrame:
     """Fits every site in one job; returns forecast rows and coefficient rows (``kind``).
 
-    The NumPy model code is shipped to the Python workers with the function
-    itself, so executors need only NumPy and pandas, not this package.
-    Fits are CPU-bound while their input is tiny, so adaptive execution would
-    coalesce all sites into a handful of tasks.  The input is checkpointed
-    first (which also means a lost fit task restarts from the stored rows,
-    not from the raw tables), then explicitly repartitioned by site, a
-    shuffle adaptive execution keeps at the requested width; the grouping
-    reuses that partitioning.
+    Rows with split ``train`` are fitted, those with ``test`` predicted.  A
+    column ``variant`` in ``features``, if there is one, gives each site one
+    fit per variant.  Regressors that are wholly null for a site are left out
+    of its fit.
+
+    Differences are taken here for all sites.  The NumPy model code is shipped
+    to the Python workers with the function itself, so executors need only
+    NumPy and pandas, not this package.  Fits are CPU-bound while their input
+    is tiny, so adaptive execution would coalesce all sites into a handful of
+    tasks: the input is stored, then explicitly repartitioned by site, a
+    shuffle that it keeps at the requested width.
     """
     cloudpickle.register_pickle_by_value(arima_module)
-    cols = ["localityno", "timestamp", "target", "split", *regressors]
+    if "variant" not in features.columns:
+        features = features.withColumn("variant", F.lit("backtest"))
+    keys = ["localityno", "variant"]
+    rows = differences(features.select(*keys, "timestamp", "target", "split", *regressors), keys, "timestamp", ["target", *regressors], order[1])
     slots = features.sparkSession.sparkContext.defaultParallelism
-    stored = materialized(features.select(*cols), "fit_input")
-    return (stored.repartition(slots * 4, "localityno")
-            .groupBy("localityno").applyInPandas(_fit_site(tuple(order), list(regressors)), FIT_SCHEMA))
+    return (materialized(rows, "fit_input").repartition(slots * 4, *keys)
+            .groupBy(*keys).applyInPandas(_fit_site(tuple(order), list(regressors)), FIT_SCHEMA))
 
 
 def forecasts(fits: DataFrame) -> DataFrame:
@@ -256,21 +273,24 @@ def coefficients(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("kind") == "term").select("localityno", "term", "value", "p_value")
 
 
-def arimax_forecast_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+def arimax_forecast_job(spark: SparkSession, source_dir: str, path: str | None = None, target: str = TARGET,
+                        regressors: Mapping[str, str] = REGRESSORS, lags: int = LAGS, horizon: int = HORIZON, order=ORDER) -> DataFrame:
     """Backtests every site with weather regressors; writes the forecasts and returns them."""
     path = path or table_path(spark, "arimax_forecast")
-    fits = fit_all_sites(forecast_features(*_inputs(spark, source_dir)), feature_columns())
-    return store.write_table(forecasts(fits), path)
+    features = features_of(spark, source_dir, target, regressors, lags, horizon)
+    return store.write_table(forecasts(fit_all_sites(features, feature_columns(tuple(regressors), lags), order)), path)
 
 
-def arimax_coefficients_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def arimax_coefficients_job(spark: SparkSession, source_dir: str, target: str = TARGET, regressors: Mapping[str, str] = REGRESSORS,
+                            lags: int = LAGS, horizon: int = HORIZON, order=ORDER) -> DataFrame:
     """Every site's fitted regression-with-ARIMA-errors terms with value and p-value."""
-    return coefficients(fit_all_sites(forecast_features(*_inputs(spark, source_dir)), feature_columns()))
+    features = features_of(spark, source_dir, target, regressors, lags, horizon)
+    return coefficients(fit_all_sites(features, feature_columns(tuple(regressors), lags), order))
 
 
-def arima_forecast_plain_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def arima_forecast_plain_job(spark: SparkSession, source_dir: str, target: str = TARGET, horizon: int = HORIZON, order=ORDER) -> DataFrame:
     """Backtests every site from its lice series alone."""
-    return forecasts(fit_all_sites(backtest_frame(report_plans.all_reports(spark, source_dir))))
+    return forecasts(fit_all_sites(backtest_frame(report_plans.all_reports(spark, source_dir), horizon, target), order=order))
 
 
 def forecast_accuracy(predictions: dict[str, DataFrame]) -> DataFrame:
