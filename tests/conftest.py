@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED_TABLES = ("farm_week_responses", "farm_reports", "weather_stations", "series_catalog", "weather_readings")
+LANDED_TABLES = ("farm_week_responses", "farm_reports", "weather_stations", "series_catalog", "weather_readings", "weather_outlooks")
 
 
 def data_root() -> str:

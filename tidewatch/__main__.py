@@ -15,14 +15,14 @@ import inspect
 import json
 import sys
 
-from tidewatch.plans import forecast, geo, health, reports, sites, tables, weather
+from tidewatch.plans import forecast, geo, health, outlook, regressors, reports, sites, tables, weather
 from tidewatch.streaming import jobs as streams
 
 
 def available_jobs() -> dict:
     """Job name -> function taking (spark, source_dir)."""
     found = {}
-    for module in (sites, reports, health, weather, geo, forecast, tables):
+    for module in (sites, reports, health, weather, geo, forecast, regressors, outlook, tables):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 found[name.removesuffix("_job")] = fn

@@ -102,7 +102,7 @@ def lice_targets(reports: DataFrame, target: str = TARGET) -> DataFrame:
     return reports.select("localityno", "timestamp", F.col(target).cast("double").alias("target"))
 
 
-def _inputs(spark: SparkSession, source_dir: str, target: str = TARGET, regressors: Mapping[str, str] = REGRESSORS):
+def forecast_inputs(spark: SparkSession, source_dir: str, target: str = TARGET, regressors: Mapping[str, str] = REGRESSORS):
     """Targets, each site's nearest station, and the weekly ``regressors`` of just those stations."""
     targets = lice_targets(report_plans.all_reports(spark, source_dir), target)
     nearest = geo.nearest_stations_job(spark, source_dir, k=1)
@@ -116,7 +116,7 @@ def _inputs(spark: SparkSession, source_dir: str, target: str = TARGET, regresso
 def features_of(spark: SparkSession, source_dir: str, target: str = TARGET, regressors: Mapping[str, str] = REGRESSORS,
                 lags: int = LAGS, horizon: int = HORIZON) -> DataFrame:
     """The feature table of all landed sites for a report measure ``target`` and ``regressors`` (column name to weather element)."""
-    return forecast_features(*_inputs(spark, source_dir, target, regressors), dict(regressors), lags, horizon)
+    return forecast_features(*forecast_inputs(spark, source_dir, target, regressors), dict(regressors), lags, horizon)
 
 
 def forecast_features_job(spark: SparkSession, source_dir: str, path: str | None = None, target: str = TARGET,
@@ -138,7 +138,7 @@ def regressor_null_profile(nearest: DataFrame, weekly: DataFrame, regressors: di
 
 
 def regressor_null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, nearest, weekly = _inputs(spark, source_dir)
+    _, nearest, weekly = forecast_inputs(spark, source_dir)
     return regressor_null_profile(nearest, weekly)
 
 
@@ -225,17 +225,16 @@ def _fit_site(order: tuple[int, int, int], regressors: list[str]):
                 status = result.status
             except (ArithmeticError, ValueError, np.linalg.LinAlgError) as exc:  # one site's failure must not fail the others
                 status = f"fit failed: {type(exc).__name__}"
-        ahead = pd.DataFrame({"kind": "forecast", "timestamp": test["timestamp"], "actual": test["target"].astype(float), "prediction": None})
-        terms = pd.DataFrame()
+        ahead, terms = [None] * len(test), []
         if status == "ok":
             values = list(train["target"].to_numpy(float)[-d:]) if d else []
             for change in result.forecast:
                 values.append(change + (weights @ values[-d:] if d else 0.0))
-            ahead["prediction"] = values[d:]
-            terms = pd.DataFrame({"kind": "term", "term": result.terms, "value": result.params, "p_value": result.p_values})
-        found = pd.concat([ahead.astype({"prediction": float}), terms])
-        found[["localityno", "variant", "status"]] = pdf["localityno"].iloc[0], pdf["variant"].iloc[0], status
-        return found.reindex(columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
+            ahead, terms = values[d:], zip(result.terms, result.params, result.p_values)
+        own = pdf["localityno"].iloc[0], pdf["variant"].iloc[0]
+        rows = [(*own, "forecast", t, y, f, None, None, None, status) for t, y, f in zip(test["timestamp"], test["target"].astype(float), ahead)]
+        rows += [(*own, "term", None, None, None, *term, status) for term in terms]
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")], dtype=object)
 
     return fit
 
@@ -314,7 +313,7 @@ def forecast_accuracy(predictions: dict[str, DataFrame]) -> DataFrame:
 def forecast_accuracy_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backtest errors of the weather-regression ARIMA, the plain ARIMA and the two closed-form baselines."""
     reports = report_plans.all_reports(spark, source_dir)
-    with_weather = forecasts(fit_all_sites(forecast_features(*_inputs(spark, source_dir)), feature_columns()))
+    with_weather = forecasts(fit_all_sites(forecast_features(*forecast_inputs(spark, source_dir)), feature_columns()))
     plain = forecasts(fit_all_sites(backtest_frame(reports)))
     return forecast_accuracy({"arimax": with_weather, "arima": plain,
                               "random_walk": random_walk_backtest(reports), "trend": trend_backtest(reports)})

@@ -8,6 +8,7 @@ turns an unexpected change in the landed data into a visible error.
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -126,6 +127,15 @@ ENTRY_VALUES = _struct(
     ("fetched_at", TimestampType()),
 )
 
+# One landed outlook: the values expected at a station on the coming Sundays.
+OUTLOOKS = _struct(
+    ("response_id", LongType()),
+    ("sourceId", StringType()),
+    ("issuedAt", TimestampType()),
+    ("fetched_at", TimestampType()),
+    ("weeks", ArrayType(_struct(("sunday", DateType()), ("elementId", StringType()), ("value", DoubleType()), ("unit", StringType())))),
+)
+
 # Landed table name -> declared schema.
 LANDED = {
     "farm_week_responses": WEEK_PAGES,
@@ -133,4 +143,5 @@ LANDED = {
     "weather_stations": STATIONS,
     "series_catalog": SERIES_CATALOG,
     "weather_readings": WEATHER_ENTRIES,
+    "weather_outlooks": OUTLOOKS,
 }
