@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidewatch.plans import reports, sites
 from tidewatch.sources import store
+from tidewatch.sources.schemas import LANDED
 from tidewatch.streaming import jobs
 
 
@@ -123,10 +126,11 @@ def test_partitioned_upsert_rewrites_only_touched_parts(spark):
     schema = "k long, year int, v string, fetched long"
     store.upsert_partitioned(spark.createDataFrame([(1, 2020, "a", 1), (2, 2021, "b", 1)], schema),
                              path, ["k"], ["fetched"], "year")
-    before = store.list_versions(spark, f"{path}/part_year=2020")
+    files = lambda year: sorted(store.read_partitioned(spark, path, "year", values=[year]).inputFiles())
+    before = files(2020), files(2021)
     touched = store.upsert_partitioned(spark.createDataFrame([(2, 2021, "c", 2), (3, 2021, "d", 1)], schema),
                                        path, ["k"], ["fetched"], "year")
-    assert touched == [2021] and store.list_versions(spark, f"{path}/part_year=2020") == before
+    assert touched == [2021] and files(2020) == before[0] and files(2021) != before[1]
     got = sorted((r.k, r.v) for r in store.read_partitioned(spark, path, "year").collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
     assert store.read_partitioned(spark, fresh("none"), "year", missing_ok=True) is None
@@ -157,3 +161,62 @@ def test_merges_are_idempotent_and_equal_a_full_reload(spark, small_dir):
         reports.merge_site_reports(part, rpath)
     assert_same(reports.read_merged_reports(spark, rpath), reports.all_reports(spark, small_dir).toPandas(),
                 json_cols=("bathtreatments", "infeedtreatments", "cleanerfish", "mechanicalremoval"))
+
+
+def test_a_merge_reads_its_batch_once_and_a_failed_one_changes_nothing(spark):
+    path, schema = fresh("t"), "k long, year int, v string, fetched long"
+    store.upsert_partitioned(spark.createDataFrame([(y, y, "old", 1) for y in range(2019, 2024)], schema), path, ["k"], ["fetched"], "year")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    batch = spark.createDataFrame([(y, y, "new", 2) for y in range(2019, 2024)], schema).mapInPandas(counted, schema)
+    broken = batch.withColumn("v", F.when(F.col("k") == 2021, F.raise_error(F.lit("broken on purpose"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="broken on purpose"):
+        store.upsert_partitioned(broken, path, ["k"], ["fetched"], "year")
+    content = lambda: sorted((r.k, r.v) for r in store.read_partitioned(spark, path, "year").collect())
+    assert content() == [(y, "old") for y in range(2019, 2024)]
+    read.value = 0
+    assert sorted(store.upsert_partitioned(batch, path, ["k"], ["fetched"], "year")) == list(range(2019, 2024))
+    assert read.value == 5 and content() == [(y, "new") for y in range(2019, 2024)]
+
+
+def test_prevalence_survives_a_crash_between_state_and_counts(spark, monkeypatch):
+    """A site-week moves to another week; the run dies after the state is written and before the counts are."""
+    def page(response, week, flag):
+        entry = (11, 7, "Made-up farm", "M", 60.0, 5.0, flag, False, False, True, 0.1, 2021, week)
+        return (response, dt.datetime(2021, 6, response), 2021, week, [entry])
+
+    folder, root = tempfile.mkdtemp(prefix="tidewatch-landing-"), fresh("stream")
+    land = lambda n, *pages: spark.createDataFrame(list(pages), LANDED["farm_week_responses"]).coalesce(1).write.parquet(f"{folder}/raw-{n}")
+    for n, rows in enumerate(([page(1, 3, True)], [page(2, 5, False)])):
+        land(n, *rows)
+        part = next(f for f in os.listdir(f"{folder}/raw-{n}") if f.endswith(".parquet"))
+        os.link(f"{folder}/raw-{n}/{part}", f"{folder}/farm_week_responses-{n}.parquet")
+        if n == 0:
+            assert [(r.flagged, r.sites) for r in jobs.stream_pd_prevalence(spark, folder, root=root).collect()] == [(1, 1)]
+    write = store.write_table
+
+    def dies(df, path, *args, **settings):
+        if path.endswith("weekly_counts"):
+            raise RuntimeError("lost on purpose")
+        return write(df, path, *args, **settings)
+
+    monkeypatch.setattr(store, "write_table", dies)
+    with pytest.raises(Exception, match="lost on purpose"):
+        jobs.stream_pd_prevalence(spark, folder, root=root)
+    monkeypatch.setattr(store, "write_table", write)
+    found = jobs.stream_pd_prevalence(spark, folder, root=root).collect()
+    assert [(r.timestamp, r.flagged, r.sites) for r in found] == [(dt.date(2021, 2, 1), 0, 1)]
+
+
+def test_every_entry_is_either_quarantined_or_passed_on(spark, small_dir):
+    root = fresh("stream")
+    bad = jobs.stream_readings_quarantine(spark, small_dir, root=root).count()
+    assert jobs.stream_readings_quarantine(spark, small_dir, root=root).count() == bad > 0
+    entries = spark.read.parquet(f"{small_dir}/weather_readings.parquet")
+    assert spark.read.parquet(f"{root}/entries").count() == entries.count()
+    assert jobs.usable_readings(spark, root).count() > 0

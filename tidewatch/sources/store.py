@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,54 +110,73 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _part_folder(path: str, column: str, value) -> str:
-    return f"{path.rstrip('/')}/part_{column}={value}"
+# ------------------------------------------------------------------ tables kept in parts
+# A version of such a table holds only the parts that its write touched: one
+# folder per value of the part column, all written by one job.  Each part is
+# read from the latest finished version that has it.
+
+def _latest_parts(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Part value, as folders spell it, to the folder with its latest content."""
+    finished = {_folder(path, v).rsplit("/", 1)[1]: v for v in list_versions(spark, path)}
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{_folder(path, '*')}/part_{column}=*")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    latest: dict[str, tuple[int, str]] = {}
+    for status in found or ():
+        folder = status.getPath().toString()
+        version, part = folder.split("/")[-2:]
+        if version in finished:
+            latest[part] = max(latest.get(part, (-1, "")), (finished[version], folder))
+    return {part.partition("=")[2]: folder for part, (_, folder) in latest.items()}
+
+
+def read_partitioned(spark: SparkSession, path: str, column: str, missing_ok: bool = False, values: Sequence | None = None) -> DataFrame | None:
+    """The latest content of every part of a table written by :func:`upsert_partitioned`, or of the parts ``values``."""
+    folders = _latest_parts(spark, path, column)
+    if values is not None:
+        wanted = {"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values}
+        folders = {v: f for v, f in folders.items() if v in wanted}
+    if not folders:
+        if missing_ok:
+            return None
+        raise TableMissing(path)
+    return spark.read.parquet(*(f for _, f in sorted(folders.items())))
 
 
 def rewrite_parts(batch: DataFrame, path: str, column: str, merge) -> list:
-    """Rewrites only the parts (values of ``column``) that ``batch`` touches.
-
-    For each touched value, ``merge(current, rows)`` gets the part's current
-    content (``None`` when new) and the batch rows of that part, and returns
-    the new content, or ``None`` to leave the part as it is.  The distinct
-    values touched are collected to choose the parts (a handful of years, not
-    rows).  Returns the values touched.
+    """Rewrites the parts (values of ``column``) that ``batch`` touches, all in one write.
+
+    ``merge(current, rows)`` gets the content of the touched parts (``None``
+    if all are new) and the batch, and returns their new content, or ``None``
+    to leave them as they are.  The batch is stored first, so what it comes
+    from is read once however many parts it touches.  A write that fails
+    changes nothing.  The distinct values touched are collected to choose the
+    parts (a handful of years, not rows).  Returns them.
     """
     spark = batch.sparkSession
-    values = [row[0] for row in batch.select(column).distinct().collect()]
-    for value in values:
-        folder = _part_folder(path, column, value)
-        merged = merge(read_table(spark, folder, missing_ok=True), batch.where(F.col(column).eqNullSafe(F.lit(value))))
-        if merged is not None:
-            write_table(merged, folder)
+    stored = f"{path.rstrip('/')}/batch-{uuid.uuid4().hex}"
+    rows = materialize(batch, stored)
+    values = [row[0] for row in rows.select(column).distinct().collect()]
+    merged = merge(read_partitioned(spark, path, column, missing_ok=True, values=values), rows) if values else None
+    if merged is not None:
+        versions = list_versions(spark, path)
+        folder = _folder(path, max(time.time_ns(), versions[-1] + 1 if versions else 0))
+        merged.withColumn(f"part_{column}", F.col(column)).write.partitionBy(f"part_{column}").mode("errorifexists").parquet(folder)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stored)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
     return values
 
 
 def upsert_partitioned(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str],
                        column: str) -> list:
-    """Upserts ``batch`` into a table kept as one versioned table per value of ``column``.
+    """Upserts ``batch`` into a table kept in one part per value of ``column``.
 
     ``column`` should be a function of the key (for example the year of a
     week key), so each key lives in one part; only the parts the batch
-    touches are rewritten.  Per key the row greatest by ``order_by`` wins.
-    Returns the values touched.
+    touches are rewritten.  Per key and part the row greatest by ``order_by``
+    wins.  Returns the values touched.
     """
     def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
         both = rows if current is None else current.select(*rows.columns).unionByName(rows)
-        return latest_by_key(both, keys, order_by)
+        return latest_by_key(both, list(dict.fromkeys([*keys, column])), order_by)
 
     return rewrite_parts(batch, path, column, merge)
-
-
-def read_partitioned(spark: SparkSession, path: str, column: str, missing_ok: bool = False) -> DataFrame | None:
-    """The latest version of every part of a table written by :func:`upsert_partitioned`."""
-    pattern = re.compile(rf"part_{re.escape(column)}=([^/]+)/{VERSION_COLUMN}=(\d+)")
-    latest: dict[str, int] = {}
-    for folder in _finished(spark, _folder(_part_folder(path, column, "*"), "*")):
-        value, version = pattern.search(folder).groups()
-        latest[value] = max(latest.get(value, -1), int(version))
-    if not latest:
-        if missing_ok:
-            return None
-        raise TableMissing(path)
-    return spark.read.parquet(*[f"{path.rstrip('/')}/part_{column}={v}/{VERSION_COLUMN}={n}" for v, n in sorted(latest.items())])

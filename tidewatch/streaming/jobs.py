@@ -17,7 +17,7 @@ shared folder, and can be stopped and restarted at any point:
 With ``trigger="available"`` a job processes everything landed so far and
 stops (the mode used for scheduled runs and tests); ``trigger="continuous"``
 with a processing interval keeps running: the job then returns the query handle
-(a list of two for the quarantine) and its tables are read separately.
+and its tables are read separately.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ APPLIED = "applied_batch"
 MAX_FILE_AGE = "36500d"
 # Part of every stream's folder name: bump it when the layout of stream state changes,
 # so a new release starts fresh state instead of resuming an incompatible one.
-STATE_LAYOUT = "5"
+STATE_LAYOUT = "6"
 
 
 def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -161,19 +161,23 @@ def stream_pd_prevalence(spark: SparkSession, source_dir: str, root: str | None
     Each batch upserts the site-week state (kept per year), then recounts
     only the weeks it can have changed (the weeks of its rows and of the
     rows it replaces) from the current state, so a revised flag replaces its
-    old value instead of adding to it.
+    old value instead of adding to it.  Those weeks are stored under the
+    batch's number before the state changes: a batch replayed after a failure
+    no longer finds the rows it replaced, but still knows their weeks.
     """
     root = root or stream_root(spark, "pd_prevalence", source_dir)
     state, output = f"{root}/site_weeks", f"{root}/weekly_counts"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = site_plans.site_week_table(batch)
-        ids = rows.select("localityweekid").distinct()
-        before = store.read_partitioned(spark, state, "year", missing_ok=True)
-        weeks = rows.select("timestamp")
-        if before is not None:
-            weeks = weeks.unionByName(before.join(ids, "localityweekid", "left_semi").select("timestamp"))
-        touched = materialized(weeks.distinct(), "touched_weeks")
+        touched = store.read_table(spark, f"{root}/touched_weeks/{batch_id}", missing_ok=True)
+        if touched is None:
+            ids = rows.select("localityweekid").distinct()
+            before = store.read_partitioned(spark, state, "year", missing_ok=True)
+            weeks = rows.select("timestamp")
+            if before is not None:
+                weeks = weeks.unionByName(before.join(ids, "localityweekid", "left_semi").select("timestamp"))
+            touched = store.write_table(weeks.distinct(), f"{root}/touched_weeks/{batch_id}")
         store.upsert_partitioned(rows, state, ["localityweekid"], site_plans.ORDER, "year")
         current = _current_site_weeks(spark, state)
         if current is None:
@@ -253,23 +257,26 @@ def stream_readings_quarantine(spark: SparkSession, source_dir: str, root: str |
                                files_per_batch: int | None = None) -> DataFrame:
     """Diverts unusable weather entries to a quarantine folder and passes the rest on as readings.
 
-    Two file-sink queries over the same landed stream, each with its own
-    checkpoint, so neither a quarantined entry nor a reading is written twice.
+    Each entry is classified once: one file sink writes both folders, so
+    every entry lands in exactly one of them and a restart writes none twice.
     The station lookup is a stream-static join against the station catalogue.
     """
     root = root or stream_root(spark, "readings_quarantine", source_dir)
-    stations = read_landed(spark, source_dir, "weather_stations")
-    checked = quarantine_reasons(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES), stations)
-    bad = checked.where(F.col("reason").isNotNull()).select("response_id", "sourceId", "referenceTime", "reason")
-    good = _analysis_readings(checked.where(F.col("reason").isNull()).drop("reason"))
-    queries = []
-    for df, name in ((bad, "quarantine"), (good, "readings")):
-        writer = (df.writeStream.format("parquet").option("path", f"{root}/{name}")
-                  .option("checkpointLocation", f"{root}/checkpoint-{name}").outputMode("append"))
-        queries.append(_run(writer, trigger, interval))
-    if trigger != "available":
-        return queries
-    return spark.read.schema(bad.schema).parquet(f"{root}/quarantine")
+    checked = quarantine_reasons(landed_stream(spark, source_dir, "weather_readings", files_per_batch, ENTRY_VALUES),
+                                 read_landed(spark, source_dir, "weather_stations"))
+    sorted_out = checked.withColumn("entries", F.when(F.col("reason").isNull(), "usable").otherwise("quarantined"))
+    writer = (sorted_out.writeStream.format("parquet").option("path", f"{root}/entries").partitionBy("entries")
+              .option("checkpointLocation", f"{root}/checkpoint").outputMode("append"))
+    running = _run(writer, trigger, interval)
+    if running is not None:
+        return running
+    written = spark.read.schema(sorted_out.schema).parquet(f"{root}/entries")
+    return written.where("entries = 'quarantined'").select("response_id", "sourceId", "referenceTime", "reason")
+
+
+def usable_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings of the entries that :func:`stream_readings_quarantine` passed on below ``root``."""
+    return _analysis_readings(spark.read.parquet(f"{root}/entries").where("entries = 'usable'").select(ENTRY_VALUES.names))
 
 
 def bucket_partials(rows: DataFrame) -> DataFrame:
@@ -321,17 +328,16 @@ def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None
     State is one summary row per series and week bucket (see
     :func:`bucket_partials`), so its size follows series x weeks, not the
     number of readings, and it is kept per year: each batch folds its
-    summaries into the years it touches (a year that already holds the batch
-    is skipped on replay), then re-samples only the series the batch touched.
+    summaries into the years it touches (all in one write, skipped on replay), then re-samples only the series the batch touched.
     """
     root = root or stream_root(spark, "weekly_weather", source_dir)
     state_path, weekly_path = f"{root}/week_buckets", f"{root}/weekly"
     lo, hi = ALL_YEARS
     start, end = dt.date(lo, 1, 1).isoformat(), dt.date(hi, 12, 31).isoformat()
 
-    def merge_part(current: DataFrame | None, rows: DataFrame, batch_id: int) -> DataFrame | None:
+    def merge_parts(current: DataFrame | None, rows: DataFrame, batch_id: int) -> DataFrame | None:
         if current is not None and current.agg(F.max(APPLIED)).first()[0] >= batch_id:
-            return None  # this part already holds the batch (a replay after a failure)
+            return None  # all years were written at once, so they hold the batch already (a replay after a failure)
         rows = rows.drop("year")
         merged = rows if current is None else merge_bucket_state(current.drop(APPLIED, "year"), rows)
         return merged.withColumns({"year": F.year("week").cast("int"), APPLIED: F.lit(batch_id)})
@@ -340,7 +346,7 @@ def stream_weekly_weather(spark: SparkSession, source_dir: str, root: str | None
         partials = materialized(bucket_partials(_analysis_readings(batch))
                                 .withColumn("year", F.year("week").cast("int")), "week_partials")
         touched = partials.select(*SERIES_KEYS).distinct()
-        store.rewrite_parts(partials, state_path, "year", lambda cur, rows: merge_part(cur, rows, batch_id))
+        store.rewrite_parts(partials, state_path, "year", lambda current, rows: merge_parts(current, rows, batch_id))
         if _last_applied(spark, weekly_path) < batch_id:
             state = store.read_partitioned(spark, state_path, "year", missing_ok=True)
             if state is None:
