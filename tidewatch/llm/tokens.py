@@ -5,15 +5,16 @@ from __future__ import annotations
 import os
 import re
 import struct
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 END = b"\0\0\0\0"
-#: Words of a kind (with or without a space) remembered by a Python worker; beyond that it starts over, so its memory stays bounded.
-REMEMBERED = 500_000
+#: Words of a kind (with or without a space) remembered by a Python worker, none longer than ``LONGEST`` characters.  Beyond that
+#: it forgets those that it hasn't met since it last forgot some, so its memory stays bounded.
+REMEMBERED, LONGEST = 500_000, 40
 
 
 class TokenEncoder:
@@ -41,29 +42,36 @@ class TokenEncoder:
         """Ids of a run of letters: nothing to split or normalize, so only the pairs are merged."""
         if not self.spaces:
             word = word.lower()
-        return _packed([t.id for t in self.pairs.tokenize(word.encode().decode("latin-1").translate(_BYTE_SIGNS))])
+        # ASCII letters are their own signs
+        signs = word.replace(" ", _SPACE_SIGN) if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return _packed([t.id for t in self.pairs.tokenize(signs)])
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if max(len(self.words), len(self.bare)) > REMEMBERED:
-            self.words.clear()
-            self.bare.clear()
+        for words in (self.words, self.bare):
+            if len(words) > REMEMBERED // 2:
+                words.forget()
         if not self.spaces:
             return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
-        if _LOOSE_SPACE.search(text):
-            return self.whole(text)
         first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.words.__getitem__, rest))
+        try:
+            return b"".join((self.bare[first], *map(self.words.__getitem__, rest)))
+        except _LooseSpace:
+            return self.whole(text)
+
+
+class _LooseSpace(Exception):
+    """White space next to a space: its tokens depend on more than one word."""
 
 
-_LOOSE_SPACE = re.compile(r"\s | \s|^ | $")
 _DOUBLE_SPACE = re.compile(r"\s\s")
 #: Western letters, which lower-case one to one, with ASCII marks behind them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 #: Byte-pair vocabularies write bytes without a printable sign as the characters from 256 on, in order.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_SPACE_SIGN = chr(_BYTE_SIGNS[32])
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -74,22 +82,46 @@ class _Words(dict):
     """Ids by word, each with ``before`` in front; ``bare`` has those of words that start a line."""
 
     def __init__(self, encoder: TokenEncoder, before: str, bare: dict | None):
-        self.encoder, self.before, self.bare = encoder, before, bare
+        self.encoder, self.before, self.bare, self.older = encoder, before, self if bare is None else bare, {}
+
+    def forget(self) -> None:
+        """Keeps the words met since the last call at hand and drops those before."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        if self.bare is not None and "\n" in word:
-            lines = word.split("\n")
-            if all(lines) and not _DOUBLE_SPACE.search(word):  # line breaks between words are tokens of their own
-                return self[lines[0]] + b"".join(self.bare["\n"] + self.bare[x] for x in lines[1:])
+        found = self.older.get(word)
+        if found is None:
+            if self.encoder.spaces and "\n" in word:
+                return self.across_lines(word)
+            found = self.ids(word)
+        if len(word) <= LONGEST:
+            self[word] = found
+        return found
+
+    def across_lines(self, word: str) -> bytes:
+        """Ids of words with single line breaks between them, which are tokens of their own."""
+        lines = word.split("\n")
+        if _DOUBLE_SPACE.search(word) or not all(lines):
+            if word[0].isspace() or word[-1].isspace():
+                raise _LooseSpace
+            return self.encoder.whole(self.before + word)
+        return self[lines[0]] + b"".join(self.bare.line_break + self.bare[x] for x in lines[1:])
+
+    @cached_property
+    def line_break(self) -> bytes:
+        return self.encoder.whole("\n")
+
+    def ids(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
         if plain is None:
-            found = self.encoder.whole(self.before + word)
-        elif plain[2]:  # marks after a word are tokens of their own too
-            found = self[plain[1]] + self.encoder.bare[plain[2]]
-        else:
-            found = self.encoder.letters(self.before + word)
-        self[word] = found
-        return found
+            if self.encoder.spaces and (not word or word[0].isspace() or word[-1].isspace()):
+                raise _LooseSpace
+            return self.encoder.whole(self.before + word)
+        letters, marks = plain.groups()
+        if marks:  # tokens of their own too; the letters alone are remembered only once they are met alone
+            return (self.get(letters) or self.encoder.letters(self.before + letters)) + self.encoder.bare[marks]
+        return self.encoder.letters(self.before + letters)
 
 
 @lru_cache(maxsize=1)
