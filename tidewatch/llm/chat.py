@@ -62,7 +62,8 @@ def maximal_conversations(numbered: DataFrame) -> DataFrame:
 
 def rendered(numbered: DataFrame, chosen: DataFrame, turns_per_text: int = TURNS_PER_TEXT) -> DataFrame:
     """(conv_id, part, n_turns, text): the turns of the ``chosen`` conversations with role marks, a text per ``turns_per_text`` turns."""
-    turn = F.concat(F.lit(OPEN), F.coalesce("role", F.lit("user")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(CLOSE))
+    said = lambda column, default: F.replace(F.coalesce(column, F.lit(default)), F.lit("<|im_"), F.lit("<| im_"))  # no marks but our own
+    turn = F.concat(F.lit(OPEN), said("role", "user"), F.lit("\n"), said("text", ""), F.lit(CLOSE))
     rows = numbered.join(broadcast_if_small(chosen.select("conv_id")), "conv_id")
     texts = rows.groupBy("conv_id", F.floor(F.col("at") / turns_per_text).cast("int").alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("at", turn.alias("text")))).alias("turns"))

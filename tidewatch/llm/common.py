@@ -13,7 +13,7 @@ from tidewatch.plans.common import materialized
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-__all__ = ["SPACE", "WORD", "ascii_lower", "broadcast_if_small", "let", "materialized", "read_table", "sample_rows"]
+__all__ = ["SPACE", "WORD", "ascii_lower", "broadcast_if_small", "let", "materialized", "read_table", "running", "sample_rows"]
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -38,6 +38,27 @@ def sample_rows(docs: DataFrame, key: str, count: int) -> DataFrame:
     return docs.where(F.xxhash64(key) <= F.lit(chosen)) if chosen is not None else docs.limit(0)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """``df`` (narrow rows, stored or cheap to count) marked for broadcast when it has at most ``rows`` rows."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000, size: Column | None = None) -> DataFrame:
+    """``df`` (stored or cheap to count) marked for broadcast when it has at most ``rows`` rows, or values by ``size``, each row's number of them."""
+    if size is None:
+        return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    return F.broadcast(df) if (df.agg(F.sum(size + 1)).first()[0] or 0) <= rows else df
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], start: int, block: int = 64) -> Column:
+    """For each of the integers ``values``, all up to it merged into ``start``.
+
+    An array that grows is copied for every value, so short blocks are merged
+    on their own and then joined with what all blocks before them come to.
+    """
+    def plain(numbers: Column) -> Column:
+        step = lambda done, x: let(merge(done["last"], x), lambda last: F.struct(last.alias("last"), F.concat(done["all"], F.array(last)).alias("all")))
+        empty = F.struct(F.lit(start).alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(numbers, empty, step, lambda done: done["all"])
+
+    def joined(blocks: Column) -> Column:
+        before = F.concat(F.array(F.lit(start)), plain(F.transform(blocks, lambda b: F.element_at(b, -1))))
+        return let(before, lambda earlier: F.flatten(F.transform(blocks, lambda b, i: let(F.get(earlier, i), lambda e: F.transform(b, lambda x: merge(e, x))))))
+
+    cut = lambda xs: F.transform(F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / block).cast("int")), lambda b: plain(F.slice(xs, b * block + 1, F.lit(block))))
+    return let(values, lambda xs: F.when(F.size(xs) <= block, plain(xs)).otherwise(let(cut(xs), joined)))

@@ -56,34 +56,31 @@ def postings(stored: DataFrame, terms: DataFrame) -> DataFrame:
 
 def rarest_terms(items: DataFrame, stored: DataFrame, window: int = WINDOW, rarest: int = RAREST) -> DataFrame:
     """(item, offset, term): for every window of each item, its ``rarest`` terms by their count in all documents."""
-    terms = items.select("item", F.posexplode("terms").alias("offset", "term"))
+    terms = items.select("item", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
     counts = postings(stored, broadcast_if_small(terms.select("term").distinct())).groupBy("term").count()
     counted = terms.join(counts, "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    starts = items.select("item", F.explode(F.sequence(F.lit(0), F.greatest(F.size("terms") - window, F.lit(0)))).alias("start"))
-    inside = starts.join(counted, "item").where(F.col("offset").between(F.col("start"), F.col("start") + window - 1))
+    first, last = F.greatest(F.col("offset") - (window - 1), F.lit(0)), F.least("offset", F.greatest(F.col("size") - window, F.lit(0)))
+    inside = counted.withColumn("start", F.explode(F.sequence(F.least(first, last), last)))
     order = Window.partitionBy("item", "start").orderBy("count", "offset")
     return inside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rarest).select("item", "offset", "term").distinct()
 
 
-def alignments(stored: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(key, item, shift): where in a document an item may start, by the agreement of its rarest terms."""
-    probes = materialized(rarest_terms(items, stored, window), "item-probes")
+def alignments(stored: DataFrame, items: DataFrame, probes: DataFrame) -> DataFrame:
+    """(key, item, shift): where in a document an item may start, by the agreement of its rarest terms ``probes``."""
     lists = postings(stored, broadcast_if_small(probes))
     agree = lists.groupBy("key", "item", (F.col("at") - F.col("offset")).alias("shift")).agg(F.count("*").alias("agreeing"))
     needed = items.select("item", F.least(F.size("terms"), F.lit(RAREST)).alias("needed"))
     return agree.join(broadcast_if_small(needed), "item").where(F.col("agreeing") >= F.col("needed")).drop("agreeing", "needed")
 
 
-def near_matches(docs: DataFrame, items: DataFrame, slack: int = 5, share: float = 0.8) -> DataFrame:
-    """Proximity matches (doc_id, item_id, n_terms): at least ``share`` of an item's rarest terms, each up to ``slack`` words off its place."""
-    stored, items = stored_terms(docs), materialized(item_terms(items), "items")
-    probes = materialized(rarest_terms(items, stored), "item-probes")
+def near_matches(stored: DataFrame, items: DataFrame, probes: DataFrame, slack: int = 5, share: float = 0.8) -> DataFrame:
+    """Proximity matches (key, item_id, n_terms): at least ``share`` of an item's rarest terms ``probes``, each up to ``slack`` words off its place."""
     sizes = probes.groupBy("item").agg(F.count("*").alias("size"))
     shifts = postings(stored, broadcast_if_small(probes)).withColumn("bin", F.floor((F.col("at") - F.col("offset")) / (2 * slack)))
-    both = shifts.select("key", "item", "offset", F.explode(F.array("bin", F.col("bin") + 1)).alias("bin"))
-    found = both.groupBy("key", "item", "bin").agg(F.count_distinct("offset").alias("n"))
+    both = shifts.select("key", "item", "offset", F.explode(F.array("bin", F.col("bin") + 1)).alias("bin")).distinct()
+    found = both.groupBy("key", "item", "bin").agg(F.count("*").alias("n"))
     best = found.groupBy("key", "item").agg(F.max("n").alias("n_terms")).join(sizes, "item").where(F.col("n_terms") >= share * F.col("size"))
-    return best.join(items.select("item", "item_id"), "item").join(stored.select("key", "doc_id"), "key").select("doc_id", "item_id", "n_terms")
+    return best.join(items.select("item", "item_id"), "item").select("key", "item_id", "n_terms")
 
 
 def _covered(terms: Column, match: Column, window: int) -> Column:
@@ -95,36 +92,45 @@ def _covered(terms: Column, match: Column, window: int) -> Column:
     return F.flatten(F.transform(starts, lambda s: F.sequence(match["shift"] + s, match["shift"] + s + size - 1)))
 
 
-def exact_matches(stored: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def exact_matches(stored: DataFrame, items: DataFrame, probes: DataFrame, window: int = WINDOW) -> DataFrame:
     """(key, hits) of the documents in which windows of ``items`` occur: per item its id and the word positions it covers."""
-    found = alignments(stored, items, window)
-    matches = materialized(found.join(broadcast_if_small(items), "item").groupBy("key").agg(
+    found = alignments(stored, items, probes)
+    matches = materialized(found.join(broadcast_if_small(items, size=F.size("terms")), "item").groupBy("key").agg(
         F.collect_list(F.struct("item_id", "shift", "terms")).alias("matches")), "item-matches")
-    joined = stored.select("key", "terms").join(broadcast_if_small(matches, 100_000), "key")
+    joined = stored.select("key", "terms").join(broadcast_if_small(matches, size=F.aggregate("matches", F.lit(0), lambda n, m: n + F.size(m["terms"]))), "key")
     hits = F.transform("matches", lambda m: F.struct(m["item_id"].alias("item_id"), _covered(F.col("terms"), m, window).alias("at")))
     return joined.select("key", F.filter(hits, lambda h: F.size(h["at"]) > 0).alias("hits")).where(F.size("hits") > 0).dropDuplicates(["key"])
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, near: bool = False) -> DataFrame:
     """(key, doc_id, n_words, n_hit, item_ids, contaminated) per row of ``docs`` (doc_id, text) against benchmark ``items``.
 
-    Null and empty texts have no words and no hits; repeated rows are each judged.
+    With ``near`` also ``near_ids``: items that occur with words moved, put in
+    or left out (see :func:`near_matches`); they don't contaminate.  Null and
+    empty texts have no words and no hits; repeated rows are each judged.  An
+    empty table gives no rows, empty ``items`` no hits.
     """
-    stored = stored_terms(docs)
-    hits = exact_matches(stored, materialized(item_terms(items), "items"))
+    stored, items = stored_terms(docs), materialized(item_terms(items), "items")
+    probes = materialized(rarest_terms(items, stored), "item-probes")
+    hits = exact_matches(stored, items, probes)
     n_hit = F.size(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["at"]))))
     ids = F.array_distinct(F.transform("hits", lambda h: h["item_id"].cast("string")))
     found = materialized(hits.select("key", n_hit.alias("n_hit"), F.sort_array(F.filter(ids, lambda x: x.isNotNull())).alias("item_ids")), "item-hits")
     judged = stored.select("key", "doc_id", F.size("terms").alias("n_words")).join(found, "key", "left")
-    return judged.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))}).withColumn(
+    none = F.array().cast("array<string>")
+    judged = judged.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", none)}).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (ONE_IN * F.col("n_hit") >= F.col("n_words")))
+    if not near:
+        return judged
+    close = near_matches(stored, items, probes).groupBy("key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("near_ids"))
+    return judged.join(close, "key", "left").withColumn("near_ids", F.coalesce("near_ids", none))
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: how many of its words lie in benchmark passages, of which items, and whether that contaminates it."""
-    found = contamination(read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
+    """Per document: how many of its words lie in benchmark passages, of which items, whether that contaminates it, and items it comes near to."""
+    found = contamination(read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"), near=True)
     return found.select("doc_id", F.col("n_words").cast("long"), F.col("n_hit").cast("long"), F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", F.array_join("near_ids", ",").alias("near_items"))
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:

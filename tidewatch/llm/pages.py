@@ -23,7 +23,9 @@ from tidewatch.llm.common import read_table, sample_rows
 
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr ins del label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript head title svg select option button textarea iframe object".split())
+HIDDEN = frozenset("script style template noscript head title svg select datalist option button textarea iframe object".split())
+#: These hide what follows only if their end tag comes; an option ends with its list or where a block opens.
+CLOSED = frozenset("button textarea iframe object svg".split())
 #: Tags that can stand in a head; any other tag, or text, ends a head that is still open.
 HEAD_TAGS = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 #: An opening tag ends what is open of the tags given here.
@@ -48,6 +50,9 @@ EXAMPLES = (
 )
 
 
+_END_TAG = re.compile("</(%s)" % "|".join(sorted(CLOSED)))
+
+
 @dataclass
 class Block:
     """A block element; ``parts`` are its texts and blocks in page order."""
@@ -72,6 +77,13 @@ class _TreeBuilder(HTMLParser):
         self.root = self.at = Block("html")
         self.hidden: list[str] = []
         self.links = 0
+        self.ends: Counter[str] = Counter()
+
+    def read(self, html: str) -> None:
+        """Takes in a whole page."""
+        self.ends.update(_END_TAG.findall(html.lower()))
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("body", "html"):
@@ -83,6 +95,11 @@ class _TreeBuilder(HTMLParser):
             if tag in ("br", "hr"):
                 self.at.parts.append(" ")
             return
+        if tag not in INLINE | HIDDEN:
+            while self.hidden[-1:] == ["option"]:
+                self.hidden.pop()
+        if tag in CLOSED and not self.ends[tag]:
+            return
         if self.hidden or tag in HIDDEN:
             if tag in HIDDEN | {"noframes"} and not (tag == "head" and self.hidden):
                 self.hidden.append(tag)
@@ -101,6 +118,7 @@ class _TreeBuilder(HTMLParser):
         self.at, self.links = new, 0
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends[tag] -= 1
         if tag in HIDDEN or tag in self.hidden:
             if tag in self.hidden:
                 del self.hidden[self.hidden.index(tag):]
@@ -125,8 +143,7 @@ class _TreeBuilder(HTMLParser):
 def tree(html: str | None) -> list[Block]:
     """All blocks of a page, parents before their children."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    builder.read(html or "")
     found, at = [builder.root], 0
     while at < len(found):
         found += [p for p in found[at].parts if isinstance(p, Block)]

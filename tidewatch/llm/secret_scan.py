@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import WORD, let, read_table, sample_rows
+from tidewatch.llm.common import WORD, let, read_table, running, sample_rows
 
 #: Kind, pattern, the group that must be long enough, and its least length.  Ordered as spans that start together are.
 PATTERNS = (
@@ -45,16 +45,12 @@ def spans_of(text: Column, pattern: str, group: int = 0) -> Column:
     pieces = F.zip_with(F.zip_with(gaps, hits, lambda g, h: F.struct(F.length(g).alias("gap"), F.length(h).alias("size"))),
                         values, lambda p, v: F.struct(p["gap"].alias("gap"), p["size"].alias("size"), v.alias("value")))
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(piece["size"].isNull(), done["spans"])
-                        .otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0))), lambda a, b: a + b, 0)
+        spans = F.zip_with(parts, ends, lambda p, end: F.struct((end - p["size"]).alias("start"), end.alias("end"), p["value"].alias("value")))
+        return F.slice(spans, F.lit(1), F.size(spans) - 1)  # behind the last gap there is no match
 
-    empty = F.array().cast(_SPANS)
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
+    return F.when(F.regexp_like(text, F.lit(pattern)), let(pieces, placed)).otherwise(F.array().cast(_SPANS))
 
 
 def _pairs(strings: DataFrame) -> dict[tuple[str, str], int]:
@@ -106,8 +102,16 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")), step, lambda done: done["sum"])
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _apart(spans: Column) -> Column:
+    """``spans``, sorted by start, without the random ones that overlap another kind's."""
+    exact = lambda s: s["kind"] != RANDOM_KIND
+    until = running(F.transform(spans, lambda s: F.when(exact(s), s["end"]).otherwise(0)), F.greatest, 0)
+    onward = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(exact(s), s["start"]).otherwise(_FAR))), F.least, _FAR))
+    return let(until, lambda u: let(onward, lambda o: F.filter(
+        spans, lambda s, i: exact(s) | ((F.get(u, i) <= s["start"]) & (F.get(o, i) >= s["end"])))))
+
+
+_FAR = 2 ** 31 - 1
 
 
 def add_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -131,21 +135,20 @@ def add_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
         return let(log_ratio(span["value"], ratios), lambda r: (r >= LEAST_TOTAL) & (r >= LEAST_EACH * (size - 1)))
 
     random = of_kind(F.filter(spans_of(text, RUN), is_random), len(PATTERNS), RANDOM_KIND)
-    both = F.struct(F.concat(*(exact(i, *p) for i, p in enumerate(PATTERNS))).alias("exact"), random.alias("random"))
-    return docs.withColumn("spans", let(both, lambda b: F.array_sort(F.concat(
-        b["exact"], F.filter(b["random"], lambda s: ~_overlaps(s, b["exact"]))))))
+    both = F.array_sort(F.concat(*(exact(i, *p) for i, p in enumerate(PATTERNS)), random))
+    return docs.withColumn("spans", let(both, lambda b: F.when(F.size(b) > 0, _apart(b)).otherwise(b)))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span (sorted by start) replaced by ``mark``; overlapping spans share one."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["out"]).otherwise(gap).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def cut(chars: Column) -> Column:
+        done = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest, 0))
+        between = lambda start, end: F.array_join(F.slice(chars, start + 1, end - start), "")
+        pieces = lambda d: F.transform(spans, lambda s, i: let(F.get(d, i), lambda at: F.when(s["start"] < at, "").otherwise(
+            F.concat(between(at, F.greatest(at, s["start"])), F.lit(mark)))))
+        return let(done, lambda d: F.concat(F.array_join(pieces(d), ""), between(F.element_at(d, -1), F.size(chars))))
+
+    return F.when(F.size(spans) > 0, let(F.split(text, ""), cut)).otherwise(text)
 
 
 def learn(docs: DataFrame) -> list[float]:

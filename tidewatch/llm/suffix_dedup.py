@@ -149,7 +149,7 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 hashes = np.fromiter((xxhash.xxh64_intdigest(data[s:e]) for s, e in zip(start.tolist(), (start + windows + LENGTH - 1).tolist())), np.uint64, len(anchor))
                 n = len(anchor)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(hashes.view(np.int64)), pa.array(np.full(n, doc)), pa.array(np.full(n, copy, np.int32)),
+                    [pa.array(anchor), pa.array(hashes.view(np.int64)), pa.array(np.full(n, doc)), pa.array(np.full(n, copy, np.int64)),
                      pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))], names=["anchor", "hash", "doc", "copy", "start", "windows"])
 
 
@@ -185,7 +185,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _marked(rows: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(rows[0]), pa.array(rows[2]), *(pa.array(r.astype(np.int32)) for r in rows[3:]), pa.array(whole)],
+        [pa.array(rows[0]), pa.array(rows[2]), pa.array(rows[3]), *(pa.array(r.astype(np.int32)) for r in rows[4:]), pa.array(whole)],
         names=["anchor", "doc", "copy", "start", "windows", "whole"])
 
 
@@ -196,7 +196,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data = text.as_py()
             rows = [(f["anchor"], f["start"], data[f["start"]:f["start"] + f["windows"] + LENGTH - 1]) for f in found.as_py()]
             anchor, start, part = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array([doc.as_py()] * len(rows), pa.int64()), pa.array([copy.as_py()] * len(rows), pa.int32()),
+            yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array([doc.as_py()] * len(rows), pa.int64()), pa.array([copy.as_py()] * len(rows), pa.int64()),
                                               pa.array(start, pa.int32()), pa.array(part, pa.binary())], names=names)
 
 
@@ -225,7 +225,7 @@ def _compare_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         seen = np.union1d(seen, np.concatenate(tail))
         spans = [(r["doc"], r["copy"], r["start"] + a, r["start"] + b) for r, marked in zip(held, again) for a, b in _spans(marked, LENGTH)]
         columns = list(zip(*spans)) or [()] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))], names=["doc", "copy", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["doc", "copy", "start", "end"])
 
     last = None
     for batch in batches:
@@ -267,16 +267,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     is a copy of the other.
     """
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("copy"), data.alias("data"))
-    found = rows.select("doc", "copy", "data").mapInArrow(_find_segments, "anchor bigint, hash bigint, doc bigint, copy int, start int, windows int")
+    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("copy"), data.alias("data"))
+    found = rows.select("doc", "copy", "data").mapInArrow(_find_segments, "anchor bigint, hash bigint, doc bigint, copy bigint, start int, windows int")
     by_anchor = found.repartition("anchor").sortWithinPartitions("anchor", "hash", "doc", "copy", "start")
-    marks = materialized(by_anchor.mapInArrow(_settle, "anchor bigint, doc bigint, copy int, start int, windows int, whole boolean"), "repeated-segments")
+    marks = materialized(by_anchor.mapInArrow(_settle, "anchor bigint, doc bigint, copy bigint, start int, windows int, whole boolean"), "repeated-segments")
     dealt = rows.repartition("doc", "copy")
     open_ones = marks.where("not whole").groupBy("doc", "copy").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("found"))
     parts = dealt.join(open_ones, ["doc", "copy"]).select("doc", "copy", "data", "found").mapInArrow(
-        _cut_segments, "anchor bigint, doc bigint, copy int, start int, part binary")
+        _cut_segments, "anchor bigint, doc bigint, copy bigint, start int, part binary")
     compared = parts.repartition("anchor").sortWithinPartitions("anchor", "doc", "copy", "start").mapInArrow(
-        _compare_shards, "doc bigint, copy int, start int, end int")
+        _compare_shards, "doc bigint, copy bigint, start int, end int")
     whole = marks.where("whole").select("doc", "copy", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     spans = whole.unionByName(compared).groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return dealt.join(spans, ["doc", "copy"], "left").select("doc_id", "data", "spans").mapInArrow(
