@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import ascii_lower, broadcast_if_small, materialized, read_table
+from tidewatch.llm.common import ascii_lower, broadcast_if_small, let, materialized, read_table
 
 #: What lies between words; words are ASCII letters, digits and everything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -85,11 +85,13 @@ def near_matches(stored: DataFrame, items: DataFrame, probes: DataFrame, slack:
 
 def _covered(terms: Column, match: Column, window: int) -> Column:
     """Positions in ``terms`` inside windows of the item that occur where ``match`` aligns it."""
-    same = F.transform(match["terms"], lambda t, i: F.coalesce(F.get(terms, match["shift"] + i) == t, F.lit(False)))
     size = F.least(F.size(match["terms"]), F.lit(window))
-    starts = F.filter(F.sequence(F.lit(0), F.size(match["terms"]) - size),
-                      lambda s: ~F.array_contains(F.slice(same, s + 1, size), False))
-    return F.flatten(F.transform(starts, lambda s: F.sequence(match["shift"] + s, match["shift"] + s + size - 1)))
+
+    def spans(same: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(same) - size), lambda s: ~F.array_contains(F.slice(same, s + 1, size), False))
+        return F.flatten(F.transform(starts, lambda s: F.sequence(match["shift"] + s, match["shift"] + s + size - 1)))
+
+    return let(F.transform(match["terms"], lambda t, i: F.coalesce(F.get(terms, match["shift"] + i) == t, F.lit(False))), spans)
 
 
 def exact_matches(stored: DataFrame, items: DataFrame, probes: DataFrame, window: int = WINDOW) -> DataFrame:
