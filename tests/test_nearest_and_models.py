@@ -40,6 +40,20 @@ def test_grid_search_equals_brute_force_anywhere_on_the_globe(spark):
         want += [(sid, i + 1, st) for i, (_, st) in enumerate(ranked[:3])]
     assert got == sorted(want)
 
+def test_station_search_matches_groups_and_compares_no_cross_pairs(spark):
+    """Made-up places: every station is on the other side of the globe from every site."""
+    rng = random.Random(5)
+    stations = [(rng.choice("ab"), f"S{i:03d}", rng.uniform(60, 61), rng.uniform(5, 6)) for i in range(300)]
+    sites = [(rng.choice("abc"), i, rng.uniform(-61, -60), rng.uniform(-175, -174)) for i in range(40)]
+    found = nearest_stations(spark.createDataFrame(sites, "kind string, localityno long, lat double, lon double"),
+                             spark.createDataFrame(stations, "kind string, station_id string, lat double, lon double"),
+                             tempfile.mkdtemp(prefix="tidewatch-nearest-") + "/work", k=2, match=["kind"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    want = [(sid, i + 1, st) for kind, sid, la, lo in sites for i, (_, st) in enumerate(
+        sorted((haversine((la, lo), (sla, slo)), st) for other, st, sla, slo in stations if other == kind)[:2])]
+    assert sorted((r.localityno, r.rank, r.station_id) for r in found.collect()) == sorted(want)
+
 
 def weekly_rows(spark, values, test=0):
     """One site's series, of which the last ``test`` weeks are to be predicted."""

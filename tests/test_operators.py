@@ -222,3 +222,28 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark):
     matched = asof_join(targets, features, ["site"], "timestamp", "sunday").where(F.col("sunday").isNotNull())
     kept = sorted(rows(common_weeks(targets, matched, ["site"]), "site", "timestamp"))
     assert kept == [(1, D(2021, 1, 4)), (1, D(2021, 1, 11)), (2, D(2021, 1, 3))]
+
+
+def test_asof_join_of_one_hot_irregular_series_equals_brute_force(spark):
+    """Nine tenths of the rows belong to one series with gaps longer than a bucket of time."""
+    import random
+    from datetime import datetime, timedelta
+
+    from tidewatch.operators.align import asof_join
+    rng = random.Random(3)
+    start = datetime(2021, 1, 1)
+
+    def made(n, name):
+        return [(rng.choices(["hot", "cold", None], [18, 1, 1])[0], start + timedelta(hours=rng.randrange(0, 5000) // 7 * 7), i)
+                for i in range(n)], f"s string, {name} timestamp, {name}_id int"
+
+    left, right = made(400, "t"), made(120, "r")
+    left[0].append(("hot", None, -1))
+    for tolerance, limit in ((None, timedelta.max), ("9 hours", timedelta(hours=9))):
+        found = asof_join(spark.createDataFrame(*left), spark.createDataFrame(*right), ["s"], "t", "r", tolerance, bucket_seconds=86400)
+        want = []
+        for s, t, i in left[0]:
+            earlier = [(r, j) for o, r, j in right[0] if s is not None and t is not None and o == s and r <= t]
+            best = max(earlier, default=None)
+            want.append((i, best[1] if best and t - best[0] <= limit else None))
+        assert sorted((r.t_id, r.r_id) for r in found.collect()) == sorted(want)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import duck_over
-from tidewatch.plans import forecast, geo, health, regressors, reports, sites, tables, weather
+from tidewatch.plans import forecast, geo, health, regressors, reports, sensors, sites, tables, weather
 from tidewatch.streaming import jobs as streams
 
 JSON_COLUMNS = ("bathtreatments", "infeedtreatments", "cleanerfish", "mechanicalremoval")
@@ -24,7 +24,7 @@ CASES = {
     "explore_density": (sites.explore_density_job, sites.EXPLORE_DENSITY_SQL),
 }
 CASES.update({name: (getattr(mod, f"{name}_job"), getattr(mod, f"{name.upper()}_SQL"))
-              for mod in (reports, weather, geo, health, forecast, regressors, tables)
+              for mod in (reports, weather, geo, health, forecast, regressors, sensors, tables)
               for name in mod.REFERENCE_SQL_QUERIES})
 CASES.update({name: (getattr(streams, name), getattr(streams, f"{name.upper()}_SQL"))
               for name in streams.REFERENCE_SQL_QUERIES})

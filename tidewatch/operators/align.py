@@ -1,58 +1,60 @@
-"""As-of alignment of two keyed time series tables.
-
-For each left row, the latest right row of the same key at or before the
-left row's time.  Both sides are unioned and one running window per key
-carries the latest right row forward, so the cost is one shuffle by key and
-one sort, not a range join.  A right row is carried whole (as a struct), so
-a matched row whose fields are null stays null instead of falling back to
-an older value.  Use it on series with a bounded number of rows per key
-(weekly or daily series); raw high-frequency readings should be reduced to
-per-period summaries first, as the weekly sampling does.
+"""As-of alignment of two keyed time series tables, whatever their length and spacing.
+
+For each left row, the latest right row of the same key at or before the left
+row's time.  It is found in two steps, so that one long series is spread over
+many tasks: a running maximum within each bucket of time, and the last right
+row of every bucket carried into the later ones.  Only the second step sees a
+whole series at once, as one row per bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
-              tolerance_days: int | None = None) -> DataFrame:
+              tolerance: str | None = None, bucket_seconds: int = 7 * 86400) -> DataFrame:
     """Each left row with the columns of the latest right row at or before it (nulls when none).
 
     Right columns other than the keys keep their names (they must not clash
-    with left columns); ``right_time`` is returned too.  With
-    ``tolerance_days`` an older match is treated as none.
+    with left columns); ``right_time`` is returned too.  Of right rows at the
+    same time the greatest counts.  A right row is taken whole, so its null
+    fields stay null instead of falling back to an older value.  With
+    ``tolerance`` (an interval such as ``"3 hours"``) an older match is
+    treated as none.  Rows with a null key or time match nothing.  Both
+    tables are read twice; store them first if they are costly.
     """
     keys = list(keys)
     right_cols = [c for c in right.columns if c not in keys]
     clash = set(right_cols) & (set(left.columns) - set(keys))
     if clash:
         raise ValueError(f"right columns clash with left columns: {sorted(clash)}")
-    lpart = left.select(*keys, F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
-                        F.struct(*left.columns).alias("_left"), F.lit(None).alias("_right"))
-    rpart = right.select(*keys, F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
-                         F.lit(None).alias("_left"), F.struct(*right_cols).alias("_right"))
-    rows = _union(lpart, rpart)
-    w = (Window.partitionBy(*keys).orderBy("_t", "_side")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = rows.withColumn("_match", F.last("_right", ignorenulls=True).over(w)).where(F.col("_side") == 1)
-    if tolerance_days is not None:
-        too_old = F.datediff(F.col("_t").cast("date"), F.col(f"_match.{right_time}").cast("date")) > tolerance_days
-        matched = matched.withColumn("_match", F.when(too_old, F.lit(None)).otherwise(F.col("_match")))
+    usable = reduce(and_, (F.col(c).isNotNull() for c in [*keys, right_time]))
+    ordered = [right_time, *(c for c in right_cols if c != right_time)]
+    rows = left.select(*keys, F.col(left_time).cast("timestamp").alias("_t"), F.struct(*left.columns).alias("_left")).unionByName(
+        right.where(usable).select(*keys, F.col(right_time).cast("timestamp").alias("_t"), F.struct(*ordered).alias("_right")),
+        allowMissingColumns=True)
+    rows = rows.withColumn("_bucket", F.floor(F.unix_seconds("_t") / F.lit(bucket_seconds)))
+    # Times only grow, so the greatest row so far is the latest one.
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_t")
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*keys, "_bucket").agg(F.max("_right").alias("_last"))
+               .select(*keys, "_bucket", F.max("_last").over(before).alias("_carried")))
+    matched = (rows.withColumn("_match", F.max("_right").over(so_far)).where(F.col("_left").isNotNull())
+               .join(carried, [*keys, "_bucket"], "left")
+               .withColumn("_match", F.when(F.col("_t").isNotNull(), F.coalesce("_match", "_carried"))))
+    if tolerance is not None:
+        recent = F.col(f"_match.{right_time}").cast("timestamp") >= F.col("_t") - F.expr(f"INTERVAL {tolerance}")
+        matched = matched.withColumn("_match", F.when(recent, F.col("_match")))
     return matched.select(*[F.col(f"_left.{c}").alias(c) for c in left.columns],
                           *[F.col(f"_match.{c}").alias(c) for c in right_cols])
 
 
-def _union(lpart: DataFrame, rpart: DataFrame) -> DataFrame:
-    left_type = lpart.schema["_left"].dataType
-    right_type = rpart.schema["_right"].dataType
-    return (lpart.withColumn("_right", F.lit(None).cast(right_type))
-            .unionByName(rpart.withColumn("_left", F.lit(None).cast(left_type))))
-
-
 def common_weeks(target: DataFrame, matched: DataFrame, keys: Sequence[str], time_col: str = "timestamp") -> DataFrame:
     """Target rows whose (keys, time) also appear in ``matched`` (a semi-join)."""
     return target.join(matched.select(*keys, time_col).distinct(), [*keys, time_col], "left_semi")

@@ -1,88 +1,94 @@
-"""Exact k-nearest stations per site without a cross join.
-
-Each round deals sites and stations into latitude/longitude cells, larger from
-round to round, joins every still-unresolved site to the stations in its own
-cell and the eight around it, and ranks them by haversine distance (ties by
-station id).  A site is resolved when its k-th candidate is strictly closer
-than any station outside those cells can be.  That bound is the smaller of the
-distance to the box's latitude edges (a great-circle distance is at least the
-latitude difference) and the distance to its longitude edges
-(``asin(cos(lat) * sin(dlon))``, the distance to a meridian plane).  What is
-left after the largest cells, sites with fewer than k stations around them, is
-compared with every station: either few sites or few stations remain then.
-
-Each round's results and the sites still pending are written to ``work``
-(a folder on shared storage), so a round never recomputes earlier ones and
-the search stops as soon as no site is pending.
+"""Exact k-nearest stations per site without comparing all pairs.
+
+Sites and stations are points on the unit sphere, dealt into cubes of space
+that are split from level to level.  Each cube is described by the box around
+its points and their number, so cubes follow where stations really are, dense
+or sparse.  A cube of sites keeps only those cubes of stations that can hold
+one of the k nearest: the stations whose farthest corners are nearest give a
+distance within which k stations surely lie, and cubes that start beyond it
+are left out.  Only points of the cubes left at the last level are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tidewatch.functions.geo import haversine_km
 from tidewatch.sources.store import materialize
 
-#: Cell sizes in degrees, one round each; they divide the globe evenly.
-DEFAULT_CELLS = (2.0, 10.0, 36.0)
+#: How often each axis is halved, level by level; cubes of the last one are some 50 km wide.
+LEVELS = (0, 2, 5, 8)
+AXES = ("x", "y", "z")
+#: Squared straight-line distance (in earth radii) that covers rounding.
+_SLACK = 1e-12
+
+
+def _cube(level: int) -> Column:
+    """The number of the cube a point lies in after ``level`` halvings of each axis."""
+    x, y, z = (F.least(F.floor((F.col(a) + 1) * 2.0 ** (level - 1)), F.lit(2 ** level - 1)) for a in AXES)
+    return (x * 2 ** level + y) * 2 ** level + z
+
 
+def _boxes(points: DataFrame, match: Sequence[str], side: str, parent: int, level: int) -> DataFrame:
+    """The cubes of ``level`` with their parent cube, the box around their points, and the number of points."""
+    bounds = [f(a).alias(f"{side}_{f.__name__}_{a}") for a in AXES for f in (F.min, F.max)]
+    return (points.groupBy(*match, _cube(parent).alias(side), _cube(level).alias(f"{side}_next"))
+            .agg(*bounds, F.count(F.lit(1)).alias(f"{side}_points")))
 
-def _cells(df: DataFrame, lat: str, lon: str, cell: float, ny: int, nx: int) -> DataFrame:
-    lon_n = F.pmod(F.col(lon) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
-    return df.withColumns({
-        "_lon_n": lon_n,
-        "_cy": F.least(F.floor((F.col(lat) + F.lit(90.0)) / F.lit(cell)), F.lit(ny - 1)).cast("int"),
-        "_cx": F.pmod(F.floor((lon_n + F.lit(180.0)) / F.lit(cell)), F.lit(nx)).cast("int"),
-    })
+
+def _near_cubes(pairs: DataFrame, match: Sequence[str], k: int) -> DataFrame:
+    """The pairs of cubes that can hold one of the ``k`` stations nearest a site."""
+    least, most = F.lit(0.0), F.lit(0.0)
+    for a in AXES:
+        gap = F.greatest(F.lit(0.0), F.col(f"site_min_{a}") - F.col(f"station_max_{a}"), F.col(f"station_min_{a}") - F.col(f"site_max_{a}"))
+        span = F.greatest(F.col(f"site_max_{a}") - F.col(f"station_min_{a}"), F.col(f"station_max_{a}") - F.col(f"site_min_{a}"))
+        least, most = least + gap * gap, most + span * span
+    cube = Window.partitionBy(*match, "site_next")
+    pairs = pairs.select(*match, "site_next", "station_next", "station_points", least.alias("least"), most.alias("most"))
+    pairs = pairs.withColumn("within", F.sum("station_points").over(cube.orderBy("most")))
+    enough = F.min(F.when(F.col("within") >= k, F.col("most"))).over(cube)
+    return (pairs.withColumn("enough", enough).where(F.col("enough").isNull() | (F.col("least") <= F.col("enough") + _SLACK))
+            .select(*match, F.col("site_next").alias("site"), F.col("station_next").alias("station")))
 
 
 def nearest_stations(sites: DataFrame, stations: DataFrame, work: str, k: int = 5, site_key: str = "localityno",
-                     cells: Sequence[float] = DEFAULT_CELLS) -> DataFrame:
-    """The ``k`` stations nearest each site: ``(site_key, rank, station_id, distance_km)``.
+                     match: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` stations nearest each site: ``(*match, site_key, rank, station_id, distance_km)``.
 
     ``sites`` has ``site_key, lat, lon``; ``stations`` has ``station_id, lat,
-    lon`` (rows with null coordinates are ignored).  Ranks follow distance,
+    lon`` (rows with null coordinates are ignored).  Both also have the
+    columns ``match``, if any: a site then only gets stations that agree in
+    them, and is searched for once per combination.  Ranks follow distance,
     then station id; a site gets fewer than ``k`` rows only when fewer
-    stations exist.
+    stations exist.  Both tables are stored under ``work``, a fresh folder on
+    shared storage, since every level reads them.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pending = materialize(
-        sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(site_key, "lat", "lon"), f"{work}/pending")
-    stations = (stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                .select("station_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")))
-    by_site = Window.partitionBy(site_key)
-    ranking = by_site.orderBy("distance_km", "station_id")
-    distance = haversine_km("lat", "lon", "s_lat", "s_lon").alias("distance_km")
-    result = None
-    for i, cell in enumerate(cells):
-        ny, nx = round(180.0 / cell), round(360.0 / cell)
-        boxes = _cells(pending, "lat", "lon", cell, ny, nx).withColumn(
-            "ty", F.explode(F.sequence(F.greatest(F.col("_cy") - 1, F.lit(0)), F.least(F.col("_cy") + 1, F.lit(ny - 1))))).withColumn(
-            "tx", F.explode(F.transform(F.sequence(F.col("_cx") - 1, F.col("_cx") + 1), lambda x: F.pmod(x, F.lit(nx)))))
-        dealt = _cells(stations, "s_lat", "s_lon", cell, ny, nx).select(
-            "station_id", "s_lat", "s_lon", F.col("_cy").alias("ty"), F.col("_cx").alias("tx"))
-        candidates = boxes.join(dealt, ["ty", "tx"]).select(site_key, "lat", "_lon_n", "_cy", "_cx", "station_id", distance)
-        ranked = candidates.withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= k)
-        # Lower bound on the distance of any station outside the searched box.
-        south = F.when(F.col("_cy") > 1, F.col("lat") + 90.0 - (F.col("_cy") - 1) * cell).otherwise(F.lit(float("inf")))
-        north = F.when(F.col("_cy") < ny - 2, (F.col("_cy") + 2) * cell - 90.0 - F.col("lat")).otherwise(F.lit(float("inf")))
-        west = F.col("_lon_n") + 180.0 - (F.col("_cx") - 1) * cell
-        east = (F.col("_cx") + 2) * cell - 180.0 - F.col("_lon_n")
-        aside = F.asin(F.cos(F.radians("lat")) * F.sin(F.radians(F.least(west, east, F.lit(90.0)))))
-        bound = F.least(F.radians(F.least(south, north)), aside) * F.lit(EARTH_RADIUS_KM)
-        checked = ranked.withColumns({
-            "_found": F.count(F.lit(1)).over(by_site), "_kth": F.max("distance_km").over(by_site), "_bound": bound,
-        }).where((F.col("_found") >= k) & (F.col("_kth") < F.col("_bound")))
-        done = materialize(checked.select(site_key, "rank", "station_id", "distance_km"), f"{work}/done-{i}")
-        result = done if result is None else result.unionByName(done)
-        pending = materialize(pending.join(done.select(site_key).distinct(), site_key, "left_anti"), f"{work}/pending-{i}")
-        if pending.isEmpty():
-            return result
-    rest = pending.crossJoin(stations).select(site_key, "station_id", distance)
-    rest = rest.withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= k)
-    rest = materialize(rest.select(site_key, "rank", "station_id", "distance_km"), f"{work}/done-rest")
-    return rest if result is None else result.unionByName(rest)
+    match = list(match)
+
+    def points(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        lat, lon = F.radians("lat"), F.radians("lon")
+        placed = df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+            *match, key, F.col("lat").alias(f"{prefix}_lat"), F.col("lon").alias(f"{prefix}_lon"),
+            (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+        return materialize(placed, f"{work}/{prefix}s")
+
+    sites, stations = points(sites, site_key, "site"), points(stations, "station_id", "station")
+    pairs = None
+    for parent, level in zip(LEVELS, LEVELS[1:]):
+        near, far = _boxes(sites, match, "site", parent, level), _boxes(stations, match, "station", parent, level)
+        if pairs is None:  # one cube holds everything
+            together = near.join(far.withColumn("site", F.col("station")), [*match, "site"])
+        else:
+            together = pairs.join(near, [*match, "site"]).join(far, [*match, "station"])
+        pairs = _near_cubes(together, match, k)
+    compared = (pairs.join(sites.withColumn("site", _cube(LEVELS[-1])).drop(*AXES), [*match, "site"])
+                .join(stations.withColumn("station", _cube(LEVELS[-1])).drop(*AXES), [*match, "station"]))
+    distance = haversine_km("site_lat", "site_lon", "station_lat", "station_lon").alias("distance_km")
+    ranking = Window.partitionBy(*match, site_key).orderBy("distance_km", "station_id")
+    ranked = compared.select(*match, site_key, "station_id", distance).withColumn("rank", F.row_number().over(ranking).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(*match, site_key, "rank", "station_id", "distance_km")

@@ -66,8 +66,9 @@ def sql_site_weeks(where: str = "TRUE") -> str:
 """
 
 
-def sql_site_reports(where: str = "TRUE") -> str:
-    """DuckDB: the zero-filled report table over responses matching ``where``."""
+def sql_site_reports(where: str = "TRUE", per_fetch: bool = False) -> str:
+    """DuckDB: the zero-filled report table over responses matching ``where``, or such a row ``per_fetch`` with its time."""
+    fetch = ", fetched_at" if per_fetch else ""
     def js(c: str) -> str:
         return f"coalesce(CAST(to_json(w.{c}) AS VARCHAR), 'null')"
     return f"""
@@ -79,10 +80,10 @@ def sql_site_reports(where: str = "TRUE") -> str:
          coalesce(w.seaTemperature, 0) AS seatemperature,
          coalesce(w.hasReportedLice, false) AS hasreportedlice, coalesce(w.isFallow, false) AS isfallow,
          {js('bathTreatments')} AS bathtreatments, {js('inFeedTreatments')} AS infeedtreatments,
-         {js('cleanerFish')} AS cleanerfish, {js('mechanicalRemoval')} AS mechanicalremoval
+         {js('cleanerFish')} AS cleanerfish, {js('mechanicalRemoval')} AS mechanicalremoval{fetch}
   FROM (SELECT response_id, fetched_at, localityWeek AS w FROM farm_reports
         WHERE localityWeek.week BETWEEN 1 AND 52 AND ({where}))
-  QUALIFY row_number() OVER (PARTITION BY w.localityNo, w.year, w.week ORDER BY fetched_at DESC, response_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY w.localityNo, w.year, w.week{fetch} ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 
 

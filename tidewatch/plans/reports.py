@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.calendar import week_start
@@ -58,7 +58,12 @@ def report_table(responses: DataFrame, from_year: int | None = None, to_year: in
     """
     rows = filter_weeks(report_rows(responses), from_year, to_year, sites)
     current = latest_by_key(rows, ["localityNo", "year", "week"], ["fetched_at", "response_id"])
-    table = lowercase_columns(current.withColumnsRenamed(
+    return _analysis_columns(current)
+
+
+def _analysis_columns(rows: DataFrame) -> DataFrame:
+    """Landed report rows with the columns and fillings of the report table."""
+    table = lowercase_columns(rows.withColumnsRenamed(
         {"fetched_at": "source_fetched_at", "response_id": "source_response_id"}))
     table = fill_zero(encode_nested(table, TREATMENTS), skip=PROVENANCE)
     return table.withColumn("timestamp", week_start("year", "week")).select(*REPORT_COLUMNS, *PROVENANCE)
@@ -107,6 +112,31 @@ def merge_site_reports_job(spark: SparkSession, source_dir: str, cutoff: str = "
     return read_merged_reports(spark, path)
 
 
+def site_report_history(responses: DataFrame) -> DataFrame:
+    """Every version of each site's weekly report, with the period in which it was the current one.
+
+    A response is current from its ``fetched_at`` until a later one of the
+    same site and week; of several fetched at once the greatest response id
+    counts.  Successive responses with the same content are one version.  The
+    rows with ``valid_from <= T`` and ``valid_to`` null or later than ``T`` are
+    the report table as it stood at time ``T``.
+    """
+    # Grouping first removes repeated landings before the windows see them.
+    fetched = latest_by_key(filter_weeks(report_rows(responses), None, None), ["localityNo", "year", "week", "fetched_at"], ["response_id"])
+    rows = _analysis_columns(fetched).withColumnRenamed("source_fetched_at", "valid_from")
+    content = [c for c in MERGED_COLUMNS if c not in ("localityno", "timestamp")]
+    week = Window.partitionBy("localityno", "timestamp").orderBy("valid_from", "source_response_id")
+    rows = rows.withColumn("_content", F.struct(*content))
+    changed = rows.withColumn("_before", F.lag("_content").over(week)).where(~F.col("_content").eqNullSafe(F.col("_before")))
+    return changed.withColumn("valid_to", F.lead("valid_from").over(week)).select(
+        "localityno", "timestamp", "valid_from", "valid_to", *content)
+
+
+def site_report_history_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the history of all site reports and returns it."""
+    return store.write_table(site_report_history(_responses(spark, source_dir)), path or table_path(spark, "site_report_history"))
+
+
 def site_register(responses: DataFrame) -> DataFrame:
     """Registered coordinates per site from its latest report week with a register.
 
@@ -282,13 +312,21 @@ def site_treatment_weeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
 REFERENCE_SQL_QUERIES = (
     "ingest_site_reports", "merge_site_reports", "site_register", "attach_site", "lice_breaches", "lice_alarm",
     "site_value_counts", "site_density", "site_timeline", "lice_trace", "treatment_texts", "narrow_site_reports",
-    "site_treatment_weeks",
+    "site_treatment_weeks", "site_report_history",
 )
 
 INGEST_SITE_REPORTS_SQL = sql_site_reports("localityWeek.year BETWEEN 2021 AND 2021")
 MERGE_SITE_REPORTS_SQL = sql_site_reports()
 _ALL_REPORTS_SQL = sql_site_reports()
 
+SITE_REPORT_HISTORY_SQL = f"""
+WITH r AS (SELECT * EXCLUDE (localityno, timestamp, fetched_at), localityno, timestamp, timezone('UTC', fetched_at) AS valid_from
+           FROM ({sql_site_reports(per_fetch=True)})),
+c AS (SELECT *, CAST(row({', '.join(MERGED_COLUMNS[2:])}) AS VARCHAR) AS content FROM r),
+v AS (SELECT * FROM c QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY localityno, timestamp ORDER BY valid_from))
+SELECT * EXCLUDE (content), lead(valid_from) OVER (PARTITION BY localityno, timestamp ORDER BY valid_from) AS valid_to FROM v
+"""
+
 SITE_REGISTER_SQL = """
 SELECT localityWeek.localityNo AS localityno,
        arg_max(aquaCultureRegister, (localityWeek.year, localityWeek.week, fetched_at, response_id)).lon AS lon,
