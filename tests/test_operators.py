@@ -247,3 +247,19 @@ def test_asof_join_of_one_hot_irregular_series_equals_brute_force(spark):
             best = max(earlier, default=None)
             want.append((i, best[1] if best and t - best[0] <= limit else None))
         assert sorted((r.t_id, r.r_id) for r in found.collect()) == sorted(want)
+
+
+def test_banded_density_equals_the_full_sum_with_fewer_pairs(spark):
+    """Two made-up clusters far apart, 4000 values with repeats, far from zero."""
+    import numpy as np
+    rng = np.random.default_rng(4)
+    values = np.round(np.concatenate([rng.normal(1e6, 1, 3990), rng.normal(1e6 + 300, 1, 10)]), 2)
+    found = kernel_density(spark.createDataFrame([("m", float(v)) for v in values], "series string, value double"), ["series"], points=100)
+    rows = sorted(found.collect(), key=lambda r: r.point)
+    h = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min(), values.max(), 100)
+    full = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+    assert np.allclose([r.x for r in rows], x) and np.allclose([r.density for r in rows], full, rtol=1e-7, atol=1e-9)
+    bands = lambda places: np.floor((places - values.min()) / (9 * h))
+    met = (np.abs(bands(x)[:, None] - bands(np.unique(values))) <= 1).mean()
+    assert met < 0.5

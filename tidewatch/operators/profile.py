@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.clean import nan_to_null
 
+#: Width of a band of values in bandwidths; a kernel is below 3e-18 of its peak beyond it.
+BAND = 9.0
+
 
 def value_counts(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Rows per exact value within each key, unbinned; nulls and NaN are left out.
@@ -22,20 +25,18 @@ def value_counts(long: DataFrame, keys: Sequence[str], value: str = "value") ->
             .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count")))
 
 
-def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", points: int = 200,
-                   salt: int = 1) -> DataFrame:
+def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", points: int = 200) -> DataFrame:
     """Gaussian kernel density per key at ``points`` even steps from its minimum to its maximum.
 
     Bandwidth follows Scott's rule, ``h = stddev_samp * n^(-1/5)``, and
     ``density(x) = mean_v exp(-0.5 ((x - v) / h)^2) / (h sqrt(2 pi))``.  Keys
     with fewer than two values or zero variance give no rows.
 
-    Values are first collapsed to ``(value, count)`` so the cost is
-    ``points x distinct values`` per key, not ``points x rows``.  The jobs
-    here feed weekly series, whose distinct values per key are bounded by
-    the number of weeks; for raw, unbounded inputs pass ``salt > 1`` to
-    spread a key's distinct values over that many tasks (the small grid is
-    replicated to each), so one hot key does not land in a single task.
+    Values are first collapsed to ``(value, count)``.  They and the steps are
+    dealt into bands of :data:`BAND` bandwidths, and a step only meets the
+    values of its own band and the two beside it; what is farther away adds
+    less than a double can show.  The bands of a key with many values also
+    spread it over tasks.
     """
     data = long.select(*keys, nan_to_null(F.col(value)).alias("v")).where(F.col("v").isNotNull())
     counts = data.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))
@@ -44,16 +45,20 @@ def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", p
           .agg(F.count("v").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi"))
           .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
           .select(*keys, "n", "lo", "hi", (F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
-    grid = bw.select(*keys, "n", "h", "lo", "hi",
-                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+
+    def band(place: str) -> Column:
+        return F.floor((F.col(place) - F.col("lo")) / (F.lit(BAND) * F.col("h")))
+
+    banded = counts.join(bw.select(*keys, "lo", "h"), [*keys]).select(*keys, "v", "w", band("v").alias("band"))
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    grid = bw.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     grid = grid.withColumn("x", F.col("lo") + F.col("point") * step)
-    grid = grid.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    salted = counts.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(salt)).cast("int"))
+    grid = grid.withColumn("band", F.explode(F.sequence(band("x") - 1, band("x") + 1))).select(*keys, "n", "h", "point", "x", "band")
     z = (F.col("x") - F.col("v")) / F.col("h")
-    partial = (grid.join(salted, [*keys, "salt"])
+    # Steps in a wide gap between values meet none and have density 0.
+    partial = (grid.join(banded, [*keys, "band"], "left")
                .groupBy(*keys, "point", "x", "n", "h")
-               .agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k")))
+               .agg(F.coalesce(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)), F.lit(0.0)).alias("k")))
     density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     return partial.select(*keys, F.col("point").cast("int").alias("point"), "x", density.alias("density"))
 
