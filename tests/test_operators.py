@@ -263,3 +263,19 @@ def test_banded_density_equals_the_full_sum_with_fewer_pairs(spark):
     bands = lambda places: np.floor((places - values.min()) / (9 * h))
     met = (np.abs(bands(x)[:, None] - bands(np.unique(values))) <= 1).mean()
     assert met < 0.5
+
+
+def test_readings_of_chosen_stations_and_elements(spark):
+    """Made-up entries: two sensors of one station, another station whose name starts alike, a denied element."""
+    from tidewatch.plans.weather import readings
+    observed = [("air_temperature", 1.0), ("wind_speed", 2.0), ("mean(air_temperature P1M)", 3.0)]
+    entries = spark.createDataFrame([(source, "2021-05-01T00:00:00Z", observed) for source in ("SN1:0", "SN1:1", "SN10:0")],
+                                    "sourceId string, referenceTime string, observations array<struct<elementId string, value double>>")
+
+    def found(**chosen):
+        return sorted((r.sourceId, r.value) for r in readings(entries, **chosen).collect())
+
+    assert found(stations=["SN1"]) == [("SN1:0", 1.0), ("SN1:0", 2.0), ("SN1:1", 1.0), ("SN1:1", 2.0)]
+    assert found(elements=["wind_speed"]) == [("SN10:0", 2.0), ("SN1:0", 2.0), ("SN1:1", 2.0)]
+    assert found(stations=["SN10"], elements=["mean(air_temperature P1M)"]) == [("SN10:0", 3.0)]
+    assert found(stations=[]) == []

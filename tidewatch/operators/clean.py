@@ -16,12 +16,6 @@ DENIED_ELEMENT_TOKENS = (
     "PT12H", "PT30D", "P30D", "over_time", "PT6H",
 )
 
-# Metadata fields of an observation that the analysis drops.
-OBSERVATION_METADATA = (
-    "unit", "codeTable", "level", "timeOffset", "timeResolution", "timeSeriesId",
-    "performanceCategory", "exposureCategory", "qualityCode",
-)
-
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -127,11 +121,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def drop_metadata(df: DataFrame, remove: Sequence[str] = OBSERVATION_METADATA) -> DataFrame:
-    """Drops the observation metadata columns (units, code tables, levels, ...) that are present."""
-    return df.drop(*[c for c in remove if c in df.columns])
-
-
 _STORAGE = {
     T.ByteType: T.LongType(), T.ShortType: T.LongType(), T.IntegerType: T.LongType(), T.LongType: T.LongType(),
     T.FloatType: T.DoubleType(), T.DoubleType: T.DoubleType(), T.DecimalType: T.DoubleType(),
