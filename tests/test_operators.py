@@ -279,3 +279,23 @@ def test_readings_of_chosen_stations_and_elements(spark):
     assert found(elements=["wind_speed"]) == [("SN10:0", 2.0), ("SN1:0", 2.0), ("SN1:1", 2.0)]
     assert found(stations=["SN10"], elements=["mean(air_temperature P1M)"]) == [("SN10:0", 3.0)]
     assert found(stations=[]) == []
+
+
+def test_panel_joins_stored_weather_without_broadcast(spark, tmp_path):
+    """Made-up: one site, a station with two elements, a week without wind and one after the last weather."""
+    import datetime as dt
+    from tidewatch.plans.geo import site_weather_panel
+    sunday = dt.date(2021, 5, 2)
+    mondays = [sunday + dt.timedelta(days) for days in (1, 8, 15)]
+    weekly = spark.createDataFrame([("SN1:0", "air", sunday, 1.0), ("SN1:0", "wind", sunday, None), ("SN1:1", "air", sunday, 9.0),
+                                    ("SN1:0", "wind", sunday + dt.timedelta(7), 3.0)], "sourceId string, elementId string, timestamp date, value double")
+    weekly.write.parquet(f"{tmp_path}/weekly")
+    panel = site_weather_panel(
+        spark.createDataFrame([(7, m, 0.5) for m in mondays], "localityno long, timestamp date, avgadultfemalelice double"),
+        spark.createDataFrame([(7, mondays[0], True)], "localityno long, timestamp date, haspd boolean"),
+        spark.createDataFrame([(7, 1, "SN1", 2.0)], "localityno long, rank int, station_id string, distance_km double"),
+        spark.read.parquet(f"{tmp_path}/weekly"))
+    assert "Broadcast" not in panel._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.timestamp, r.elementId, r.haspd, r.value) for r in panel.collect()) == [
+        (mondays[0], "air", True, 1.0), (mondays[0], "wind", True, None), (mondays[1], "air", None, None),
+        (mondays[1], "wind", None, 3.0), (mondays[2], "air", None, None), (mondays[2], "wind", None, None)]
