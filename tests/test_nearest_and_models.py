@@ -148,3 +148,21 @@ def test_accuracy_of_the_baselines_against_a_direct_computation(spark, sf_dir):
         if errs:
             assert abs(r.mae - sum(abs(e) for e in errs) / len(errs)) < 1e-12
             assert abs(r.rmse - math.sqrt(sum(e * e for e in errs) / len(errs))) < 1e-12
+
+
+@pytest.mark.parametrize("q, n", [(0, 5), (1, 1), (3, 2), (7, 229)])
+def test_answers_to_a_shock_follow_from_the_few_before(q, n):
+    ma = arima.moving_average(np.linspace(-1.2, 0.9, q))
+    plain = [1.0]
+    for t in range(1, n):
+        plain.append(-sum(ma[i] * plain[t - 1 - i] for i in range(min(q, t))))
+    assert np.allclose(arima.response(ma, n), plain, rtol=1e-9, atol=1e-12)
+
+
+def test_slopes_are_the_derivatives_of_the_shocks():
+    rng = np.random.default_rng(5)
+    model = arima._Model(rng.normal(size=40), rng.normal(size=(40, 2)), 3, 2)
+    b = np.array([0.4, -0.2, 0.3, 0.1, -0.2, 0.5, -0.3])
+    slopes = model.slopes(b, *model.shocks(b)) @ model.turn(b)
+    for i, step in enumerate(np.eye(len(b)) * 1e-6):
+        assert np.allclose(slopes[:, i], (model.shocks(b + step)[0] - model.shocks(b - step)[0]) / 2e-6, atol=1e-6)

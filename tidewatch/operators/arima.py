@@ -42,10 +42,22 @@ def _lagged(a: np.ndarray, lags: int, start: int) -> np.ndarray:
 
 def moving_average(z: np.ndarray) -> np.ndarray:
     """Coefficients of an invertible moving average; any real ``z`` (transformed partial autocorrelations) gives one."""
-    found = np.zeros(0, z.dtype)
-    for part in np.tanh(z):
-        found = np.append(found + part * found[::-1], part)
-    return found
+    found = []  # a handful of numbers, for which plain ones are faster than arrays
+    for part in np.tanh(z).tolist():
+        found = [*(a + part * b for a, b in zip(found, found[::-1])), part]
+    return np.array(found, z.dtype)
+
+
+def response(ma: np.ndarray, n: int) -> np.ndarray:
+    """How the first ``n`` shocks answer a unit more of the first, for moving-average coefficients ``ma``.
+
+    Each value follows from the ones just before it.  Faster ways round
+    differently, which near the border of invertibility hides the last gains.
+    """
+    weights, found = (-ma[::-1]).tolist(), [0.0] * len(ma) + [1.0]
+    for t in range(1, n):
+        found.append(math.sumprod(weights, found[t:]))
+    return np.array(found[len(ma):])
 
 
 class _Model:
@@ -53,29 +65,29 @@ class _Model:
 
     def __init__(self, y: np.ndarray, x: np.ndarray, p: int, q: int):
         self.y, self.x, self.p, self.q, self.k = y, x, p, q, x.shape[1]
-        rows = np.arange(len(y) - p)
-        self.gap = np.maximum(rows[:, None] - rows, -1)  # the last entry of a response stands for "later": zero
+        self.rows = len(y) - p
+        # Every regressor value after the p before it, the oldest first.
+        self.recent = np.lib.stride_tricks.sliding_window_view(x, p + 1, axis=0).reshape(self.rows * self.k, p + 1)
 
     def parts(self, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Errors of the regression, AR and MA coefficients."""
         return self.y - self.x @ b[:self.k], b[self.k:self.k + self.p], moving_average(b[self.k + self.p:])
 
     def shocks(self, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shocks from the p-th value on, and how each answers a unit more of every one before."""
+        """The shocks from the p-th value on, and how they answer a unit more of the first."""
         errors, ar, ma = self.parts(b)
-        response = np.zeros(len(self.y) - self.p + 1)
-        response[0] = 1.0
-        for t in range(1, len(response) - 1):
-            response[t] = -ma[:t] @ response[max(t - self.q, 0):t][::-1]
-        undo = response[self.gap]
-        return undo @ (errors[self.p:] - _lagged(errors, self.p, self.p) @ ar), undo
-
-    def slopes(self, b: np.ndarray, shocks: np.ndarray, undo: np.ndarray) -> np.ndarray:
+        answer = response(ma, self.rows)
+        return np.convolve(answer, np.convolve(errors, np.append(1.0, -ar), "valid"))[:self.rows], answer
+
+    def slopes(self, b: np.ndarray, shocks: np.ndarray, answer: np.ndarray) -> np.ndarray:
         """Derivatives of the shocks by the regression, AR and MA coefficients."""
-        p = self.p
+        p, n = self.p, self.rows
         errors, ar, _ = self.parts(b)
-        by_x = [column[p:] - _lagged(column, p, p) @ ar for column in self.x.T]
-        return -undo @ np.column_stack([*by_x, _lagged(errors, p, p), _lagged(shocks, self.q, 0)])
+        by_x = (self.recent @ np.append(-ar[::-1], 1.0)).reshape(n, self.k)
+        # Each row holds the answers to a unit more of every shock, the last one first.
+        undo = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(np.append(np.zeros(n - 1), answer), n))
+        found = undo @ np.column_stack([by_x, _lagged(errors, p, p), shocks])[::-1]
+        return -np.column_stack([found[:, :-1], _lagged(found[:, -1], self.q, 0)])
 
     def turn(self, b: np.ndarray) -> np.ndarray:
         """Derivatives of all coefficients by the parameters (by a complex step, so without rounding)."""
@@ -89,23 +101,23 @@ class _Model:
 def _minimum(model: _Model) -> tuple[np.ndarray, bool]:
     """Parameters with the least sum of squared shocks, and whether the search has settled."""
     b = np.zeros(model.k + model.p + model.q)
-    shocks, undo = model.shocks(b)
+    shocks, answer = model.shocks(b)
     totals, damping = [shocks @ shocks], 1e-2
     if not len(b):
         return b, True
     for _ in range(STEPS):
-        slopes = model.slopes(b, shocks, undo) @ model.turn(b)
+        slopes = model.slopes(b, shocks, answer) @ model.turn(b)
         normal, pull = slopes.T @ slopes, -slopes.T @ shocks
         weight = np.diag(np.maximum(np.diag(normal), 1e-9))
         while True:
-            step = np.linalg.lstsq(normal + damping * weight, pull, rcond=None)[0]
-            new_shocks, new_undo = model.shocks(b + step)
+            step = np.linalg.solve(normal + damping * weight, pull)
+            new_shocks, new_answer = model.shocks(b + step)
             if new_shocks @ new_shocks < totals[-1]:
                 break
             if damping > 1e12:
                 return b, True  # no step however small gains anything
             damping *= 4
-        b, shocks, undo, damping = b + step, new_shocks, new_undo, damping / 6
+        b, shocks, answer, damping = b + step, new_shocks, new_answer, damping / 6
         totals.append(shocks @ shocks)
         if totals[-1] < 1e-20 or (len(totals) > WINDOW and len(shocks) / 2 * np.log(totals[-1 - WINDOW] / totals[-1]) < GAIN):
             return b, True
@@ -126,10 +138,10 @@ def fit_arma(y: np.ndarray, x: np.ndarray, p: int, q: int, x_future: np.ndarray,
         b, settled = _minimum(model)
         if not settled:
             return ArmaFit("not converged")
-        shocks, undo = model.shocks(b)
+        shocks, answer = model.shocks(b)
         errors, ar, ma = model.parts(b)
         variance = shocks @ shocks / len(shocks)
-        slopes = model.slopes(b, shocks, undo)
+        slopes = model.slopes(b, shocks, answer)
         fitted = np.concatenate((b[:k], ar, ma))
         z = np.abs(fitted) / np.sqrt(np.diag(np.linalg.pinv(slopes.T @ slopes)) * variance)
         past, spent = list(errors), [0.0] * q + list(shocks)
