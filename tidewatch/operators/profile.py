@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.clean import nan_to_null
 
-#: Width of a band of values in bandwidths; a kernel is below 3e-18 of its peak beyond it.
-BAND = 9.0
+#: Reach of a kernel in bandwidths; it is below 3e-18 of its peak beyond it.
+REACH = 9.0
+#: Values of one key that are added up together.
+PART = 20_000
 
 
 def value_counts(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -32,11 +34,13 @@ def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", p
     ``density(x) = mean_v exp(-0.5 ((x - v) / h)^2) / (h sqrt(2 pi))``.  Keys
     with fewer than two values or zero variance give no rows.
 
-    Values are first collapsed to ``(value, count)``.  They and the steps are
-    dealt into bands of :data:`BAND` bandwidths, and a step only meets the
-    values of its own band and the two beside it; what is farther away adds
-    less than a double can show.  The bands of a key with many values also
-    spread it over tasks.
+    Values are first collapsed to ``(value, count)``.  Each then meets only the
+    steps within :data:`REACH` bandwidths of it; to those farther away it adds
+    less than a double can show.  A key's values are added up in parts of at
+    most about :data:`PART` values, so one with many is spread over tasks.
+
+    A key is small until it meets its steps.  The number of tasks is therefore
+    set here: adaptive execution, going by size, would put all keys into one.
     """
     data = long.select(*keys, nan_to_null(F.col(value)).alias("v")).where(F.col("v").isNotNull())
     counts = data.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))
@@ -44,23 +48,23 @@ def kernel_density(long: DataFrame, keys: Sequence[str], value: str = "value", p
     bw = (data.groupBy(*keys)
           .agg(F.count("v").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi"))
           .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
-          .select(*keys, "n", "lo", "hi", (F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
-
-    def band(place: str) -> Column:
-        return F.floor((F.col(place) - F.col("lo")) / (F.lit(BAND) * F.col("h")))
-
-    banded = counts.join(bw.select(*keys, "lo", "h"), [*keys]).select(*keys, "v", "w", band("v").alias("band"))
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    grid = bw.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    grid = grid.withColumn("x", F.col("lo") + F.col("point") * step)
-    grid = grid.withColumn("band", F.explode(F.sequence(band("x") - 1, band("x") + 1))).select(*keys, "n", "h", "point", "x", "band")
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    # Steps in a wide gap between values meet none and have density 0.
-    partial = (grid.join(banded, [*keys, "band"], "left")
-               .groupBy(*keys, "point", "x", "n", "h")
-               .agg(F.coalesce(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)), F.lit(0.0)).alias("k")))
+          .select(*keys, "n", "lo", ((F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("step"),
+                  (F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
+    tasks = int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("v"), F.ceil(F.col("n") / F.lit(PART)))
+    values = counts.join(bw, [*keys]).withColumn("part", part).repartition(tasks, *keys, "part")
+    reach = F.lit(REACH) * F.col("h")
+    first = F.greatest(F.ceil((F.col("v") - F.col("lo") - reach) / F.col("step")), F.lit(0))
+    last = F.least(F.floor((F.col("v") - F.col("lo") + reach) / F.col("step")), F.lit(points - 1))
+    # The least value meets every step, so that those in a wide gap between values are there too.
+    met = F.when(F.col("v") == F.col("lo"), F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))).when(first <= last, F.sequence(first, last))
+    x = F.col("lo") + F.col("point") * F.col("step")
+    z = (x - F.col("v")) / F.col("h")
+    sums = (values.withColumn("point", F.explode(met)).groupBy(*keys, "part", "point", "n", "h", "lo", "step")
+            .agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k")))
+    total = sums.repartition(tasks, *keys).groupBy(*keys, "point", "n", "h", "lo", "step").agg(F.sum("k").alias("k"))
     density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return partial.select(*keys, F.col("point").cast("int").alias("point"), "x", density.alias("density"))
+    return total.select(*keys, F.col("point").cast("int").alias("point"), x.alias("x"), density.alias("density"))
 
 
 def null_profile(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
