@@ -15,6 +15,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
@@ -36,7 +37,13 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
         raise ValueError(f"right columns clash with left columns: {sorted(clash)}")
     usable = reduce(and_, (F.col(c).isNotNull() for c in [*keys, right_time]))
     ordered = [right_time, *(c for c in right_cols if c != right_time)]
-    rows = left.select(*keys, F.col(left_time).cast("timestamp").alias("_t"), F.struct(*left.columns).alias("_left")).unionByName(
+    # Keys and time are columns of their own, so a left row need not carry them twice.
+    types = {f.name: f.dataType for f in left.schema}
+    apart = {c: F.col(c).cast(types[c]) for c in keys}
+    if isinstance(types[left_time], TimestampType):
+        apart.setdefault(left_time, F.col("_t"))
+    rest = [F.col(c) for c in left.columns if c not in apart] or [F.lit(True).alias("_row")]
+    rows = left.select(*keys, F.col(left_time).cast("timestamp").alias("_t"), F.struct(*rest).alias("_left")).unionByName(
         right.where(usable).select(*keys, F.col(right_time).cast("timestamp").alias("_t"), F.struct(*ordered).alias("_right")),
         allowMissingColumns=True)
     rows = rows.withColumn("_bucket", F.floor(F.unix_seconds("_t") / F.lit(bucket_seconds)))
@@ -51,7 +58,7 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
     if tolerance is not None:
         recent = F.col(f"_match.{right_time}").cast("timestamp") >= F.col("_t") - F.expr(f"INTERVAL {tolerance}")
         matched = matched.withColumn("_match", F.when(recent, F.col("_match")))
-    return matched.select(*[F.col(f"_left.{c}").alias(c) for c in left.columns],
+    return matched.select(*[apart.get(c, F.col(f"_left.{c}")).alias(c) for c in left.columns],
                           *[F.col(f"_match.{c}").alias(c) for c in right_cols])
 
 

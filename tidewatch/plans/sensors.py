@@ -24,9 +24,14 @@ from tidewatch.sources.schemas import ENTRY_VALUES
 
 
 def measured_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """(sourceId, elementId, referenceTime, value) of every series, one row per time, without nulls and NaN; stored once."""
+    """(sourceId, elementId, referenceTime, value) of every series, one row per time, without nulls and NaN; stored once.
+
+    Neighbouring rows are of one series and near in time, which makes the
+    table and every later shuffle of it compress better.
+    """
     readings = mean_duplicate_readings(read_landed(spark, source_dir, "weather_readings", ENTRY_VALUES))
-    return materialized(readings.where(nan_to_null(F.col("value")).isNotNull()).select(*SERIES_KEYS, "referenceTime", "value"), "measured")
+    values = readings.where(nan_to_null(F.col("value")).isNotNull()).select(*SERIES_KEYS, "referenceTime", "value")
+    return materialized(values.sortWithinPartitions(*SERIES_KEYS, "referenceTime"), "measured")
 
 
 def neighbouring_series(series: DataFrame, stations: DataFrame, work: str) -> DataFrame:
