@@ -5,12 +5,23 @@ from __future__ import annotations
 import datetime as dt
 
 from tidewatch.operators.align import asof_join
+from tidewatch.plans.weather import mean_duplicate_readings, weekly_mean_weather
+
+ENTRIES = "sourceId string, referenceTime string, observations array<struct<elementId:string,value:double>>"
 
 
 def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def entries(spark):
+    return spark.createDataFrame([
+        ("A:0", "2021-03-01T00:00:00Z", [("air", 1.0), ("wind", 4.0)]),
+        ("A:0", "2021-03-01T01:00:00+01:00", [("air", 3.0)]),
+        ("A:0", "2021-03-07T23:00:00Z", [("air", 5.0), ("wind", None)]),
+        ("A:0", "2021-03-08T00:00:00Z", [("air", 7.0)])], ENTRIES)
+
+
 def test_asof_rows_carry_keys_and_time_once(spark):
     time = dt.datetime(2021, 3, 1)
     left = spark.createDataFrame([("a", time, 1.0)], "k string, t timestamp, v double")
@@ -18,3 +29,18 @@ def test_asof_rows_carry_keys_and_time_once(spark):
     found = asof_join(left, right, ["k"], "t", "r")
     assert [tuple(r) for r in found.collect()] == [("a", time, 1.0, time, 2.0)]
     assert "named_struct(k," not in optimized(found)
+
+
+def test_entries_are_shuffled_before_they_are_flattened(spark):
+    found = mean_duplicate_readings(entries(spark))
+    assert sorted((r.elementId, r.referenceTime.day, r.value, r.readings) for r in found.collect() if r.elementId == "air") == [
+        ("air", 1, 2.0, 2), ("air", 7, 5.0, 1), ("air", 8, 7.0, 1)]
+    plan = optimized(found)
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
+def test_weekly_means_need_one_shuffle_and_leave_denied_elements_out(spark):
+    found = weekly_mean_weather(entries(spark), denied=("wind",))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.elementId, str(r.timestamp), r.value, r.readings) for r in found.collect()) == [
+        ("air", "2021-03-07", 3.5, 2), ("air", "2021-03-14", 7.0, 1)]
