@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tidewatch.operators.align import asof_join
+from tidewatch.plans.geo import site_weather_filled
 from tidewatch.plans.weather import mean_duplicate_readings, weekly_mean_weather
 
 ENTRIES = "sourceId string, referenceTime string, observations array<struct<elementId:string,value:double>>"
@@ -44,3 +45,15 @@ def test_weekly_means_need_one_shuffle_and_leave_denied_elements_out(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted((r.elementId, str(r.timestamp), r.value, r.readings) for r in found.collect()) == [
         ("air", "2021-03-07", 3.5, 2), ("air", "2021-03-14", 7.0, 1)]
+
+
+def test_series_reach_their_sites_as_one_row_each(spark):
+    day = dt.date(2021, 3, 7)
+    weekly = spark.createDataFrame([("A:0", "air", day, 1.0), ("A:0", "air", day + dt.timedelta(14), None), ("B:0", "air", day + dt.timedelta(14), 2.0)],
+                                   "sourceId string, elementId string, timestamp date, value double")
+    nearest = spark.createDataFrame([(7, 1, "A"), (7, 2, "B")], "localityno long, rank int, station_id string")
+    found = site_weather_filled(nearest, weekly)
+    assert sorted((str(r.timestamp), r.value, r.station_id, r.rank) for r in found.collect()) == [
+        ("2021-03-07", 1.0, "A", 1), ("2021-03-14", None, None, None), ("2021-03-21", 2.0, "B", 2)]
+    plan = optimized(found)
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")
