@@ -166,3 +166,15 @@ def test_slopes_are_the_derivatives_of_the_shocks():
     slopes = model.slopes(b, *model.shocks(b)) @ model.turn(b)
     for i, step in enumerate(np.eye(len(b)) * 1e-6):
         assert np.allclose(slopes[:, i], (model.shocks(b + step)[0] - model.shocks(b - step)[0]) / 2e-6, atol=1e-6)
+
+
+def test_slopes_of_the_shocks_equal_small_differences_beyond_one_block_of_rows():
+    random = np.random.default_rng(3)
+    n, k, p, q = 2 * arima.ROWS + 30, 2, 3, 2
+    model = arima._Model(random.normal(size=n), random.normal(size=(n, k)), p, q)
+    b = random.normal(size=k + p + q) / 5
+    together = arima.moving_average(np.column_stack([b[-q:], -b[-q:]]))
+    assert np.allclose(together, np.column_stack([arima.moving_average(b[-q:]), arima.moving_average(-b[-q:])]))
+    slopes = model.slopes(b, *model.shocks(b)) @ model.turn(b)
+    for i, tiny in enumerate(1e-6 * np.eye(len(b))):
+        assert np.allclose(slopes[:, i], (model.shocks(b + tiny)[0] - model.shocks(b - tiny)[0]) / 2e-6, atol=1e-6)

@@ -15,12 +15,15 @@ up is reported as not converged.
 from __future__ import annotations
 
 import math
+from collections import deque
 from dataclasses import dataclass, field
 
 import numpy as np
 
 #: A fit has converged once ``WINDOW`` steps together raise the log-likelihood by less than ``GAIN``; it gets ``STEPS`` steps.
 STEPS, WINDOW, GAIN = 250, 10, 0.1
+#: Rows multiplied at once: products this small stay in one thread, as fits already run side by side on every core.
+ROWS = 64
 
 
 @dataclass
@@ -34,14 +37,22 @@ class ArmaFit:
     forecast: np.ndarray | None = None
 
 
-def _lagged(a: np.ndarray, lags: int, start: int) -> np.ndarray:
-    """Columns of ``a`` shifted by 1 to ``lags`` rows, from row ``start`` on; zeros before the first row."""
+def _lagged(a: np.ndarray, lags: int) -> np.ndarray:
+    """Columns of ``a`` shifted by 1 to ``lags`` rows; zeros before the first row."""
     padded = np.concatenate((np.zeros(lags), a))
-    return np.stack([padded[lags - i + start:len(padded) - i] for i in range(1, lags + 1)], axis=1) if lags else np.zeros((len(a) - start, 0))
+    return np.stack([padded[lags - i:len(padded) - i] for i in range(1, lags + 1)], axis=1) if lags else np.zeros((len(a), 0))
 
 
 def moving_average(z: np.ndarray) -> np.ndarray:
-    """Coefficients of an invertible moving average; any real ``z`` (transformed partial autocorrelations) gives one."""
+    """Coefficients of an invertible moving average; any real ``z`` (transformed partial autocorrelations) gives one.
+
+    Each column of a matrix ``z`` gives its own.
+    """
+    if z.ndim > 1:
+        columns = np.zeros((0, z.shape[1]), z.dtype)
+        for part in np.tanh(z):
+            columns = np.concatenate((columns + part * columns[::-1], part[None]))
+        return columns
     found = []  # a handful of numbers, for which plain ones are faster than arrays
     for part in np.tanh(z).tolist():
         found = [*(a + part * b for a, b in zip(found, found[::-1])), part]
@@ -54,10 +65,13 @@ def response(ma: np.ndarray, n: int) -> np.ndarray:
     Each value follows from the ones just before it.  Faster ways round
     differently, which near the border of invertibility hides the last gains.
     """
-    weights, found = (-ma[::-1]).tolist(), [0.0] * len(ma) + [1.0]
-    for t in range(1, n):
-        found.append(math.sumprod(weights, found[t:]))
-    return np.array(found[len(ma):])
+    weights, found = (-ma[::-1]).tolist(), [1.0]
+    recent = deque([0.0] * len(ma) + [1.0], maxlen=len(ma))
+    for _ in range(1, n):
+        value = math.sumprod(weights, recent)
+        recent.append(value)
+        found.append(value)
+    return np.array(found)
 
 
 class _Model:
@@ -81,20 +95,29 @@ class _Model:
 
     def slopes(self, b: np.ndarray, shocks: np.ndarray, answer: np.ndarray) -> np.ndarray:
         """Derivatives of the shocks by the regression, AR and MA coefficients."""
-        p, n = self.p, self.rows
+        p, n, k = self.p, self.rows, self.k
         errors, ar, _ = self.parts(b)
-        by_x = (self.recent @ np.append(-ar[::-1], 1.0)).reshape(n, self.k)
-        # Each row holds the answers to a unit more of every shock, the last one first.
-        undo = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(np.append(np.zeros(n - 1), answer), n))
-        found = undo @ np.column_stack([by_x, _lagged(errors, p, p), shocks])[::-1]
-        return -np.column_stack([found[:, :-1], _lagged(found[:, -1], self.q, 0)])
+        found = np.empty((n, k + p))
+        if k:
+            by_x = (self.recent @ np.append(-ar[::-1], 1.0)).reshape(n, k)
+            # Each row holds the answers to a unit more of every shock, the last one first; later shocks count for nothing.
+            undo, latest_first = np.lib.stride_tricks.sliding_window_view(np.append(np.zeros(n - 1), answer), n), by_x[::-1]
+            for start in range(0, n, ROWS):
+                end = min(start + ROWS, n)
+                found[start:end, :k] = np.ascontiguousarray(undo[start:end, n - end:]) @ latest_first[n - end:]
+        if p:
+            found[:, k] = np.convolve(answer, errors[p - 1:-1])[:n]
+        for lag in range(2, p + 1):
+            # One lag more is the same a row later, and what one more early error adds.
+            found[:, k + lag - 1] = answer * errors[p - lag]
+            found[1:, k + lag - 1] += found[:-1, k + lag - 2]
+        return -np.column_stack([found, _lagged(np.convolve(answer, shocks)[:n], self.q)])
 
     def turn(self, b: np.ndarray) -> np.ndarray:
         """Derivatives of all coefficients by the parameters (by a complex step, so without rounding)."""
         own, tiny = self.k + self.p, 1e-20
         found = np.eye(len(b))
-        for i in range(self.q):
-            found[own:, own + i] = moving_average(b[own:] + 1j * tiny * (np.arange(self.q) == i)).imag / tiny
+        found[own:, own:] = moving_average(b[own:, None] + 1j * tiny * np.eye(self.q)).imag / tiny
         return found
 
 
