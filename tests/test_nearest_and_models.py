@@ -178,3 +178,20 @@ def test_slopes_of_the_shocks_equal_small_differences_beyond_one_block_of_rows()
     slopes = model.slopes(b, *model.shocks(b)) @ model.turn(b)
     for i, tiny in enumerate(1e-6 * np.eye(len(b))):
         assert np.allclose(slopes[:, i], (model.shocks(b + tiny)[0] - model.shocks(b - tiny)[0]) / 2e-6, atol=1e-6)
+
+
+def test_series_fitted_side_by_side_share_steps_and_equal_those_fitted_alone(monkeypatch):
+    rng = np.random.default_rng(8)
+    series = [(rng.normal(size=n).cumsum(), rng.normal(size=(n, k)), rng.normal(size=(3, k)), [f"x{i}" for i in range(k)])
+              for n, k in ((90, 1), (60, 1), (120, 0), (7, 1), (75, 0), (110, 1))]
+    series.append((np.full(50, np.nan), np.zeros((50, 0)), np.zeros((3, 0)), []))
+    calls, shocks = [], arima._Model.shocks
+    monkeypatch.setattr(arima._Model, "shocks", lambda self, b: calls.append(1) or shocks(self, b))
+    alone = [fit_arma(y, x, 2, 1, x_future, names) for y, x, x_future, names in series]
+    one_by_one = len(calls)
+    together = arima.fit_many(series, 2, 1)
+    assert len(calls) - one_by_one < 0.7 * one_by_one
+    assert [f.status for f in together] == [f.status for f in alone] == ["ok"] * 3 + ["too few train rows", "ok", "ok", "null values"]
+    for a, b in zip(alone, together):
+        if a.status == "ok":
+            assert a.terms == b.terms and np.allclose(a.params, b.params, rtol=1e-4, atol=1e-6) and np.allclose(a.forecast, b.forecast, rtol=1e-4)

@@ -3,8 +3,8 @@
 The feature table puts every site's weekly lice target beside weather
 regressors from its nearest station, imputed, lagged and back-filled on the
 Sunday grid, then aligned to the target's Mondays.  Fits run for all sites
-in one job: Spark groups the rows by site and hands each site's (at most a
-few hundred) weekly rows to a NumPy fit on the executors.
+in one job: Spark deals the sites into groups and hands the weekly rows (at most a
+few hundred a site) of each group to NumPy fits on the executors.
 
 Imputation and back-filling happen before the train/test split, as in the
 original analysis, so held-out weather values do leak into the training
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.calendar import sundays_between
 from tidewatch.functions.text import station_of
 from tidewatch.operators import arima as arima_module
-from tidewatch.operators.arima import fit_arma
+from tidewatch.operators.arima import fit_many
 from tidewatch.operators.profile import null_profile
 from tidewatch.operators.series import backfill, difference_weights, differences, holdout_split, lag_features, recent_rows
 from tidewatch.plans import geo
@@ -203,38 +203,42 @@ FIT_SCHEMA = ("localityno long, variant string, kind string, timestamp date, act
               "term string, value double, p_value double, status string")
 
 
-def _fit_site(order: tuple[int, int, int], regressors: list[str]):
-    """The per-site fit, run by ``applyInPandas`` on one site's rows and their differences."""
+#: Series fitted side by side in one call, on average, once there are enough for every core.
+TOGETHER = 256
+
+
+def _fit_sites(order: tuple[int, int, int], regressors: list[str]):
+    """The fits of some dozens of series, run by ``applyInPandas`` on their rows and differences."""
     p, d, q = order
     weights = -np.array(difference_weights(d)[:0:-1], float)  # of the last d values in the next one
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("timestamp")
-        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        used = [c for c in regressors if pdf[c].notna().any()]
-        changes = [f"{c}_diff" for c in used]
-        result = None
-        if len(train) <= d:
-            status = "too few train rows"
-        elif used and pdf[used].isna().any().any():
-            status = "null regressors"
-        else:
-            try:
-                result = fit_arma(train["target_diff"].to_numpy(float)[d:], train[changes].to_numpy(float)[d:], p, q,
-                                  test[changes].to_numpy(float), used)
-                status = result.status
-            except (ArithmeticError, ValueError, np.linalg.LinAlgError) as exc:  # one site's failure must not fail the others
-                status = f"fit failed: {type(exc).__name__}"
-        ahead, terms = [None] * len(test), []
-        if status == "ok":
-            values = list(train["target"].to_numpy(float)[-d:]) if d else []
-            for change in result.forecast:
-                values.append(change + (weights @ values[-d:] if d else 0.0))
-            ahead, terms = values[d:], zip(result.terms, result.params, result.p_values)
-        own = pdf["localityno"].iloc[0], pdf["variant"].iloc[0]
-        rows = [(*own, "forecast", t, y, f, None, None, None, status) for t, y, f in zip(test["timestamp"], test["target"].astype(float), ahead)]
-        rows += [(*own, "term", None, None, None, *term, status) for term in terms]
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")], dtype=object)
+        series, ready = [], []
+        for own, rows in pdf.sort_values("timestamp").groupby(["localityno", "variant"], dropna=False, sort=False):
+            train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
+            used = [c for c in regressors if rows[c].notna().any()]
+            changes, status = [f"{c}_diff" for c in used], None
+            if len(train) <= d:
+                status = "too few train rows"
+            elif used and rows[used].isna().any().any():
+                status = "null regressors"
+            else:
+                ready.append((train["target_diff"].to_numpy(float)[d:], train[changes].to_numpy(float)[d:], test[changes].to_numpy(float), used))
+            own = rows["localityno"].iloc[0], rows["variant"].iloc[0]
+            series.append((own, train["target"].to_numpy(float)[len(train) - d:], test, status))
+        fits, found = iter(fit_many(ready, p, q)), []
+        for own, last, test, status in series:
+            result = None if status else next(fits)
+            status = status or result.status
+            ahead, terms = [None] * len(test), []
+            if status == "ok":
+                values = list(last)
+                for change in result.forecast:
+                    values.append(change + (weights @ values[-d:] if d else 0.0))
+                ahead, terms = values[d:], zip(result.terms, result.params, result.p_values)
+            found += [(*own, "forecast", t, y, f, None, None, None, status) for t, y, f in zip(test["timestamp"], test["target"].astype(float), ahead)]
+            found += [(*own, "term", None, None, None, *term, status) for term in terms]
+        return pd.DataFrame(found, columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")], dtype=object)
 
     return fit
 
@@ -249,19 +253,23 @@ def fit_all_sites(features: DataFrame, regressors: Sequence[str] = (), order=ORD
 
     Differences are taken here for all sites.  The NumPy model code is shipped
     to the Python workers with the function itself, so executors need only
-    NumPy and pandas, not this package.  Fits are CPU-bound while their input
-    is tiny, so adaptive execution would coalesce all sites into a handful of
-    tasks: the input is stored, then explicitly repartitioned by site, a
-    shuffle that it keeps at the requested width.
+    NumPy and pandas, not this package.  Sites are dealt into groups of about
+    ``TOGETHER``, which are fitted side by side, or smaller ones where these
+    would not keep every core busy.  Fits are CPU-bound while their input is tiny,
+    so adaptive execution would coalesce all sites into a handful of tasks: the
+    input is stored, then explicitly repartitioned by group, a shuffle that it
+    keeps at the requested width.
     """
     cloudpickle.register_pickle_by_value(arima_module)
     if "variant" not in features.columns:
         features = features.withColumn("variant", F.lit("backtest"))
     keys = ["localityno", "variant"]
     rows = differences(features.select(*keys, "timestamp", "target", "split", *regressors), keys, "timestamp", ["target", *regressors], order[1])
-    slots = features.sparkSession.sparkContext.defaultParallelism
-    return (materialized(rows, "fit_input").repartition(slots * 4, *keys)
-            .groupBy(*keys).applyInPandas(_fit_site(tuple(order), list(regressors)), FIT_SCHEMA))
+    stored = materialized(rows, "fit_input")
+    groups = max(2 * features.sparkSession.sparkContext.defaultParallelism, stored.select(*keys).distinct().count() // TOGETHER)
+    # four times as many partitions as groups, so that few tasks get more than one
+    return (stored.withColumn("group", F.pmod(F.xxhash64(*keys), F.lit(groups))).repartition(4 * groups, "group")
+            .groupBy("group").applyInPandas(_fit_sites(tuple(order), list(regressors)), FIT_SCHEMA))
 
 
 def forecasts(fits: DataFrame) -> DataFrame:
