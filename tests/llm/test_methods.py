@@ -2,8 +2,10 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -59,6 +61,24 @@ def test_words_give_the_ids_of_the_whole_text(name, spaces):
     assert encoder.encode(None) == encoder.encode("") == b""
 
 
+def test_texts_together_give_the_ids_of_each_alone():
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = TokenEncoder(f.read(), True)
+    rng, parts = np.random.default_rng(3), [*"aZéß×÷ \n\t\r'.!1²_ªя中か😀", " ", "\u00a0", "\u3000", "\u2009", "\u0301", "\x1c", "'re", "word", " two", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choice(parts, n)) for n in rng.integers(0, 12, 3000))]
+    merged = []
+    encoder.words.merged = lambda words, merge=encoder.words.merged: merged.extend(words) or merge(words)
+    for text, ids in zip(texts[1:], encoder.encode_all(pa.array(texts)[1:]), strict=True):
+        assert ids.tobytes() == encoder.whole(text), text
+    assert len(merged) == len(set(merged)) > 0  # no word is encoded twice
+    assert [len(ids) for ids in encoder.encode_all(pa.array([None, "word", None]))] == [0, 1, 0]
+
+
+def test_coded_blocks_keep_their_format():
+    ids = np.arange(70_000) ** 2 % 1009 % 300
+    assert zlib.crc32(context_coder.encode(ids, 300)) == 1133885642
+
+
 def test_packing_plans_use_every_piece_once():
     histogram = {10: 3, 6: 5, 5: 2, 4: 4, 1: 3}
     fillings = packing.plan(histogram, 10)

@@ -38,16 +38,17 @@ def blocks(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = encoder_of(definition.value, True), TaskContext.get().partitionId(), 0
         held, doc_ids, lengths, total = [], [], [], 0
+        end = np.frombuffer(END, "<u4")
 
         def block() -> pa.RecordBatch:
-            coded = context_coder.encode(np.frombuffer(b"".join(held), "<u4"), encoder.size)
+            coded = context_coder.encode(np.concatenate(held), encoder.size)
             return pa.RecordBatch.from_pylist([{"part": part, "first": first, "doc_ids": doc_ids, "lengths": lengths, "ids": coded}], _BLOCK)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.append(encoder.encode(text.as_py()) + END)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                held += [ids, end]
                 doc_ids.append(doc_id)
-                lengths.append(len(held[-1]) // 4)
+                lengths.append(len(ids) + 1)
                 total += lengths[-1]
                 if total >= BLOCK_IDS:
                     yield block()
