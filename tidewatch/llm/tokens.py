@@ -20,8 +20,6 @@ END = b"\0\0\0\0"
 #: Words remembered by a Python worker (of pieces with their spaces twice as many), none longer than ``LONGEST`` characters.  Beyond that
 #: it forgets those that it hasn't met since it last forgot some, so its memory stays bounded.
 REMEMBERED, LONGEST = 500_000, 40
-
-
 #: Bytes of text whose words are looked up together; a longer text is taken alone.
 TOGETHER = 8 << 20
 
