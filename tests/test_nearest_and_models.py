@@ -12,7 +12,7 @@ import pytest
 
 from tidewatch.operators import arima
 from tidewatch.operators.arima import fit_arma
-from tidewatch.operators.nearest import nearest_stations
+from tidewatch.operators.nearest import AXES, LEVELS, _cube, nearest_stations
 from tidewatch.plans import forecast
 
 
@@ -55,6 +55,16 @@ def test_station_search_matches_groups_and_compares_no_cross_pairs(spark):
     assert sorted((r.localityno, r.rank, r.station_id) for r in found.collect()) == sorted(want)
 
 
+def test_dense_stations_lie_in_cubes_of_their_own(spark):
+    """Stations 30 km apart, made up for the test: a site is not compared with all of a region's."""
+    places = [(60.0 + 0.27 * i, 5.0 + 0.54 * j) for i in range(6) for j in range(6)]
+    points = []
+    for la, lo in places:
+        p, q = math.radians(la), math.radians(lo)
+        points.append((math.cos(p) * math.cos(q), math.cos(p) * math.sin(q), math.sin(p)))
+    assert spark.createDataFrame(points, list(AXES)).select(_cube(LEVELS[-1])).distinct().count() == len(places)
+
+
 def weekly_rows(spark, values, test=0):
     """One site's series, of which the last ``test`` weeks are to be predicted."""
     split = lambda i: "test" if i >= len(values) - test else "train"
