@@ -32,6 +32,18 @@ def test_asof_rows_carry_keys_and_time_once(spark):
     assert "named_struct(k," not in optimized(found)
 
 
+def test_an_asof_join_with_a_tolerance_needs_one_pass(spark):
+    """Matches reach over the end of a bucket of time, even with a tolerance of several buckets."""
+    at = lambda hour: dt.datetime(2021, 3, 1) + dt.timedelta(hours=hour)
+    left = spark.createDataFrame([("a", at(h), h) for h in (0, 1, 5, 24, 26, 80)] + [(None, at(0), -1), ("a", None, -2)], "k string, t timestamp, v int")
+    right = spark.createDataFrame([("a", at(h), h) for h in (0, 0, 23, 50)] + [(None, at(0), 7), ("b", at(0), 8)], "k string, r timestamp, w int")
+    for tolerance, want in (("3 hours", {0: 0, 1: 0, 5: None, 24: 23, 26: 23, 80: None}), ("2 days", {0: 0, 1: 0, 5: 0, 24: 23, 26: 23, 80: 50})):
+        found = asof_join(left, right, ["k"], "t", "r", tolerance, bucket_seconds=3600 * 12)
+        assert {r.v: r.w for r in found.collect()} == want | {-1: None, -2: None} and found.count() == 8
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "SortAggregate" not in plan
+
+
 def test_entries_are_shuffled_before_they_are_flattened(spark):
     found = mean_duplicate_readings(entries(spark))
     assert sorted((r.elementId, r.referenceTime.day, r.value, r.readings) for r in found.collect() if r.elementId == "air") == [

sensor_check: compare readings in one pass

Symptom: all readings were sorted three times in memory, for the latest reading up to each time, for the last reading of each week, and to list the stations of each element.
Evidence: at ten times the sf0.1 tables with 120 MB of memory a task (local[6], 12 shuffle partitions, Spark's event log), these three steps spilled 141, 72 and 5 MB to disk.
Fix: a comparison that only accepts readings of the last hours no longer looks up earlier weeks; readings near the end of a week also stand in the next one. The short list of series is stored once and read again, instead of the readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1734 -> 1394 s, shuffle 6.47 -> 5.71 GB, spill 0.98 -> 0.00 GB, read 1.49 -> 0.99 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1107 -> 1107 MB; at 6 GB of input CPU 9818 -> 6147 s, shuffle 39.13 -> 34.20 GB, spill 9.89 -> 4.68 GB, read 8.37 -> 5.63 GB, longest task 53 -> 40 s, peak JVM execution memory of a task 2315 -> 1174 MB; with hot keys, at 1 GB of input CPU 1671 -> 1308 s, shuffle 6.09 -> 5.33 GB, spill 0.27 -> 0.00 GB, read 1.41 -> 0.95 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -4,7 +4,9 @@ For each left row, the latest right row of the same key at or before the left
 row's time.  It is found in two steps, so that one long series is spread over
 many tasks: a running maximum within each bucket of time, and the last right
 row of every bucket carried into the later ones.  Only the second step sees a
-whole series at once, as one row per bucket.
+whole series at once, as one row per bucket.  It is not needed when matches may
+only have a certain age: right rows then also stand in the next bucket, as far
+as they can be matched there.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
     same time the greatest counts.  A right row is taken whole, so its null
     fields stay null instead of falling back to an older value.  With
     ``tolerance`` (an interval such as ``"3 hours"``) an older match is
-    treated as none.  Rows with a null key or time match nothing.  Both
-    tables are read twice; store them first if they are costly.
+    treated as none.  Rows with a null key or time match nothing.  Without
+    ``tolerance`` both tables are read twice; store them first if they are
+    costly.
     """
     keys = list(keys)
     right_cols = [c for c in right.columns if c not in keys]
@@ -43,20 +46,27 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
     if isinstance(types[left_time], TimestampType):
         apart.setdefault(left_time, F.col("_t"))
     rest = [F.col(c) for c in left.columns if c not in apart] or [F.lit(True).alias("_row")]
-    rows = left.select(*keys, F.col(left_time).cast("timestamp").alias("_t"), F.struct(*rest).alias("_left")).unionByName(
-        right.where(usable).select(*keys, F.col(right_time).cast("timestamp").alias("_t"), F.struct(*ordered).alias("_right")),
-        allowMissingColumns=True)
-    rows = rows.withColumn("_bucket", F.floor(F.unix_seconds("_t") / F.lit(bucket_seconds)))
+    rows = left.select(*keys, F.col(left_time).cast("timestamp").alias("_t"), F.struct(*rest).alias("_left"))
+    others = right.where(usable).select(*keys, F.col(right_time).cast("timestamp").alias("_t"), F.struct(*ordered).alias("_right"))
     # Times only grow, so the greatest row so far is the latest one.
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_t")
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy(*keys, "_bucket").agg(F.max("_right").alias("_last"))
-               .select(*keys, "_bucket", F.max("_last").over(before).alias("_carried")))
-    matched = (rows.withColumn("_match", F.max("_right").over(so_far)).where(F.col("_left").isNotNull())
-               .join(carried, [*keys, "_bucket"], "left")
-               .withColumn("_match", F.when(F.col("_t").isNotNull(), F.coalesce("_match", "_carried"))))
-    if tolerance is not None:
-        recent = F.col(f"_match.{right_time}").cast("timestamp") >= F.col("_t") - F.expr(f"INTERVAL {tolerance}")
+    so_far = F.max("_right").over(Window.partitionBy(*keys, "_bucket").orderBy("_t"))
+    if tolerance is None:
+        rows = rows.unionByName(others, allowMissingColumns=True).withColumn("_bucket", F.floor(F.unix_seconds("_t") / F.lit(bucket_seconds)))
+        before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (rows.groupBy(*keys, "_bucket").agg(F.max("_right").alias("_last"))
+                   .select(*keys, "_bucket", F.max("_last").over(before).alias("_carried")))
+        matched = (rows.withColumn("_match", so_far).where(F.col("_left").isNotNull())
+                   .join(carried, [*keys, "_bucket"], "left")
+                   .withColumn("_match", F.when(F.col("_t").isNotNull(), F.coalesce("_match", "_carried"))))
+    else:
+        age = F.expr(f"INTERVAL {tolerance}")
+        # Buckets are no shorter than the tolerance, so a right row stands in few of them.
+        width = F.greatest(F.lit(bucket_seconds), F.unix_seconds(F.timestamp_seconds(F.lit(0)) + age))
+        first, last = (F.floor(F.unix_seconds(t) / width) for t in (F.col("_t"), F.col("_t") + age))
+        rows = rows.withColumn("_bucket", first).unionByName(
+            others.withColumn("_bucket", F.explode(F.sequence(first, last))), allowMissingColumns=True)
+        matched = rows.withColumn("_match", so_far).where(F.col("_left").isNotNull())
+        recent = F.col(f"_match.{right_time}").cast("timestamp") + age >= F.col("_t")
         matched = matched.withColumn("_match", F.when(recent, F.col("_match")))
     return matched.select(*[apart.get(c, F.col(f"_left.{c}")).alias(c) for c in left.columns],
                           *[F.col(f"_match.{c}").alias(c) for c in right_cols])

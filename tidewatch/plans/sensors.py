@@ -60,7 +60,8 @@ def sensor_check(values: DataFrame, stations: DataFrame, work: str, max_age: str
     bias points to a faulty or badly placed sensor.  ``values`` is read
     several times, so pass a stored table.
     """
-    series = values.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("readings")).withColumn("station_id", station_of("sourceId"))
+    # Stored, as the search for neighbours reads the few series again and again.
+    series = materialized(values.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("readings")).withColumn("station_id", station_of("sourceId")), "series")
     neighbours = materialized(series.join(neighbouring_series(series, stations, work), ["station_id", "elementId"], "left"), "neighbours")
     own = values.join(neighbours.where("neighbour IS NOT NULL").select(*SERIES_KEYS, "neighbour"), SERIES_KEYS)
     other = values.select(F.col("sourceId").alias("neighbour"), "elementId", F.col("referenceTime").alias("other_time"), F.col("value").alias("other_value"))
