@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tidewatch.operators.align import asof_join
 from tidewatch.plans.geo import site_weather_filled
+from tidewatch.plans.regressors import regressor_correlations
 from tidewatch.plans.weather import mean_duplicate_readings, weekly_mean_weather
 
 ENTRIES = "sourceId string, referenceTime string, observations array<struct<elementId:string,value:double>>"
@@ -69,3 +71,17 @@ def test_series_reach_their_sites_as_one_row_each(spark):
         ("2021-03-07", 1.0, "A", 1), ("2021-03-14", None, None, None), ("2021-03-21", 2.0, "B", 2)]
     plan = optimized(found)
     assert plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
+def test_pairs_of_weeks_are_summed_up_before_any_shuffle(spark):
+    """Repeated, missing and unusable weeks of a made-up site count as they are."""
+    day = lambda week, days=0: dt.date(2021, 3, 7) + dt.timedelta(weeks=week, days=days)
+    weekly = spark.createDataFrame([("A:0", "air", day(w), v) for w, v in ((0, 1.0), (1, 4.0), (3, 2.0), (4, None))], "sourceId string, elementId string, timestamp date, value double")
+    lice = [(7, day(0, 1), 1.0), (7, day(1, 1), 3.0), (7, day(1, 1), 3.0), (7, day(2, 1), 5.0), (7, day(3, 1), None), (7, day(4, 1), 2.0), (None, day(0, 1), 1.0), (7, None, 1.0)]
+    targets = spark.createDataFrame(lice, "localityno long, timestamp date, target double")
+    nearest = spark.createDataFrame([(7, 1, "A"), (8, 1, "A"), (7, 2, "B")], "localityno long, rank int, station_id string")
+    found = regressor_correlations(targets, nearest, weekly, lags=1)
+    assert {(r.localityno, r.station_id, r.lag): (r["rank"], r.weeks, r.correlation and round(r.correlation, 9)) for r in found.collect()} == {
+        (7, "A", 0): (1, 3, 1.0), (7, "A", 1): (1, 4, 0.749268649), (8, "A", 0): (1, 0, None), (8, "A", 1): (1, 0, None)}
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("sunday" in k for k in keys)

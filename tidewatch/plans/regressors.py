regressor_correlations: sum up pairs of weeks before shuffling

Symptom: a site's weeks met the weather week by week, which scattered the pairs of one series over all tasks, so that nearly every pair was shuffled with a full set of sums.
Evidence: at a hundred times the sf0.1 tables the query shuffled 11,434 MB, 9,179 MB of it these sums, and its largest task held 437 MB (local[6], 100 shuffle partitions, Spark's event log).
Fix: a series and a site's weeks each travel as one row, and their pairs are summed up in the task where they meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1648 -> 1654 s, shuffle 4.10 -> 2.00 GB, spill 1.58 -> 1.58 GB, read 0.84 -> 0.83 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 9099 -> 7548 s, shuffle 51.25 -> 14.53 GB, spill 47.28 -> 8.97 GB, read 5.07 -> 4.96 GB, longest task 220 -> 199 s, peak JVM execution memory of a task 3465 -> 872 MB; with hot keys, at 1 GB of input CPU 1658 -> 1736 s, shuffle 4.05 -> 1.96 GB, spill 1.54 -> 1.54 GB, read 0.85 -> 0.83 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 721 -> 721 MB.

@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from tidewatch.operators.clean import nan_to_null
 from tidewatch.plans import geo
 from tidewatch.plans import reports as report_plans
-from tidewatch.plans.common import ALL_YEARS, materialized, sql_site_reports, sql_weekly_weather
+from tidewatch.plans.common import ALL_YEARS, sql_site_reports, sql_weekly_weather
 from tidewatch.plans.forecast import LAGS, TARGET, lice_targets
 from tidewatch.plans.weather import analysis_weekly_weather, drop_sparse_series
 
 
-def lagged_values(weekly: DataFrame, lags: int) -> DataFrame:
-    """(sourceId, sunday, series): per station and Sunday, each element with its values of 0 to ``lags`` weeks before.
+def whole_series(weekly: DataFrame) -> DataFrame:
+    """(sourceId, elementId, first, values): each series as one row, ``values`` with a place for every Sunday from ``first`` on.
 
-    A value is sent forward to the Sundays it is a lag of, so weeks missing
-    from the table shift nothing, and the Sundays behind its end have lags too.
     Values are given from the smallest of their series on: that takes away
     what an offset common to all of them would cost in precision.
     """
-    lowest = weekly.groupBy("sourceId", "elementId").agg(F.min("value").alias("lowest"))
-    sent = weekly.where("value IS NOT NULL").join(lowest, ["sourceId", "elementId"]).select(
-        "sourceId", "elementId", (F.col("value") - F.col("lowest")).alias("value"), "timestamp", F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("lag"))
-    lagged = sent.groupBy("sourceId", "elementId", F.expr("date_add(timestamp, 7 * lag)").alias("sunday")).agg(
-        *(F.max(F.when(F.col("lag") == n, F.col("value"))).alias(f"x{n}") for n in range(lags + 1)))
-    return lagged.groupBy("sourceId", "sunday").agg(F.collect_list(F.struct("elementId", *(f"x{n}" for n in range(lags + 1)))).alias("series"))
+    series = weekly.groupBy("sourceId", "elementId").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.min("value").alias("lowest"),
+        F.map_from_entries(F.collect_list(F.struct("timestamp", "value"))).alias("by_week"))
+    weeks = F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))
+    return series.select("sourceId", "elementId", "first", F.transform(weeks, lambda w: F.col("by_week")[w] - F.col("lowest")).alias("values"))
+
+
+def lagged_values(lags: int) -> list[Column]:
+    """The values of 0 to ``lags`` weeks before ``sunday``, out of ``values`` that start at ``first``; null where there is none.
+
+    Sundays up to ``lags`` weeks behind the end of a series have lags too.
+    """
+    place = (F.datediff("sunday", "first") / 7).cast("int")
+    return [F.get("values", place - n).alias(f"x{n}") for n in range(lags + 1)]
 
 
 def _correlation(x: Column, y: Column) -> Column:
@@ -42,22 +48,24 @@ def regressor_correlations(targets: DataFrame, nearest: DataFrame, weekly_all: D
 
     ``targets`` has a Monday's ``target`` per site; at lag n it pairs with the
     value of the Sunday 7n + 1 days before.  Series null in more than
-    ``threshold`` of the weeks of ``weekly_all`` are left out first.  Each
-    site's weeks meet a station's series once, with all lags side by side.
+    ``threshold`` of the weeks of ``weekly_all`` are left out first.  All weeks
+    of a site meet a whole series in one row, so that their pairs are summed up
+    where they arise and none of them is shuffled.
     """
     weekly_all = weekly_all.where(F.col("sourceId").endswith(":0")).withColumn("value", nan_to_null(F.col("value")))
-    kept = materialized(drop_sparse_series(weekly_all, threshold).select("sourceId", "elementId", "timestamp", "value"), "kept_series")
+    kept = drop_sparse_series(weekly_all, threshold).select("sourceId", "elementId", "timestamp", "value")
     stations = nearest.select("localityno", "rank", "station_id", F.concat("station_id", F.lit(":0")).alias("sourceId"))
     weeks = targets.select("localityno", F.date_sub("timestamp", 1).alias("sunday"), nan_to_null(F.col("target")).alias("y"))
-    pairs = (weeks.join(stations, "localityno").join(lagged_values(kept, lags), ["sourceId", "sunday"])
-             .select("localityno", "station_id", "y", F.inline("series")))
-    found = pairs.groupBy("localityno", "station_id", "elementId").agg(F.array(*(
+    by_site = (weeks.where(F.col("y").isNotNull() & (F.dayofweek("sunday") == 1))
+               .groupBy("localityno").agg(F.collect_list(F.struct("sunday", "y")).alias("weeks")))
+    # Sites without a usable week keep their series, with no pairs.
+    pairs = (stations.join(by_site, "localityno", "left").join(whole_series(kept), "sourceId")
+             .select("localityno", "station_id", "elementId", "rank", "first", "values", F.inline_outer("weeks"))
+             .select("localityno", "station_id", "elementId", "rank", "y", *lagged_values(lags)))
+    found = pairs.groupBy("localityno", "station_id", "elementId", "rank").agg(F.array(*(
         F.struct(F.lit(n).alias("lag"), F.count(F.when(F.col("y").isNotNull(), F.col(f"x{n}"))).alias("weeks"), _correlation(F.col(f"x{n}"), F.col("y")).alias("correlation"))
         for n in range(lags + 1))).alias("lags"))
-    none = F.array(*(F.struct(F.lit(n).alias("lag"), F.lit(0).cast("long").alias("weeks"), F.lit(None).cast("double").alias("correlation")) for n in range(lags + 1)))
-    candidates = stations.join(kept.select("sourceId", "elementId").distinct(), "sourceId")
-    return (candidates.join(found, ["localityno", "station_id", "elementId"], "left")
-            .select("localityno", "station_id", "elementId", "rank", F.inline(F.coalesce("lags", none)))
+    return (found.select("localityno", "station_id", "elementId", "rank", F.inline("lags"))
             .select("localityno", "station_id", "elementId", "lag", "rank", "weeks", "correlation"))
 
 
